@@ -7,10 +7,30 @@ session's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from meteoflow.operators import enrich, marts, observations, staging
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meteoflow import schemas
+from meteoflow.operators import (
+    diagnostics,
+    enrich,
+    marts,
+    narrative_model,
+    narratives,
+    number_check,
+    observations,
+    quality,
+    replies,
+    staging,
+)
+from meteoflow.plans import loading, narrate, stages
 from meteoflow.plans import models as plan_models
+from meteoflow.plans.narrate import NarrativeStore
+from meteoflow.session import new_work_folder
+from meteoflow.sinks import tables
+from meteoflow.sinks.tables import overwrite_table
 from meteoflow.sources import fixed_width
 from meteoflow.sources.tables import LandedInputs
 
@@ -145,3 +165,277 @@ def empty_mart_days(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
     return marts.repeated_readings(_models(spark, folder).valid_observations)
 
+
+
+# ---------------------------------------------------------------------------
+# Data checks
+# ---------------------------------------------------------------------------
+
+
+def _model_relations(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return _models(spark, folder).as_dict()
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the 22 columns declared never NULL."""
+    return quality.check_not_null(_model_relations(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated station ids where they are declared unique."""
+    return quality.check_unique(_model_relations(spark, folder))
+
+
+def check_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_temperature_range(_models(spark, folder).int_weather_observations)
+
+
+def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_non_negative(_models(spark, folder).int_weather_observations)
+
+
+def check_accepted_flags(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return diagnostics.check_accepted_flags(m.stg_observations, _inputs(spark, folder).flag_codes)
+
+
+def check_inventory_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.check_inventory_ranges(_models(spark, folder).stg_inventory)
+
+
+def check_units(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.check_units(_models(spark, folder).valid_observations)
+
+
+def check_station_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.check_station_coordinates(_models(spark, folder).stg_stations)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All 27 checks over stored relations; the report is stored and returned.
+
+    The intermediate observations and the mart are written once so every check
+    reads them instead of recomputing the chain.
+    """
+    warehouse = new_work_folder(spark, "quality-report")
+    stored = loading.store_models(spark, _models(spark, folder), warehouse)
+    return stages.store_quality_report(spark, stored, warehouse)
+
+
+# ---------------------------------------------------------------------------
+# Diagnostics
+# ---------------------------------------------------------------------------
+
+
+def missing_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = _inputs(spark, folder)
+    return diagnostics.missing_source_files(inputs.watch_list, inputs.landed_files)
+
+
+def dropped_observations(spark: SparkSession, folder: str) -> DataFrame:
+    m = _models(spark, folder)
+    return diagnostics.dropped_observations(
+        m.stg_observations, m.int_target_stations, m.int_station_elements
+    )
+
+
+def flag_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.flag_summary(_models(spark, folder).int_weather_observations)
+
+
+def configured_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = _inputs(spark, folder)
+    m = _models(spark, folder)
+    return diagnostics.configured_station_coverage(
+        inputs.watch_list,
+        m.stg_stations,
+        inputs.landed_files,
+        inputs.reading_lines,
+        m.stg_inventory,
+        m.mart_daily_weather,
+    )
+
+
+# ---------------------------------------------------------------------------
+# Narratives
+# ---------------------------------------------------------------------------
+
+
+def _pending(spark: SparkSession, folder: str, keys=narratives.STATION_KEY) -> DataFrame:
+    mart = _models(spark, folder).mart_daily_weather
+    return narratives.pending_records(mart, _inputs(spark, folder).narrative_log, keys)
+
+
+def pending_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows with no stored narrative for their station and day."""
+    return _pending(spark, folder)
+
+
+def pending_records_city_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows with no stored narrative for their city and day (the older resume key)."""
+    return _pending(spark, folder, narratives.CITY_KEY)
+
+
+def next_batch(spark: SparkSession, folder: str) -> DataFrame:
+    return narratives.next_batch(_pending(spark, folder))
+
+
+def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return narratives.assign_batches(_pending(spark, folder))
+
+
+def narrative_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return narratives.narrative_payloads(_pending(spark, folder))
+
+
+def narrative_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    prompts = narratives.narrative_prompts(narratives.assign_batches(_pending(spark, folder)))
+    return prompts.select("batch_no", "n_records", "prompt")
+
+
+def generate_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    """One call of the offline template model per request batch of the pending rows."""
+    prompts = narratives.narrative_prompts(narratives.assign_batches(_pending(spark, folder)))
+    replies = narrative_model.call_model(prompts, narrative_model.template_model)
+    return replies.join(prompts.select("batch_no", "n_records"), "batch_no").select(
+        "batch_no",
+        "n_records",
+        F.lit(narrative_model.TEMPLATE_MODEL_NAME).alias("model_name"),
+        "reply",
+        "error",
+    )
+
+
+def parse_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.parse_narratives(_inputs(spark, folder).model_replies)
+
+
+def narrative_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.narrative_rejects(_inputs(spark, folder).model_replies)
+
+
+def reply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return replies.reply_outcomes(_inputs(spark, folder).model_replies)
+
+
+def repeated_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    return narratives.repeated_narratives(_inputs(spark, folder).narrative_log)
+
+
+def mart_with_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    mart = _models(spark, folder).mart_daily_weather
+    return narratives.mart_with_narratives(mart, _inputs(spark, folder).narrative_log)
+
+
+def narrative_number_check(spark: SparkSession, folder: str) -> DataFrame:
+    mart = _models(spark, folder).mart_daily_weather
+    return number_check.narrative_number_check(_inputs(spark, folder).narrative_log, mart)
+
+
+def _narrative_table_copy(spark: SparkSession, folder: str, warehouse: str) -> NarrativeStore:
+    """A narrative store whose table starts as the landed narrative log."""
+    store = NarrativeStore.under(warehouse)
+    overwrite_table(_inputs(spark, folder).narrative_log, store.narratives)
+    return store
+
+
+def ensure_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Create-if-absent on an existing narrative table, twice: its rows stay as they were."""
+    warehouse = new_work_folder(spark, "ensure-table")
+    store = _narrative_table_copy(spark, folder, warehouse)
+    for _ in range(2):
+        tables.ensure_table(spark, store.narratives, schemas.NARRATIVES)
+    return tables.read_table(spark, store.narratives, schemas.NARRATIVES)
+
+
+def append_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the accepted records of the model replies to the narrative table."""
+    warehouse = new_work_folder(spark, "append-narratives")
+    store = _narrative_table_copy(spark, folder, warehouse)
+    accepted = replies.parse_narratives(_inputs(spark, folder).model_replies)
+    stamp = F.lit(
+        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+    ).cast("timestamp_ntz")
+    tables.append_table(
+        accepted.select(*narratives.NARRATIVE_KEY, "narrative", "model_name", stamp.alias("generated_at")),
+        store.narratives,
+    )
+    return tables.read_table(spark, store.narratives, schemas.NARRATIVES)
+
+
+def narratives_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Narrate all pending mart rows with the offline template model; return what was appended."""
+    warehouse = new_work_folder(spark, "narratives")
+    store = _narrative_table_copy(spark, folder, warehouse)
+    stored = loading.store_models(spark, _models(spark, folder), warehouse)
+    return narrate.narrate_pending(
+        spark,
+        stored.mart_daily_weather,
+        store,
+        narrative_model.template_model,
+        narrative_model.TEMPLATE_MODEL_NAME,
+    )
+
+
+# ---------------------------------------------------------------------------
+# Stored tables and whole runs
+# ---------------------------------------------------------------------------
+
+
+def full_refresh_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite a stored raw observation table twice; only the new rows remain.
+
+    The target first holds an earlier load (the window one year earlier), as a
+    reload would find it.
+    """
+    warehouse = new_work_folder(spark, "full-refresh")
+    target = loading.raw_path(warehouse, "raw_observations")
+    inputs = _inputs(spark, folder)
+    earlier = plan_models.load_observation_lines(
+        inputs.reading_lines, inputs.watch_list, dt.date(2023, 1, 1), dt.date(2024, 12, 31)
+    )
+    tables.overwrite_observations(earlier.typed, target)
+    current = _load(spark, folder).typed
+    for _ in range(2):
+        tables.overwrite_observations(current, target)
+    return tables.read_table(spark, target, schemas.RAW_OBSERVATIONS)
+
+
+def load_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the seven raw tables (lenient, with quarantine) and count what they hold."""
+    warehouse = new_work_folder(spark, "raw-load")
+    return loading.load_raw_tables(spark, _inputs(spark, folder), warehouse)
+
+
+def build_weather_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, build and store the layered relations; count each through its stored copy."""
+    warehouse = new_work_folder(spark, "models")
+    loading.load_raw_tables(spark, _inputs(spark, folder), warehouse)
+    return loading.model_counts(loading.build_stored_models(spark, warehouse))
+
+
+def layer_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the raw tables and derived relations by name and count each through SQL."""
+    warehouse = new_work_folder(spark, "views")
+    loading.load_raw_tables(spark, _inputs(spark, folder), warehouse)
+    loading.build_stored_models(spark, warehouse)
+    names = plan_models.RAW_TABLE_NAMES + plan_models.MODEL_NAMES
+    query = " UNION ALL ".join(
+        f"SELECT '{name}' AS relation, count(*) AS row_count FROM {name}" for name in names
+    )
+    return spark.sql(query)
+
+
+def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole run from landed inputs; returns the stored mart."""
+    warehouse = new_work_folder(spark, "run")
+    store = _narrative_table_copy(spark, folder, warehouse)
+    outcome = stages.run_all_stages(
+        spark,
+        _inputs(spark, folder),
+        warehouse,
+        store,
+        narrative_model.template_model,
+        narrative_model.TEMPLATE_MODEL_NAME,
+    )
+    return outcome.mart

@@ -143,9 +143,14 @@ def build_models(raw: RawTables) -> WeatherModels:
     )
 
 
+def models_from_inputs(inputs: LandedInputs) -> WeatherModels:
+    """All derived relations over the given landed inputs."""
+    return build_models(raw_tables_from_inputs(inputs))
+
+
 def models_from_folder(spark: SparkSession, folder: str) -> WeatherModels:
     """All derived relations over the landed inputs in ``folder``."""
-    return build_models(raw_tables_from_inputs(LandedInputs(spark, folder)))
+    return models_from_inputs(LandedInputs(spark, folder))
 
 
 def register_views(relations: dict[str, DataFrame]) -> None:

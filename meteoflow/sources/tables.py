@@ -40,6 +40,12 @@ class LandedInputs:
         self.spark = spark
         self.folder = folder
 
+    def with_reading_lines(self, reading_lines: DataFrame) -> LandedInputs:
+        """The same inputs with another set of observation lines (e.g. only new ones)."""
+        other = LandedInputs(self.spark, self.folder)
+        other.__dict__["reading_lines"] = reading_lines
+        return other
+
     def _read(self, name: str) -> DataFrame:
         return read_input(self.spark, self.folder, name)
 
