@@ -76,6 +76,19 @@ def scan_observations(lines: DataFrame) -> DataFrame:
     )
 
 
+def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread lines over more tasks when the scan yields fewer partitions than cores.
+
+    A single large gzip file or Parquet row group is read by one task; parsing
+    is CPU-bound, so a round-robin repartition lets every core parse. Inputs
+    already split into many partitions (the normal case at scale) pass as is.
+    """
+    wanted = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < wanted:
+        return lines.repartition(wanted)
+    return lines
+
+
 def classify_lines(
     lines: DataFrame,
     start_date: dt.date = DEFAULT_START_DATE,
@@ -86,16 +99,23 @@ def classify_lines(
     A date must be eight digits forming a real calendar day wherever the line
     lies. Only lines inside the window are further required to have eight
     fields and an integer value that fits 64 bits.
+
+    The parsed fields are produced by a one-row generator per line. Filters on
+    the result (such as ``status = 'typed'``) then run on the parsed columns,
+    instead of the optimizer copying the whole parse into every predicate.
     """
-    parsed = with_fields(lines).select(
+    fields = with_fields(spread(lines)).select(
         "source_file",
         "line",
-        "n_fields",
+        F.col("n_fields").cast("int").alias("n_fields"),
         *[_field(i).alias(f"f_{name}") for i, name in enumerate(schemas.OBSERVATION_FIELDS)],
     )
-    date = compact_date(F.col("f_date"))
-    value = padded_integer_or_null(F.col("f_value"), "bigint")
-    parsed = parsed.withColumn("date", date).withColumn("value", value)
+    parsed = F.struct(
+        *[F.col(c) for c in fields.columns],
+        compact_date(F.col("f_date")).alias("date"),
+        padded_integer_or_null(F.col("f_value"), "bigint").alias("value"),
+    )
+    typed = fields.select(F.inline(F.array(parsed)))
     in_window = F.col("date").between(F.lit(start_date), F.lit(end_date))
     status = (
         F.when(F.col("date").isNull(), F.lit(BAD_DATE))
@@ -104,7 +124,7 @@ def classify_lines(
         .when(F.col("value").isNull(), F.lit(BAD_VALUE))
         .otherwise(F.lit(TYPED))
     )
-    return parsed.withColumn("status", status)
+    return typed.withColumn("status", status)
 
 
 def date_window(classified: DataFrame) -> DataFrame:
