@@ -20,7 +20,6 @@ one run or after a restart. The tables assume a single writer.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +37,9 @@ REPLY_LOG = T.StructType(
     + [T.StructField("error", T.StringType()), T.StructField("run_id", T.LongType())]
 )
 
+# Upper bound on request batches per run, used to keep request ids unique.
+REQUESTS_PER_RUN = 1_000_000_000
+
 REJECT_LOG = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -104,7 +106,6 @@ def narrate_pending(
 ) -> DataFrame:
     """Narrate every pending mart row once; return the rows appended by this run."""
     run_at = _utc_now()
-    run_id = int(time.time()) * 1_000_000_000
     generated_at = _ntz(run_at)
     for path, schema in (
         (store.narratives, schemas.NARRATIVES),
@@ -112,6 +113,11 @@ def narrate_pending(
         (store.rejects, REJECT_LOG),
     ):
         ensure_table(spark, path, schema)
+    # Runs are numbered in sequence (single writer); request ids are
+    # run * REQUESTS_PER_RUN + batch number, unique across the reply log.
+    last_run = read_table(spark, store.replies, REPLY_LOG).agg(F.max("run_id")).first()[0]
+    run = (last_run or 0) + 1
+    first_request = run * REQUESTS_PER_RUN
 
     def stored_narratives() -> DataFrame:
         return read_table(spark, store.narratives, schemas.NARRATIVES)
@@ -130,7 +136,7 @@ def narrate_pending(
     append_narratives(_new_keys(parse_narratives(earlier_replies), stored_narratives(), pending))
 
     pending = ops.pending_records(mart, stored_narratives(), keys)
-    prompts_path = f"{store.work}/prompts-{run_id}"
+    prompts_path = f"{store.work}/prompts-{run}"
     overwrite_table(ops.narrative_prompts(ops.assign_batches(pending, batch_size)), prompts_path)
     prompts = spark.read.parquet(prompts_path)
     n_batches = prompts.count()
@@ -139,23 +145,23 @@ def narrate_pending(
         wave_prompts = prompts.where(F.col("batch_no").between(low, low + wave - 1))
         replies = call_model(wave_prompts, model, partitions=min(wave, n_batches - low))
         reply_rows = replies.join(wave_prompts.select("batch_no", "requested"), "batch_no").select(
-            (F.lit(run_id) + F.col("batch_no")).alias("request_id"),
+            (F.lit(first_request) + F.col("batch_no")).alias("request_id"),
             "requested",
             "reply",
             F.lit(model_name).alias("model_name"),
             _ntz(_utc_now()).alias("received_at"),
             "error",
-            F.lit(run_id).alias("run_id"),
+            F.lit(run).alias("run_id"),
         )
         append_table(reply_rows, store.replies, ["run_id"])
         stored = read_table(spark, store.replies, REPLY_LOG).where(
-            (F.col("run_id") == run_id)
-            & F.col("request_id").between(run_id + low, run_id + low + wave - 1)
+            (F.col("run_id") == run)
+            & F.col("request_id").between(first_request + low, first_request + low + wave - 1)
         )
         # Requested keys were pending when the prompts were stored.
         append_narratives(_new_keys(parse_narratives(stored), stored_narratives()))
         append_table(
-            narrative_rejects(stored).withColumn("run_id", F.lit(run_id)),
+            narrative_rejects(stored).withColumn("run_id", F.lit(run)),
             store.rejects,
             ["run_id"],
         )
