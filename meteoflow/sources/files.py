@@ -40,9 +40,12 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_landed_files(spark: SparkSession, landing_dir: str, pattern: str = "*") -> DataFrame:
-    """``(path, length, modification_time)`` of the files in ``landing_dir``.
+    """``(path, length, modification_time)`` of the non-empty files in ``landing_dir``.
 
     Only the listing columns are selected, so file contents are never read.
+    Spark's file scan skips zero-byte files, so an empty partial download does
+    not appear here; a listing that must include them has to come from the
+    storage system's own inventory (the ``landed_files`` input table).
     """
     return (
         spark.read.format("binaryFile")
