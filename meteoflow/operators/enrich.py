@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.operators.joins import bounded_broadcast
+from meteoflow.operators.joins import bounded_broadcast, bounded_broadcasts
 
 OBSERVATION_COLUMNS = (
     "station_id",
@@ -78,7 +78,15 @@ def scope_observations(stg_observations: DataFrame, int_target_stations: DataFra
     Every matching pair gives a row, so a station configured under two cities
     yields each observation twice.
     """
-    targets = bounded_broadcast(int_target_stations.select("station_id", "city", "station_name"))
+    targets = bounded_broadcast(_target_side(int_target_stations))
+    return _scope(stg_observations, targets)
+
+
+def _target_side(int_target_stations: DataFrame) -> DataFrame:
+    return int_target_stations.select("station_id", "city", "station_name")
+
+
+def _scope(stg_observations: DataFrame, targets: DataFrame) -> DataFrame:
     return stg_observations.join(targets, "station_id").select(
         *OBSERVATION_COLUMNS, "city", "station_name"
     )
@@ -91,7 +99,11 @@ def inventory_range_join(scoped: DataFrame, int_station_elements: DataFrame) ->
     condition; rows with a NULL bound can never match, so they are dropped
     before the join. The match ignores city, so repeated ranges multiply.
     """
-    ranges = int_station_elements.where(
+    return _in_range(scoped, bounded_broadcast(_range_side(int_station_elements)))
+
+
+def _range_side(int_station_elements: DataFrame) -> DataFrame:
+    return int_station_elements.where(
         F.col("first_year").isNotNull() & F.col("last_year").isNotNull()
     ).select(
         F.col("station_id").alias("_r_station_id"),
@@ -99,7 +111,9 @@ def inventory_range_join(scoped: DataFrame, int_station_elements: DataFrame) ->
         "first_year",
         "last_year",
     )
-    ranges = bounded_broadcast(ranges)
+
+
+def _in_range(scoped: DataFrame, ranges: DataFrame) -> DataFrame:
     year = F.year("observation_date")
     condition = (
         (F.col("station_id") == F.col("_r_station_id"))
@@ -117,20 +131,29 @@ def add_lookups(rows: DataFrame, element_codes: DataFrame, flag_codes: DataFrame
     Unknown elements and flags keep NULL meanings. A row is valid exactly when
     its quality flag is NULL, even if the flag is one no lookup knows.
     """
-    elements = bounded_broadcast(
-        element_codes.select(
-            F.col("element").alias("_m_element"),
-            "scale_factor",
-            "unit",
-            F.col("description").alias("element_description"),
-        )
+    elements, flags = bounded_broadcasts(
+        [_element_side(element_codes), _flag_side(flag_codes)]
     )
-    flags = bounded_broadcast(
-        flag_codes.select(
-            F.col("quality_flag").alias("_q_flag"),
-            F.col("description").alias("quality_issue"),
-        )
+    return _with_lookups(rows, elements, flags)
+
+
+def _element_side(element_codes: DataFrame) -> DataFrame:
+    return element_codes.select(
+        F.col("element").alias("_m_element"),
+        "scale_factor",
+        "unit",
+        F.col("description").alias("element_description"),
     )
+
+
+def _flag_side(flag_codes: DataFrame) -> DataFrame:
+    return flag_codes.select(
+        F.col("quality_flag").alias("_q_flag"),
+        F.col("description").alias("quality_issue"),
+    )
+
+
+def _with_lookups(rows: DataFrame, elements: DataFrame, flags: DataFrame) -> DataFrame:
     enriched = rows.join(elements, F.col("element") == F.col("_m_element"), "left").join(
         flags, F.col("quality_flag") == F.col("_q_flag"), "left"
     )
@@ -162,10 +185,20 @@ def weather_observations(
     element_codes: DataFrame,
     flag_codes: DataFrame,
 ) -> DataFrame:
-    """The intermediate observation table: scope, inventory ranges and lookups in one plan."""
-    scoped = scope_observations(stg_observations, int_target_stations)
-    in_range = inventory_range_join(scoped, int_station_elements)
-    return add_lookups(in_range, element_codes, flag_codes)
+    """The intermediate observation table: scope, inventory ranges and lookups in one plan.
+
+    The sizes of the four small sides are checked together in one job.
+    """
+    targets, ranges, elements, flags = bounded_broadcasts(
+        [
+            _target_side(int_target_stations),
+            _range_side(int_station_elements),
+            _element_side(element_codes),
+            _flag_side(flag_codes),
+        ]
+    )
+    in_range = _in_range(_scope(stg_observations, targets), ranges)
+    return _with_lookups(in_range, elements, flags)
 
 
 def valid_observations(int_weather_observations: DataFrame) -> DataFrame:

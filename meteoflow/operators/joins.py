@@ -19,6 +19,23 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def bounded_broadcasts(
+    frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several sides, checked together in one job."""
+    if not frames:
+        return []
+    probes = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, df in enumerate(frames)
+    ]
+    union = probes[0]
+    for probe in probes[1:]:
+        union = union.unionByName(probe)
+    sizes = {row["i"]: row["n"] for row in union.collect()}
+    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(frames)]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow import schemas
-from meteoflow.operators.joins import bounded_broadcast
+from meteoflow.session import checkpoint_root
 
 STATION_KEY = ("station_id", "observation_date")
 CITY_KEY = ("city", "observation_date")
@@ -54,13 +54,27 @@ def next_batch(pending: DataFrame, n: int = DEFAULT_BATCH_SIZE) -> DataFrame:
 def assign_batches(pending: DataFrame, n: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Number all pending rows in batch order and cut them into batches of ``n``.
 
-    Adds ``batch_no`` (from 0) and ``position`` (1..n). Rows are ranked within
-    their (day, city) group; the offset of each group is a running sum over a
-    summary with one row per (day, city), itself ranked within its day and
-    offset by a running sum over one row per day (bounded by the days spanned).
+    Adds ``batch_no`` (from 0) and ``position`` (1..n). One window, partitioned
+    by (day, city), ranks each row and sizes its group. The first row of each
+    group feeds a summary with one row per (day, city); running sums over it
+    (within the day, then over one row per day, bounded by the days spanned)
+    give each group's starting offset.
+
+    The ranked rows are checkpointed (written below the session's checkpoint
+    folder) because both the summary and the final join read them: the
+    pending rows are computed and shuffled once.
     """
     group = ["observation_date", "city"]
-    sizes = pending.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    in_group = Window.partitionBy(*group)
+    checkpoint_root(pending.sparkSession)
+    ranked = (
+        pending.withColumn(
+            "_rank", F.row_number().over(in_group.orderBy("station_id", "station_name"))
+        )
+        .withColumn("_n", F.count(F.lit(1)).over(in_group))
+        .checkpoint(eager=True)
+    )
+    sizes = ranked.where(F.col("_rank") == 1).select(*group, "_n")
     before = Window.unboundedPreceding
     in_day = Window.partitionBy("observation_date").orderBy("city").rowsBetween(before, -1)
     sizes = sizes.withColumn("_city_offset", F.coalesce(F.sum("_n").over(in_day), F.lit(0)))
@@ -71,12 +85,10 @@ def assign_batches(pending: DataFrame, n: int = DEFAULT_BATCH_SIZE) -> DataFrame
     offsets = sizes.join(days, "observation_date").select(
         *group, (F.col("_city_offset") + F.col("_day_offset")).alias("_offset")
     )
-    within = Window.partitionBy(*group).orderBy("station_id", "station_name")
-    ranked = pending.withColumn("_rank", F.row_number().over(within))
-    rank = (ranked["_rank"] + F.col("_offset")).cast("bigint")
+    rank = (F.col("_rank") + F.col("_offset")).cast("bigint")
     batch_no = F.floor((rank - 1) / F.lit(n)).cast("bigint")
     return (
-        ranked.join(bounded_broadcast(offsets), group)
+        ranked.join(offsets, group)
         .withColumn("batch_no", batch_no)
         .withColumn("position", (rank - F.col("batch_no") * F.lit(n)).cast("int"))
         .select(*schemas.MART_COLUMNS, "batch_no", "position")

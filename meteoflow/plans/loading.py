@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -128,7 +127,7 @@ def store_models(spark: SparkSession, models: WeatherModels, warehouse: str) ->
     mart_path = model_path(warehouse, "mart_daily_weather")
     overwrite_table(marts.daily_weather(enrich.valid_observations(weather)), mart_path)
     mart = read_table(spark, mart_path, schemas.DAILY_WEATHER)
-    return replace(models, int_weather_observations=weather, mart_daily_weather=mart)
+    return models.with_relations(int_weather_observations=weather, mart_daily_weather=mart)
 
 
 def build_stored_models(spark: SparkSession, warehouse: str) -> WeatherModels:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,24 +53,68 @@ class RawTables:
         return {f.name: getattr(self, f.name) for f in fields(self)}
 
 
-@dataclass
 class WeatherModels:
-    stg_observations: DataFrame
-    stg_stations: DataFrame
-    stg_inventory: DataFrame
-    stg_configured_stations: DataFrame
-    int_target_stations: DataFrame
-    int_station_elements: DataFrame
-    int_weather_observations: DataFrame
-    mart_daily_weather: DataFrame
+    """The eight derived relations over a set of raw tables, each built on first use.
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+    Building a relation may run a small job (a broadcast size check), so jobs
+    that need only the staging layer never pay for the intermediate one.
+    """
+
+    def __init__(self, raw: RawTables):
+        self.raw = raw
+
+    @cached_property
+    def stg_observations(self) -> DataFrame:
+        return staging.stg_observations(self.raw.raw_observations)
+
+    @cached_property
+    def stg_stations(self) -> DataFrame:
+        return staging.stg_stations(self.raw.raw_stations)
+
+    @cached_property
+    def stg_inventory(self) -> DataFrame:
+        return staging.stg_inventory(self.raw.raw_inventory)
+
+    @cached_property
+    def stg_configured_stations(self) -> DataFrame:
+        return staging.stg_configured_stations(self.raw.configured_stations)
+
+    @cached_property
+    def int_target_stations(self) -> DataFrame:
+        return enrich.target_stations(self.stg_configured_stations, self.stg_stations)
+
+    @cached_property
+    def int_station_elements(self) -> DataFrame:
+        return enrich.station_elements(self.int_target_stations, self.stg_inventory)
+
+    @cached_property
+    def int_weather_observations(self) -> DataFrame:
+        return enrich.weather_observations(
+            self.stg_observations,
+            self.int_target_stations,
+            self.int_station_elements,
+            self.raw.element_metadata,
+            self.raw.quality_flag_metadata,
+        )
+
+    @cached_property
+    def mart_daily_weather(self) -> DataFrame:
+        return marts.daily_weather(self.valid_observations)
 
     @property
     def valid_observations(self) -> DataFrame:
         return enrich.valid_observations(self.int_weather_observations)
 
+    def with_relations(self, **relations: DataFrame) -> WeatherModels:
+        """A copy in which the named relations are replaced (e.g. by stored tables)."""
+        other = WeatherModels(self.raw)
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k != "raw"})
+        other.__dict__.update(relations)
+        return other
+
+    def as_dict(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in MODEL_NAMES}
+
 
 @dataclass
 class ObservationLoad:
@@ -121,26 +166,7 @@ def raw_tables_from_inputs(
 
 def build_models(raw: RawTables) -> WeatherModels:
     """Staging, intermediate and mart relations over the raw tables."""
-    stg_obs = staging.stg_observations(raw.raw_observations)
-    stg_st = staging.stg_stations(raw.raw_stations)
-    stg_inv = staging.stg_inventory(raw.raw_inventory)
-    stg_conf = staging.stg_configured_stations(raw.configured_stations)
-    targets = enrich.target_stations(stg_conf, stg_st)
-    elements = enrich.station_elements(targets, stg_inv)
-    weather = enrich.weather_observations(
-        stg_obs, targets, elements, raw.element_metadata, raw.quality_flag_metadata
-    )
-    mart = marts.daily_weather(enrich.valid_observations(weather))
-    return WeatherModels(
-        stg_observations=stg_obs,
-        stg_stations=stg_st,
-        stg_inventory=stg_inv,
-        stg_configured_stations=stg_conf,
-        int_target_stations=targets,
-        int_station_elements=elements,
-        int_weather_observations=weather,
-        mart_daily_weather=mart,
-    )
+    return WeatherModels(raw)
 
 
 def models_from_inputs(inputs: LandedInputs) -> WeatherModels:

@@ -52,7 +52,8 @@ def test_filters_reach_the_stored_mart_partitions(spark, sf001, tmp_path):
     assert "PartitionFilters: [isnotnull(observation_month" in plan_text(stored)
 
 
-def test_batch_numbering_ranks_within_day_and_city(spark, sf001):
+def test_batch_numbering_reads_ranked_rows_once(spark, sf001):
     text = plan_text(jobs.assign_batches(spark, sf001))
-    assert "row_number()" in text
+    # The ranked rows come from the checkpoint, not from a second run of the chain.
+    assert "ExistingRDD" in text and "reading_lines" not in text
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
