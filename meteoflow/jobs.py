@@ -59,7 +59,15 @@ def union_station_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw text fields of the configured stations' observation lines."""
+    """Raw text fields of the configured stations' observation lines.
+
+    Configured stations whose file has no line are exposed to SQL as the view
+    ``absent_station_files``.
+    """
+    inputs = _inputs(spark, folder)
+    observations.absent_station_files(inputs.reading_lines, inputs.watch_list).createOrReplaceTempView(
+        "absent_station_files"
+    )
     return observations.scan_observations(_load(spark, folder).lines)
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.operators.joins import bounded_broadcast
 
 # Group 1 is the number, group 2 the unit.
 QUOTED_NUMBER = r"(-?[0-9]+(?:\.[0-9]+)?) *(°C|degrees|mm|m/s)"
@@ -56,7 +55,9 @@ def narrative_number_check(narratives: DataFrame, mart: DataFrame) -> DataFrame:
         "generated_at",
         F.arrays_zip(numbers.alias("number"), units.alias("unit")).alias("_quoted"),
     )
-    joined = quoted.join(bounded_broadcast(supported_values), ["station_id", "observation_date"], "left")
+    # Both sides grow with the data; adaptive execution broadcasts the smaller
+    # one at run time when it turns out small.
+    joined = quoted.join(supported_values, ["station_id", "observation_date"], "left")
 
     def supported(q: Column) -> Column:
         value = one_decimal(q["number"])

@@ -56,6 +56,16 @@ def observation_lines(reading_lines: DataFrame, watch_list: DataFrame) -> DataFr
     return reading_lines.join(files, "source_file").select("source_file", "line")
 
 
+def absent_station_files(reading_lines: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Configured stations whose observation file has no landed line, with the file name."""
+    landed = reading_lines.select("source_file").distinct()
+    return (
+        watch_list.select("city", "station_id", station_file_name(F.col("station_id")).alias("source_file"))
+        .join(landed, "source_file", "left_anti")
+        .select("city", "station_id", "source_file")
+    )
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``_fields`` (the line split at every comma) and ``n_fields``."""
     fields = F.split(F.col("line"), ",", -1)

@@ -37,6 +37,10 @@ REPLY_LOG = T.StructType(
     + [T.StructField("error", T.StringType()), T.StructField("run_id", T.LongType())]
 )
 
+# Default wave: this many request batches per core; each wave is made durable
+# by one append of its raw replies.
+WAVE_PER_CORE = 4
+
 # Upper bound on request batches per run, used to keep request ids unique.
 REQUESTS_PER_RUN = 1_000_000_000
 
@@ -140,10 +144,11 @@ def narrate_pending(
     overwrite_table(ops.narrative_prompts(ops.assign_batches(pending, batch_size)), prompts_path)
     prompts = spark.read.parquet(prompts_path)
     n_batches = prompts.count()
-    wave = batches_per_wave or spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    wave = batches_per_wave or WAVE_PER_CORE * cores
     for low in range(0, n_batches, wave):
         wave_prompts = prompts.where(F.col("batch_no").between(low, low + wave - 1))
-        replies = call_model(wave_prompts, model, partitions=min(wave, n_batches - low))
+        replies = call_model(wave_prompts, model, partitions=min(cores, n_batches - low))
         reply_rows = replies.join(wave_prompts.select("batch_no", "requested"), "batch_no").select(
             (F.lit(first_request) + F.col("batch_no")).alias("request_id"),
             "requested",
