@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meteoflow import schemas
 from meteoflow.functions.parsing import compact_date, padded_integer_or_null
 from meteoflow.operators.joins import bounded_broadcast
+from meteoflow.session import default_parallelism, partition_count
 
 FILE_SUFFIX = ".csv.gz"
 
@@ -93,8 +94,9 @@ def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
     is CPU-bound, so a round-robin repartition lets every core parse. Inputs
     already split into many partitions (the normal case at scale) pass as is.
     """
-    wanted = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < wanted:
+    wanted = min_partitions or default_parallelism(lines.sparkSession)
+    current = partition_count(lines)
+    if current is not None and current < wanted:
         return lines.repartition(wanted)
     return lines
 

@@ -30,6 +30,7 @@ from meteoflow import schemas
 from meteoflow.operators import narratives as ops
 from meteoflow.operators.narrative_model import Model, call_model
 from meteoflow.operators.replies import narrative_rejects, parse_narratives
+from meteoflow.session import default_parallelism
 from meteoflow.sinks.tables import append_table, ensure_table, overwrite_table, read_table
 
 REPLY_LOG = T.StructType(
@@ -144,7 +145,7 @@ def narrate_pending(
     overwrite_table(ops.narrative_prompts(ops.assign_batches(pending, batch_size)), prompts_path)
     prompts = spark.read.parquet(prompts_path)
     n_batches = prompts.count()
-    cores = spark.sparkContext.defaultParallelism
+    cores = default_parallelism(spark)
     wave = batches_per_wave or WAVE_PER_CORE * cores
     for low in range(0, n_batches, wave):
         wave_prompts = prompts.where(F.col("batch_no").between(low, low + wave - 1))

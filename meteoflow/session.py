@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import PySparkNotImplementedError
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry: adaptive execution re-plans joins and
 # splits skewed partitions at run time; UTC keeps timestamps zone-free.
@@ -42,9 +43,28 @@ def build_session(
     return builder.getOrCreate()
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """Cores available to the session (the shuffle partition count on a remote session)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except PySparkNotImplementedError:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partition_count(df: DataFrame) -> int | None:
+    """Partitions of ``df``'s plan, or None where the session cannot tell (remote sessions)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, choosing one only if unset."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:
+        return _remote_checkpoint_root(spark)
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -58,6 +78,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def _remote_checkpoint_root(spark: SparkSession) -> str:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = tempfile.mkdtemp(prefix="meteoflow-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    return configured.rstrip("/")
+
+
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
