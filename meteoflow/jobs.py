@@ -184,9 +184,21 @@ def _model_relations(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return _models(spark, folder).as_dict()
 
 
+def _stored_models(spark: SparkSession, folder: str, label: str) -> tuple[str, plan_models.WeatherModels]:
+    """Load the raw tables once, then build and store the models from them.
+
+    Landed lines are scanned and parsed once; every later relation reads
+    stored tables.
+    """
+    warehouse = new_work_folder(spark, label)
+    loading.load_raw_tables(spark, _inputs(spark, folder), warehouse)
+    return warehouse, loading.build_stored_models(spark, warehouse)
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """NULL counts of the 22 columns declared never NULL."""
-    return quality.check_not_null(_model_relations(spark, folder))
+    """NULL counts of the 22 columns declared never NULL, over stored relations."""
+    _, stored = _stored_models(spark, folder, "not-null-check")
+    return quality.check_not_null(stored.as_dict())
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,11 +234,10 @@ def check_station_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 27 checks over stored relations; the report is stored and returned.
 
-    The intermediate observations and the mart are written once so every check
-    reads them instead of recomputing the chain.
+    The raw tables, the intermediate observations and the mart are written
+    once, so every check reads stored tables instead of recomputing the chain.
     """
-    warehouse = new_work_folder(spark, "quality-report")
-    stored = loading.store_models(spark, _models(spark, folder), warehouse)
+    warehouse, stored = _stored_models(spark, folder, "quality-report")
     return stages.store_quality_report(spark, stored, warehouse)
 
 
