@@ -458,3 +458,8 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
         narrative_model.TEMPLATE_MODEL_NAME,
     )
     return outcome.mart
+
+
+def inventory_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations lost to missing or out-of-range inventory lines, per station, element and year."""
+    return diagnostics.inventory_coverage_gaps(dropped_observations(spark, folder))

@@ -194,3 +194,28 @@ def configured_station_coverage(
         F.coalesce("n_elements", F.lit(0)).cast("bigint").alias("n_elements"),
         F.coalesce("mart_days", F.lit(0)).cast("bigint").alias("mart_days"),
     )
+
+
+INVENTORY_REASONS = ("no_inventory", "null_bound", "year_out_of_range")
+
+
+def inventory_coverage_gaps(dropped: DataFrame) -> DataFrame:
+    """Observations of target stations lost to the inventory, per station, element, year and reason.
+
+    Built on :func:`dropped_observations`; rows of non-target stations are left
+    out, since no inventory line would bring them back.
+    """
+    return (
+        dropped.where(F.col("reason").isin(*INVENTORY_REASONS))
+        .groupBy(
+            "station_id",
+            "element",
+            F.year("observation_date").alias("year"),
+            "reason",
+        )
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.min("observation_date").alias("first_date"),
+            F.max("observation_date").alias("last_date"),
+        )
+    )

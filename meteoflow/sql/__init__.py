@@ -165,7 +165,7 @@ MISSING_SOURCE_FILES = (
     "SELECT file_name, kind FROM needed n WHERE NOT EXISTS ("
     "SELECT 1 FROM landed_files l WHERE ends_with(l.path, '/' || n.file_name))"
 )
-DROPPED_OBSERVATIONS = over_chain(
+_DROPPED_ROWS = (
     "SELECT o.*, CASE "
     "WHEN NOT EXISTS (SELECT 1 FROM int_target_stations t WHERE t.station_id = o.station_id) "
     "THEN 'not_target' "
@@ -179,6 +179,14 @@ DROPPED_OBSERVATIONS = over_chain(
     "AND e.element = o.element AND e.first_year IS NOT NULL AND e.last_year IS NOT NULL "
     "AND CAST(year(o.observation_date) AS INTEGER) BETWEEN e.first_year AND e.last_year)"
 )
+DROPPED_OBSERVATIONS = over_chain(_DROPPED_ROWS)
+INVENTORY_COVERAGE_GAPS = over_chain(
+    "SELECT station_id, element, CAST(year(observation_date) AS INTEGER) AS year, reason, "
+    "count(*) AS n_rows, min(observation_date) AS first_date, max(observation_date) AS last_date "
+    f"FROM ({_DROPPED_ROWS}) "
+    "WHERE reason IN ('no_inventory', 'null_bound', 'year_out_of_range') "
+    "GROUP BY station_id, element, year(observation_date), reason"
+)
 REPEATED_READINGS = over_chain(
     "SELECT station_id, observation_date, element, count(*) AS n_rows, "
     "count(DISTINCT raw_value) AS n_values, min(raw_value) AS min_raw_value, "

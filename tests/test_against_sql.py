@@ -39,6 +39,7 @@ CASES = {
     "quality_report": sql.QUALITY_REPORT,
     "missing_source_files": sql.MISSING_SOURCE_FILES,
     "dropped_observations": sql.DROPPED_OBSERVATIONS,
+    "inventory_coverage_gaps": sql.INVENTORY_COVERAGE_GAPS,
     "repeated_readings": sql.REPEATED_READINGS,
     "flag_summary": sql.FLAG_SUMMARY,
     "empty_mart_days": sql.EMPTY_MART_DAYS,
