@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each statement runs over the landed input tables registered as views under
 their table names. They exist to test the Spark jobs against an independent

@@ -1,4 +1,4 @@
--- Reference definitions of the raw, staging, intermediate and mart relations in
+-- Expected-result definitions of the raw, staging, intermediate and mart relations in
 -- DuckDB SQL over the landed input tables, used to test the Spark jobs.
 -- Queries append one final SELECT to this WITH chain; unused parts are skipped.
 WITH

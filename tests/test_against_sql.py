@@ -1,4 +1,4 @@
-"""Each job matches its reference SQL, run by DuckDB over the same input tables."""
+"""Each job matches its expected-result SQL, run by DuckDB over the same input tables."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, folder_name, name):
+def test_job_matches_expected_sql(spark, data_root, folder_name, name):
     folder = str(data_root / folder_name)
     columns, rows = duckdb_rows(folder, CASES[name])
     df = getattr(jobs, name)(spark, folder)
