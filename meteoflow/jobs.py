@@ -401,19 +401,13 @@ def narratives_incremental(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def full_refresh_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite a stored raw observation table twice; only the new rows remain.
+def full_refresh_sink(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the typed observations into ``target`` twice, replacing it whole; read it back.
 
-    The target first holds an earlier load (the window one year earlier), as a
-    reload would find it.
+    Whatever the target held before is gone after the first write, and the
+    second write does not add rows. The table is stored partitioned by year.
     """
-    warehouse = new_work_folder(spark, "full-refresh")
-    target = loading.raw_path(warehouse, "raw_observations")
-    inputs = _inputs(spark, folder)
-    earlier = plan_models.load_observation_lines(
-        inputs.reading_lines, inputs.watch_list, dt.date(2023, 1, 1), dt.date(2024, 12, 31)
-    )
-    tables.overwrite_observations(earlier.typed, target)
+    target = target or loading.raw_path(new_work_folder(spark, "full-refresh"), "raw_observations")
     current = _load(spark, folder).typed
     for _ in range(2):
         tables.overwrite_observations(current, target)
