@@ -67,11 +67,14 @@ def _classified_records(replies: DataFrame):
     complete = F.lit(True)
     for name in RECORD_FIELDS:
         complete = complete & F.col(name).isNotNull()
-    joined = records.join(keys, ["request_id", *NARRATIVE_KEY], "left")
-    first = Window.partitionBy("request_id", *NARRATIVE_KEY).orderBy("pos")
-    candidate = complete & F.col("_requested").isNotNull()
+    joined = records.join(keys, ["request_id", *NARRATIVE_KEY], "left").withColumn(
+        "_candidate", complete & F.col("_requested").isNotNull()
+    )
+    # Rank only acceptable records: an incomplete record with the same key
+    # must not take the place of a later complete one.
+    first = Window.partitionBy("request_id", *NARRATIVE_KEY, "_candidate").orderBy("pos")
     joined = joined.withColumn(
-        "_order", F.when(candidate, F.row_number().over(first))
+        "_order", F.when(F.col("_candidate"), F.row_number().over(first))
     )
     reason = (
         F.when(~complete, F.lit("missing_field"))

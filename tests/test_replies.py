@@ -100,6 +100,11 @@ INVENTED = [
     (10, [_key("A", "S1", "2024-01-09"), _key("A", "S1", "2024-01-09")],
      json.dumps({"narratives": [_record("A", "S1", "2024-01-09", "Frost: −3 °C, ☃")]}, ensure_ascii=False)),
     (11, [_key("A", "S1", "2024-01-10")], json.dumps({"narratives": [_record("A", "S1", "2024-01-10")]}) + "\n{}"),
+    # An incomplete record, then a complete one with the same key: the second is accepted.
+    (12, [_key("A", "S1", "2024-01-11")],
+     json.dumps({"narratives": [{**_record("A", "S1", "2024-01-11"), "narrative": None},
+                                _record("A", "S1", "2024-01-11", "Second try."),
+                                _record("A", "S1", "2024-01-11", "Third.")]})),
 ]
 
 
@@ -139,3 +144,57 @@ def test_complete_reply_gives_one_row_per_key(invented):
 
     first = replies.parse_narratives(invented.where(F.col("request_id") == 1))
     assert first.count() == 2
+
+
+# Randomised replies, made up for the test: each record is drawn from the
+# requested keys, altered keys, incomplete or wrongly typed records.
+_keys_pool = [("A", "S1", "2024-01-01"), ("A", "S2", "2024-01-01"), ("B", "S1", "2024-01-02")]
+
+
+def _random_record(draw_kind, key):
+    city, station, date = key
+    rec = {"city": city, "station_id": station, "observation_date": date, "narrative": f"{city} {date}"}
+    if draw_kind == "altered":
+        rec["station_id"] = station.lower()
+    elif draw_kind == "missing":
+        rec.pop("narrative")
+    elif draw_kind == "null":
+        rec["city"] = None
+    elif draw_kind == "number":
+        rec["observation_date"] = 20240101
+    return rec
+
+
+def _reply_strategy():
+    from hypothesis import strategies as st
+
+    record = st.tuples(
+        st.sampled_from(["ok", "ok", "ok", "altered", "missing", "null", "number"]),
+        st.sampled_from(_keys_pool),
+    ).map(lambda t: _random_record(*t))
+    good = st.lists(record, max_size=6).map(lambda recs: json.dumps({"narratives": recs}))
+    junk = st.sampled_from(["", "Sorry.", "```json\n{}\n```", '{"narratives": [', '{"narratives": 1}'])
+    return st.one_of(good, good, junk)
+
+
+def test_random_replies_match_brute_force(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    requests = st.lists(st.sampled_from(_keys_pool), min_size=1, max_size=4)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(st.tuples(requests, _reply_strategy()), min_size=1, max_size=12))
+    def check(cases):
+        rows = [
+            {"request_id": i, "requested": [_key(*k) for k in keys], "reply": reply,
+             "model_name": "test-model", "received_at": dt.datetime(2026, 1, 1)}
+            for i, (keys, reply) in enumerate(cases)
+        ]
+        df = spark.createDataFrame(rows, schemas.MODEL_REPLIES)
+        accepted, rejects, outcomes = brute_force(rows)
+        _compare(replies.parse_narratives(df), accepted)
+        _compare(replies.narrative_rejects(df), rejects)
+        _compare(replies.reply_outcomes(df), outcomes)
+
+    check()
