@@ -119,45 +119,55 @@ def scan_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed observations cleaned: trimmed text, blanks as NULL, 32-bit values."""
     return staging.stg_observations(_load(spark, folder).typed)
 
 
 def stg_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The station list typed: numeric coordinates and elevation, state as province."""
     return _models(spark, folder).stg_stations
 
 
 def stg_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """The element inventory typed: numeric coordinates, integer first and last years."""
     return _models(spark, folder).stg_inventory
 
 
 def stg_configured_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The configured (city, station) pairs exactly as given."""
     return _models(spark, folder).stg_configured_stations
 
 
 def target_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Configured stations with their station metadata; unlisted ones drop out."""
     return _models(spark, folder).int_target_stations
 
 
 def station_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """Elements and inventory year ranges reported by each target station."""
     return _models(spark, folder).int_station_elements
 
 
 def scope_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned observations of target stations, with city and station name."""
     m = _models(spark, folder)
     return enrich.scope_observations(m.stg_observations, m.int_target_stations)
 
 
 def inventory_range_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoped observations whose year lies in an inventory range of their element."""
     m = _models(spark, folder)
     scoped = enrich.scope_observations(m.stg_observations, m.int_target_stations)
     return enrich.inventory_range_join(scoped, m.int_station_elements)
 
 
 def weather_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The intermediate observation table: units, scaled values, meanings, verdict."""
     return _models(spark, folder).int_weather_observations
 
 
 def valid_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Intermediate observations without a quality flag."""
     return _models(spark, folder).valid_observations
 
 
@@ -167,10 +177,12 @@ def daily_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def empty_mart_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Mart rows with all seven measures missing, and the element codes behind them."""
     return marts.empty_mart_days(_models(spark, folder).valid_observations)
 
 
 def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-day-element combinations with several valid rows."""
     return marts.repeated_readings(_models(spark, folder).valid_observations)
 
 
@@ -207,27 +219,33 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature observations outside -80..60 degrees Celsius, flagged rows included."""
     return quality.check_temperature_range(_models(spark, folder).int_weather_observations)
 
 
 def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative precipitation, snowfall or snow depth observations, flagged rows included."""
     return quality.check_non_negative(_models(spark, folder).int_weather_observations)
 
 
 def check_accepted_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality flags in the cleaned observations that the flag lookup does not know."""
     m = _models(spark, folder)
     return diagnostics.check_accepted_flags(m.stg_observations, _inputs(spark, folder).flag_codes)
 
 
 def check_inventory_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory rows whose year range is missing or reversed."""
     return diagnostics.check_inventory_ranges(_models(spark, folder).stg_inventory)
 
 
 def check_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid in-scope observations without a unit, per element."""
     return diagnostics.check_units(_models(spark, folder).valid_observations)
 
 
 def check_station_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose coordinates are missing or impossible."""
     return diagnostics.check_station_coordinates(_models(spark, folder).stg_stations)
 
 
@@ -247,11 +265,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_source_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Source files a run needs that have not landed yet."""
     inputs = _inputs(spark, folder)
     return diagnostics.missing_source_files(inputs.watch_list, inputs.landed_files)
 
 
 def dropped_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned observations that never reach the intermediate table, with the reason."""
     m = _models(spark, folder)
     return diagnostics.dropped_observations(
         m.stg_observations, m.int_target_stations, m.int_station_elements
@@ -259,10 +279,12 @@ def dropped_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged observations per quality flag, with meaning and date span."""
     return diagnostics.flag_summary(_models(spark, folder).int_weather_observations)
 
 
 def configured_station_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configured station: listed, landed, lines, elements and mart days."""
     inputs = _inputs(spark, folder)
     m = _models(spark, folder)
     return diagnostics.configured_station_coverage(
@@ -296,18 +318,22 @@ def pending_records_city_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The next request: the first hundred pending rows by date, city and station."""
     return narratives.next_batch(_pending(spark, folder))
 
 
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """All pending rows numbered into consecutive requests of at most a hundred."""
     return narratives.assign_batches(_pending(spark, folder))
 
 
 def narrative_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON record sent to the model for each pending row."""
     return narratives.narrative_payloads(_pending(spark, folder))
 
 
 def narrative_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """One model prompt per request batch: writing rules and the batch payloads."""
     prompts = narratives.narrative_prompts(narratives.assign_batches(_pending(spark, folder)))
     return prompts.select("batch_no", "n_records", "prompt")
 
@@ -326,27 +352,33 @@ def generate_narratives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted records of the raw model replies."""
     return replies.parse_narratives(_inputs(spark, folder).model_replies)
 
 
 def narrative_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything in the model replies that cannot be stored, with the reason."""
     return replies.narrative_rejects(_inputs(spark, folder).model_replies)
 
 
 def reply_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model reply: usable, requested, accepted, rejected and complete."""
     return replies.reply_outcomes(_inputs(spark, folder).model_replies)
 
 
 def repeated_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    """Narrative keys stored more than once."""
     return narratives.repeated_narratives(_inputs(spark, folder).narrative_log)
 
 
 def mart_with_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mart row beside its latest stored narrative."""
     mart = _models(spark, folder).mart_daily_weather
     return narratives.mart_with_narratives(mart, _inputs(spark, folder).narrative_log)
 
 
 def narrative_number_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers quoted in stored narratives that no mart value supports."""
     mart = _models(spark, folder).mart_daily_weather
     return number_check.narrative_number_check(_inputs(spark, folder).narrative_log, mart)
 
