@@ -153,29 +153,33 @@ def _flag_side(flag_codes: DataFrame) -> DataFrame:
     )
 
 
+def element_lookup(rows: DataFrame, elements: DataFrame) -> DataFrame:
+    """Left join to the element lookup: unit, description and the scaled value.
+
+    ``normalized_value`` is the raw integer times the element's scale factor as
+    an unrounded double; unknown elements keep NULL unit, description and value.
+    ``elements`` is the lookup as prepared by the element side of
+    :func:`add_lookups` (or any table with those columns).
+    """
+    joined = rows.join(elements, F.col("element") == F.col("_m_element"), "left")
+    return joined.withColumn(
+        "normalized_value",
+        F.col("raw_value").cast("double") * F.col("scale_factor").cast("double"),
+    ).drop("_m_element", "scale_factor")
+
+
+def quality_lookup(rows: DataFrame, flags: DataFrame) -> DataFrame:
+    """Left join to the flag lookup, and the quality verdict.
+
+    ``quality_issue`` is NULL for a NULL flag or one no lookup knows;
+    ``is_quality_valid`` is true exactly when the quality flag is NULL.
+    """
+    joined = rows.join(flags, F.col("quality_flag") == F.col("_q_flag"), "left")
+    return joined.withColumn("is_quality_valid", F.col("quality_flag").isNull()).drop("_q_flag")
+
+
 def _with_lookups(rows: DataFrame, elements: DataFrame, flags: DataFrame) -> DataFrame:
-    enriched = rows.join(elements, F.col("element") == F.col("_m_element"), "left").join(
-        flags, F.col("quality_flag") == F.col("_q_flag"), "left"
-    )
-    return enriched.select(
-        "city",
-        "station_id",
-        "station_name",
-        "observation_date",
-        "element",
-        "raw_value",
-        (F.col("raw_value").cast("double") * F.col("scale_factor").cast("double")).alias(
-            "normalized_value"
-        ),
-        "unit",
-        "element_description",
-        "measurement_flag",
-        "quality_flag",
-        "source_flag",
-        "observation_time",
-        "quality_issue",
-        F.col("quality_flag").isNull().alias("is_quality_valid"),
-    )
+    return quality_lookup(element_lookup(rows, elements), flags).select(*WEATHER_OBSERVATION_COLUMNS)
 
 
 def weather_observations(
