@@ -1,6 +1,7 @@
 """Calling a text model once per request batch, and an offline template model.
 
-A model is any function from prompt text to reply text. Calls run inside
+A model is any function from prompt text to reply text; models that take
+keyword arguments also receive the generation settings. Calls run inside
 ``mapInPandas`` tasks, one prompt at a time, so the number of partitions bounds
 how many requests are in flight. A failing call yields a NULL reply with the
 error text instead of failing the other batches.
@@ -8,6 +9,7 @@ error text instead of failing the other batches.
 
 from __future__ import annotations
 
+import inspect
 import json
 from collections.abc import Callable
 
@@ -16,10 +18,26 @@ from pyspark.sql import DataFrame
 
 from meteoflow.operators.narratives import PROMPT_RULES
 
-Model = Callable[[str], str]
+Model = Callable[..., str]
 
 TEMPLATE_MODEL_NAME = "template-narrator"
 
+# Generation settings sent with every request: a JSON reply and little randomness.
+GENERATION_SETTINGS = {"temperature": 0.2, "response_format": "json"}
+
+
+def _accepts_settings(model: Model) -> bool:
+    """True when ``model`` takes keyword arguments beyond the prompt."""
+    try:
+        params = inspect.signature(model).parameters.values()
+    except (TypeError, ValueError):
+        return False
+    return any(p.kind is inspect.Parameter.VAR_KEYWORD for p in params) or {
+        "temperature",
+        "response_format",
+    } <= {p.name for p in params}
+
+
 _TEMPERATURES = (("tmax_c", "a high of"), ("tmin_c", "a low of"), ("tavg_c", "a mean of"))
 _DEPTHS = (
     ("precipitation_mm", "precipitation"),
@@ -46,8 +64,11 @@ def _sentence_for(record: dict) -> str:
     return " ".join(parts)
 
 
-def template_model(prompt: str) -> str:
-    """A deterministic offline model: one templated narrative per record of the prompt."""
+def template_model(prompt: str, **settings) -> str:
+    """A deterministic offline model: one templated narrative per record of the prompt.
+
+    Generation settings are accepted and ignored: the output never varies.
+    """
     narratives = [
         {
             "city": r["city"],
@@ -63,22 +84,31 @@ def template_model(prompt: str) -> str:
 REPLY_SCHEMA = "batch_no bigint, reply string, error string"
 
 
-def call_model(prompts: DataFrame, model: Model, partitions: int | None = None) -> DataFrame:
+def call_model(
+    prompts: DataFrame,
+    model: Model,
+    partitions: int | None = None,
+    settings: dict | None = None,
+) -> DataFrame:
     """One model call per prompt row: ``(batch_no, prompt)`` -> ``(batch_no, reply, error)``.
 
     ``partitions`` spreads the prompts over that many tasks by batch range, which
-    caps the number of concurrent calls.
+    caps the number of concurrent calls. ``settings`` (default: JSON output,
+    temperature 0.2) are passed as keyword arguments to models that accept them.
     """
     requests = prompts.select("batch_no", "prompt")
     if partitions:
         requests = requests.repartitionByRange(partitions, "batch_no")
+    options = dict(GENERATION_SETTINGS if settings is None else settings)
+    if not _accepts_settings(model):
+        options = {}
 
     def run(frames):
         for frame in frames:
             replies, errors = [], []
             for prompt in frame["prompt"]:
                 try:
-                    replies.append(model(prompt))
+                    replies.append(model(prompt, **options))
                     errors.append(None)
                 except Exception as exc:  # a failed request must not fail the others
                     replies.append(None)

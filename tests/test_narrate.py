@@ -145,3 +145,20 @@ def test_payload_leaves_out_missing_measures(spark, mart):
     members = json.loads(row.payload)
     assert "tmin_c" not in members and members["tavg_c"] == 0.5
     assert members["observation_date"] == row.observation_date.isoformat()
+
+
+def test_generation_settings_reach_models_that_take_them(spark, mart):
+    from meteoflow.operators.narrative_model import call_model
+
+    prompts = narratives.narrative_prompts(narratives.assign_batches(mart.limit(5), 5))
+
+    def strict(prompt, temperature, response_format):
+        assert temperature == 0.2 and response_format == "json"
+        return template_model(prompt)
+
+    def plain(prompt):
+        return template_model(prompt)
+
+    for model in (strict, plain):
+        rows = call_model(prompts, model).collect()
+        assert len(rows) == 1 and rows[0].error is None
