@@ -489,3 +489,8 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
 def inventory_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Observations lost to missing or out-of-range inventory lines, per station, element and year."""
     return diagnostics.inventory_coverage_gaps(dropped_observations(spark, folder))
+
+
+def monthly_station_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The month's weather per configured station: days, mean and extreme temperatures, rain, snow."""
+    return marts.monthly_station_summary(_models(spark, folder).mart_daily_weather)

@@ -61,3 +61,22 @@ def repeated_readings(valid: DataFrame) -> DataFrame:
         )
         .where(F.col("n_rows") > 1)
     )
+
+
+def monthly_station_summary(mart: DataFrame) -> DataFrame:
+    """Per city, station, name and month: days reported and the month's weather in brief.
+
+    Means and extremes skip missing values (NULL when a measure is missing all
+    month); ``wet_days`` counts days with more than zero precipitation.
+    """
+    month = F.trunc("observation_date", "month").alias("month")
+    return mart.groupBy("city", "station_id", "station_name", month).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg("tmax_c").alias("mean_tmax_c"),
+        F.avg("tmin_c").alias("mean_tmin_c"),
+        F.max("tmax_c").alias("highest_c"),
+        F.min("tmin_c").alias("lowest_c"),
+        F.sum("precipitation_mm").alias("total_precipitation_mm"),
+        F.count_if(F.col("precipitation_mm") > 0).alias("wet_days"),
+        F.max("snow_depth_mm").alias("deepest_snow_mm"),
+    )

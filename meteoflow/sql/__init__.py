@@ -320,3 +320,12 @@ LAYER_VIEWS = over_chain(
     )
 )
 STORED_NARRATIVE_LOG = "SELECT * FROM narrative_log"
+MONTHLY_STATION_SUMMARY = over_chain(
+    "SELECT city, station_id, station_name, CAST(date_trunc('month', observation_date) AS DATE) AS month, "
+    "count(*) AS n_days, avg(tmax_c) AS mean_tmax_c, avg(tmin_c) AS mean_tmin_c, "
+    "max(tmax_c) AS highest_c, min(tmin_c) AS lowest_c, "
+    "sum(precipitation_mm) AS total_precipitation_mm, "
+    "count(*) FILTER (WHERE precipitation_mm > 0) AS wet_days, "
+    "max(snow_depth_mm) AS deepest_snow_mm FROM mart_daily_weather "
+    "GROUP BY city, station_id, station_name, date_trunc('month', observation_date)"
+)

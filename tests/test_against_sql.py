@@ -40,6 +40,7 @@ CASES = {
     "missing_source_files": sql.MISSING_SOURCE_FILES,
     "dropped_observations": sql.DROPPED_OBSERVATIONS,
     "inventory_coverage_gaps": sql.INVENTORY_COVERAGE_GAPS,
+    "monthly_station_summary": sql.MONTHLY_STATION_SUMMARY,
     "repeated_readings": sql.REPEATED_READINGS,
     "flag_summary": sql.FLAG_SUMMARY,
     "empty_mart_days": sql.EMPTY_MART_DAYS,
