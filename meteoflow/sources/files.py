@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.operators.observations import observation_lines
+from meteoflow.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
+from meteoflow.operators.observations import configured_files, observation_lines
+from meteoflow.schemas import READING_LINES
 
 
 def read_observation_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv.gz") -> DataFrame:
@@ -28,10 +30,35 @@ def read_observation_files(spark: SparkSession, landing_dir: str, pattern: str =
 
 
 def read_configured_observation_files(
-    spark: SparkSession, landing_dir: str, watch_list: DataFrame, pattern: str = "*.csv.gz"
+    spark: SparkSession,
+    landing_dir: str,
+    watch_list: DataFrame,
+    pattern: str = "*.csv.gz",
+    max_files: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Lines of the configured stations' files only, once per watch-list row."""
-    return observation_lines(read_observation_files(spark, landing_dir, pattern), watch_list)
+    """Lines of the configured stations' files only, once per watch-list row.
+
+    When the configured file names are proven to number at most ``max_files``,
+    the folder listing (names only, no contents) is matched against them and
+    only those files are opened, so a landing folder holding many other
+    stations' files costs a listing, not a read. Beyond the bound every file
+    is read and the lines are filtered by the equi-join on the file name.
+    """
+    names = configured_files(watch_list).distinct()
+    if has_at_most(names, max_files):
+        listing = list_landed_files(spark, landing_dir, pattern).select(
+            "path", F.substring_index("path", "/", -1).alias("source_file")
+        )
+        # At most max_files paths, as the check above proves.
+        paths = [r.path for r in listing.join(names, "source_file", "left_semi").collect()]
+        if not paths:
+            return spark.createDataFrame([], READING_LINES)
+        lines = spark.read.text(paths).select(
+            F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line")
+        )
+    else:
+        lines = read_observation_files(spark, landing_dir, pattern)
+    return observation_lines(lines, watch_list)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

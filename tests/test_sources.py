@@ -40,9 +40,11 @@ def test_gzip_observation_files(spark, tmp_path):
     expected = [(name, line) for name, lines in LINES.items() for line in lines]
     assert as_multiset(read.collect()) == as_multiset(expected)
     watch = spark.createDataFrame([("A", "ST1"), ("B", "ST2"), ("C", "ST2")], schemas.WATCH_LIST)
-    configured = files.read_configured_observation_files(spark, folder, watch)
-    assert configured.where(F.col("source_file") == "ST9.csv.gz").count() == 0
-    assert configured.where(F.col("source_file") == "ST2.csv.gz").count() == 2 * 2
+    for bound in (10, 0):  # listing-based pruning, then the read-everything fallback
+        configured = files.read_configured_observation_files(spark, folder, watch, max_files=bound)
+        assert configured.where(F.col("source_file") == "ST9.csv.gz").count() == 0
+        assert configured.where(F.col("source_file") == "ST2.csv.gz").count() == 2 * 2
+        assert configured.where(F.col("source_file") == "ST1.csv.gz").count() == 4
 
 
 def test_landed_listing_without_contents(spark, tmp_path):
