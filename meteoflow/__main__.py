@@ -4,9 +4,13 @@
     python -m meteoflow job daily_weather --landing /data/landed --output /data/out/daily
     python -m meteoflow run --landing /data/landed --warehouse /data/warehouse \\
         [--model my.module:generate --model-name my-model] [--strict]
+    python -m meteoflow run --files /data/landing --watch-list stations.csv --warehouse /data/wh
 
 The landing folder holds the input tables as Parquet (``reading_lines.parquet``,
-``watch_list.parquet``, ...). ``--model`` names a function from prompt text to
+``watch_list.parquet``, ...). With ``--files`` it is instead a folder of landed
+files (``<station_id>.csv.gz``, ``station-list.txt``, ``station-inventory.txt``,
+``country-list.txt``) and ``--watch-list`` a CSV file with a ``city,station_id``
+header. ``--model`` names a function from prompt text to
 reply text; without it the offline template narrator is used.
 """
 
@@ -22,6 +26,8 @@ from meteoflow.operators.narrative_model import TEMPLATE_MODEL_NAME, template_mo
 from meteoflow.plans.narrate import NarrativeStore
 from meteoflow.plans.stages import run_all_stages
 from meteoflow.session import build_session
+from meteoflow.schemas import WATCH_LIST
+from meteoflow.sources.files import landing_folder_inputs
 from meteoflow.sources.tables import LandedInputs
 
 
@@ -49,7 +55,10 @@ def main(argv: list[str] | None = None) -> int:
     job.add_argument("--landing", required=True)
     job.add_argument("--output", required=True)
     run = sub.add_parser("run", help="load, build, check and narrate")
-    run.add_argument("--landing", required=True)
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--landing")
+    source.add_argument("--files")
+    run.add_argument("--watch-list")
     run.add_argument("--warehouse", required=True)
     run.add_argument("--model")
     run.add_argument("--model-name", default=TEMPLATE_MODEL_NAME)
@@ -65,9 +74,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "job":
         getattr(jobs, args.name)(spark, args.landing).write.mode("overwrite").parquet(args.output)
         return 0
+    if args.files:
+        if not args.watch_list:
+            parser.error("--files needs --watch-list")
+        watch = spark.read.schema(WATCH_LIST).option("header", "true").csv(args.watch_list)
+        inputs = landing_folder_inputs(spark, args.files, watch)
+    else:
+        inputs = LandedInputs(spark, args.landing)
     outcome = run_all_stages(
         spark,
-        LandedInputs(spark, args.landing),
+        inputs,
         args.warehouse,
         NarrativeStore.under(args.warehouse),
         _load_model(args.model),

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from meteoflow.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from meteoflow.operators.observations import configured_files, observation_lines
-from meteoflow.schemas import READING_LINES
+from meteoflow.lookups import default_element_codes, default_flag_codes
+from meteoflow.schemas import MODEL_REPLIES, NARRATIVES, READING_LINES
+from meteoflow.sources.tables import LandedInputs
 
 
 def read_observation_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv.gz") -> DataFrame:
@@ -29,36 +31,87 @@ def read_observation_files(spark: SparkSession, landing_dir: str, pattern: str =
     )
 
 
-def read_configured_observation_files(
+def read_station_files(
     spark: SparkSession,
     landing_dir: str,
     watch_list: DataFrame,
     pattern: str = "*.csv.gz",
     max_files: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Lines of the configured stations' files only, once per watch-list row.
+    """``(source_file, line)`` of the files named for configured stations, each file once.
 
     When the configured file names are proven to number at most ``max_files``,
     the folder listing (names only, no contents) is matched against them and
     only those files are opened, so a landing folder holding many other
     stations' files costs a listing, not a read. Beyond the bound every file
-    is read and the lines are filtered by the equi-join on the file name.
+    is read and filtered by a semi-join on the file name.
     """
     names = configured_files(watch_list).distinct()
-    if has_at_most(names, max_files):
-        listing = list_landed_files(spark, landing_dir, pattern).select(
-            "path", F.substring_index("path", "/", -1).alias("source_file")
-        )
-        # At most max_files paths, as the check above proves.
-        paths = [r.path for r in listing.join(names, "source_file", "left_semi").collect()]
-        if not paths:
-            return spark.createDataFrame([], READING_LINES)
-        lines = spark.read.text(paths).select(
-            F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line")
+    if not has_at_most(names, max_files):
+        return read_observation_files(spark, landing_dir, pattern).join(
+            names, "source_file", "left_semi"
         )
-    else:
-        lines = read_observation_files(spark, landing_dir, pattern)
-    return observation_lines(lines, watch_list)
+    listing = list_landed_files(spark, landing_dir, pattern).select(
+        "path", F.substring_index("path", "/", -1).alias("source_file")
+    )
+    # At most max_files paths, as the check above proves.
+    paths = [r.path for r in listing.join(names, "source_file", "left_semi").collect()]
+    if not paths:
+        return spark.createDataFrame([], READING_LINES)
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line")
+    )
+
+
+def read_configured_observation_files(
+    spark: SparkSession,
+    landing_dir: str,
+    watch_list: DataFrame,
+    pattern: str = "*.csv.gz",
+    max_files: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Lines of the configured stations' files, once per watch-list row naming the file."""
+    return observation_lines(
+        read_station_files(spark, landing_dir, watch_list, pattern, max_files), watch_list
+    )
+
+
+# Names of the shared list files in a landing folder.
+STATION_LIST = "station-list.txt"
+INVENTORY_LIST = "station-inventory.txt"
+COUNTRY_LIST = "country-list.txt"
+
+
+def landing_folder_inputs(
+    spark: SparkSession,
+    landing_dir: str,
+    watch_list: DataFrame,
+    element_codes: DataFrame | None = None,
+    flag_codes: DataFrame | None = None,
+    narrative_log: DataFrame | None = None,
+    model_replies: DataFrame | None = None,
+) -> LandedInputs:
+    """Every input table taken from a folder of landed files, ready for any job.
+
+    Observation lines come from the configured stations' gzip files, the
+    station, inventory and country lists from their fixed-width files, the
+    listing from the folder itself. Lookups default to the built-in ones;
+    narrative history and replies default to empty tables.
+    """
+    root = landing_dir.rstrip("/")
+    return LandedInputs.from_frames(
+        spark,
+        reading_lines=read_station_files(spark, root, watch_list),
+        station_lines=read_text_lines(spark, f"{root}/{STATION_LIST}"),
+        inventory_lines=read_text_lines(spark, f"{root}/{INVENTORY_LIST}"),
+        country_lines=read_text_lines(spark, f"{root}/{COUNTRY_LIST}"),
+        element_codes=element_codes if element_codes is not None else default_element_codes(spark),
+        flag_codes=flag_codes if flag_codes is not None else default_flag_codes(spark),
+        watch_list=watch_list.select("city", "station_id"),
+        landed_files=list_landed_files(spark, root),
+        narrative_log=narrative_log if narrative_log is not None else spark.createDataFrame([], NARRATIVES),
+        model_replies=model_replies if model_replies is not None else spark.createDataFrame([], MODEL_REPLIES),
+    )
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

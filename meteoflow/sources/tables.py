@@ -40,9 +40,20 @@ class LandedInputs:
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, **frames: DataFrame) -> LandedInputs:
+        """Inputs given as DataFrames (for example read from landed files)."""
+        unknown = set(frames) - set(INPUT_TABLES)
+        if unknown:
+            raise ValueError(f"unknown input tables: {sorted(unknown)}")
+        inputs = cls(spark, folder="")
+        inputs.__dict__.update(frames)
+        return inputs
+
     def with_reading_lines(self, reading_lines: DataFrame) -> LandedInputs:
         """The same inputs with another set of observation lines (e.g. only new ones)."""
         other = LandedInputs(self.spark, self.folder)
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k in INPUT_TABLES})
         other.__dict__["reading_lines"] = reading_lines
         return other
 

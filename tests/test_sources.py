@@ -91,3 +91,40 @@ def test_rendering_then_cutting_is_identity(spark, rows):
     df = spark.createDataFrame([(render(r),) for r in rows], schemas.TEXT_LINES)
     got = [tuple(r) for r in fixed_width.scan_stations(df).collect()]
     assert got == expected
+
+
+def test_real_landing_folder_gives_the_same_mart_as_tables(spark, tmp_path):
+    from meteoflow.plans.models import models_from_inputs
+    from tests.landing import ELEMENTS, FLAGS, make_landing
+    from tests.test_edge_cases import INVENTORY_LINES, ST1_LINES, STATION_LINES, WATCH
+
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    station_files = {"ST1.csv.gz": ST1_LINES, "ST2.csv.gz": ["ST2,20240101,TMAX,150,,,S,"]}
+    for name, lines in station_files.items():
+        with gzip.open(folder / name, "wt", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+    (folder / files.STATION_LIST).write_text("\n".join(STATION_LINES) + "\n", encoding="utf-8")
+    (folder / files.INVENTORY_LIST).write_text("\n".join(INVENTORY_LINES) + "\n", encoding="utf-8")
+    (folder / files.COUNTRY_LIST).write_text("QA Qarnesh\n", encoding="utf-8")
+    watch = spark.createDataFrame(WATCH, schemas.WATCH_LIST)
+    from_files = files.landing_folder_inputs(
+        spark,
+        str(folder),
+        watch,
+        element_codes=spark.createDataFrame(ELEMENTS, schemas.ELEMENT_CODES),
+        flag_codes=spark.createDataFrame(FLAGS, schemas.FLAG_CODES),
+    )
+    from_tables = make_landing(
+        spark,
+        tmp_path,
+        reading_lines=[(name, line) for name, lines in station_files.items() for line in lines],
+        station_lines=STATION_LINES,
+        inventory_lines=INVENTORY_LINES,
+        watch_list=WATCH,
+    )
+    got = models_from_inputs(from_files).mart_daily_weather.collect()
+    want = models_from_inputs(from_tables).mart_daily_weather.collect()
+    assert as_multiset(got) == as_multiset(want) and len(got) > 0
+    listed = {r.path.rsplit("/", 1)[-1] for r in from_files.landed_files.collect()}
+    assert {"ST1.csv.gz", files.STATION_LIST} <= listed
