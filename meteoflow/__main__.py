@@ -72,7 +72,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(master=args.master)
     if args.command == "job":
-        getattr(jobs, args.name)(spark, args.landing).write.mode("overwrite").parquet(args.output)
+        # An existing output folder is never replaced: the write fails instead.
+        getattr(jobs, args.name)(spark, args.landing).write.mode("errorifexists").parquet(args.output)
         return 0
     if args.files:
         if not args.watch_list:
