@@ -22,6 +22,21 @@ from meteoflow.sources.tables import LandedInputs
 from meteoflow.streaming.observations import batch_folder, read_landing_stream
 
 
+STATIC_RELATIONS = ("int_target_stations", "int_station_elements")
+
+
+def store_static_relations(inputs: LandedInputs, work_dir: str) -> dict[str, DataFrame]:
+    """Store the station-side relations once; every micro-batch joins the stored copies."""
+    spark = inputs.spark
+    models = models_from_inputs(inputs)
+    stored = {}
+    for name in STATIC_RELATIONS:
+        path = f"{work_dir}/static/{name}"
+        overwrite_table(getattr(models, name), path)
+        stored[name] = spark.read.parquet(path)
+    return stored
+
+
 def merge_lines_into_mart(
     lines: DataFrame,
     batch_id: int,
@@ -30,14 +45,22 @@ def merge_lines_into_mart(
     quarantine_dir: str,
     work_dir: str,
     buckets: int = DEFAULT_BUCKETS,
+    static: dict[str, DataFrame] | None = None,
 ) -> None:
-    """Quarantine the batch's rejects and merge its partial mart into the stored mart."""
+    """Quarantine the batch's rejects and merge its partial mart into the stored mart.
+
+    ``static`` holds stored target-station and station-element relations (see
+    :func:`store_static_relations`); without it they are derived from ``inputs``.
+    """
     spark = lines.sparkSession
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         load = load_observation_lines(lines, inputs.watch_list)
         overwrite_table(load.rejects, batch_folder(quarantine_dir, batch_id))
-        delta = models_from_inputs(inputs.with_reading_lines(lines)).mart_daily_weather
+        models = models_from_inputs(inputs.with_reading_lines(lines))
+        if static:
+            models = models.with_relations(**static)
+        delta = models.mart_daily_weather
         upsert_mart(spark, delta, mart_path, buckets, work_folder=batch_folder(work_dir, batch_id))
     finally:
         lines.unpersist()
@@ -59,11 +82,15 @@ def start_daily_weather_stream(
     """Start maintaining the mart at ``mart_path`` from lines landing in ``landing_dir``.
 
     ``inputs`` supplies the fixed tables (watch list, station and inventory
-    lines, lookups); its observation lines are ignored.
+    lines, lookups); its observation lines are ignored. The station-side
+    relations are stored once when the stream starts.
     """
+    static = store_static_relations(inputs, work_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_lines_into_mart(batch, batch_id, inputs, mart_path, quarantine_dir, work_dir, buckets)
+        merge_lines_into_mart(
+            batch, batch_id, inputs, mart_path, quarantine_dir, work_dir, buckets, static
+        )
 
     writer = (
         read_landing_stream(spark, landing_dir, max_files_per_trigger)
