@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -440,9 +441,13 @@ def full_refresh_sink(spark: SparkSession, folder: str, target: str | None = Non
     second write does not add rows. The table is stored partitioned by year.
     """
     target = target or loading.raw_path(new_work_folder(spark, "full-refresh"), "raw_observations")
-    current = _load(spark, folder).typed
-    for _ in range(2):
-        tables.overwrite_observations(current, target)
+    # Both writes take the same rows; keep them so the landed lines are parsed once.
+    current = _load(spark, folder).typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(2):
+            tables.overwrite_observations(current, target)
+    finally:
+        current.unpersist()
     return tables.read_table(spark, target, schemas.RAW_OBSERVATIONS)
 
 
