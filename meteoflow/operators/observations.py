@@ -47,13 +47,29 @@ def configured_files(watch_list: DataFrame) -> DataFrame:
     return watch_list.select(station_file_name(F.col("station_id")).alias("source_file"))
 
 
+# Up to this many configured file names are pushed into the scan as a filter.
+PUSHDOWN_FILE_NAMES = 1000
+
+
 def observation_lines(reading_lines: DataFrame, watch_list: DataFrame) -> DataFrame:
     """Lines of the configured stations' files, once per watch-list row naming the file.
 
     Lines of unconfigured files are dropped by an equi-join on the file name; a
     station listed twice is read twice, and every duplicate line stays.
+
+    When the watch list has at most ``PUSHDOWN_FILE_NAMES`` rows (fetched by the
+    same small job that checks the count), the file names also filter the scan
+    itself: a table partitioned by file skips other files' partitions, and
+    Parquet statistics skip row groups that hold none of them.
     """
-    files = bounded_broadcast(configured_files(watch_list))
+    files = configured_files(watch_list)
+    few = files.limit(PUSHDOWN_FILE_NAMES + 1).collect()
+    if len(few) <= PUSHDOWN_FILE_NAMES:
+        names = sorted({row.source_file for row in few if row.source_file is not None})
+        reading_lines = reading_lines.where(F.col("source_file").isin(names))
+        files = F.broadcast(files)
+    else:
+        files = bounded_broadcast(files)
     return reading_lines.join(files, "source_file").select("source_file", "line")
 
 

@@ -57,3 +57,8 @@ def test_batch_numbering_reads_ranked_rows_once(spark, sf001):
     # The ranked rows come from the checkpoint, not from a second run of the chain.
     assert "ExistingRDD" in text and "reading_lines" not in text
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_configured_file_names_reach_the_scan(spark, sf001):
+    text = plan_text(jobs.union_station_files(spark, sf001))
+    assert "PushedFilters: [In(source_file, [" in text
