@@ -198,14 +198,18 @@ def _model_relations(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def _stored_models(spark: SparkSession, folder: str, label: str) -> tuple[str, plan_models.WeatherModels]:
-    """Load the raw tables once, then build and store the models from them.
+    """Store the typed observations once, then build and store the models from them.
 
-    Landed lines are scanned and parsed once; every later relation reads
-    stored tables.
+    Landed lines are scanned and parsed once; the intermediate observations and
+    the mart are stored too, so every check reads stored tables.
     """
     warehouse = new_work_folder(spark, label)
-    loading.load_raw_tables(spark, _inputs(spark, folder), warehouse)
-    return warehouse, loading.build_stored_models(spark, warehouse)
+    raw = plan_models.raw_tables_from_inputs(_inputs(spark, folder))
+    # Only the observation table is large; the lists and lookups stay lazy.
+    path = loading.raw_path(warehouse, "raw_observations")
+    tables.overwrite_observations(raw.raw_observations, path)
+    raw.raw_observations = tables.read_table(spark, path, schemas.RAW_OBSERVATIONS)
+    return warehouse, loading.store_models(spark, plan_models.build_models(raw), warehouse)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
