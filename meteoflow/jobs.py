@@ -193,10 +193,6 @@ def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _model_relations(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return _models(spark, folder).as_dict()
-
-
 def _stored_models(spark: SparkSession, folder: str, label: str) -> tuple[str, plan_models.WeatherModels]:
     """Store the typed observations once, then build and store the models from them.
 
@@ -220,7 +216,11 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated station ids where they are declared unique."""
-    return quality.check_unique(_model_relations(spark, folder))
+    m = _models(spark, folder)
+    # Only the three relations that declare unique station ids are built.
+    return quality.check_unique(
+        {name: getattr(m, name) for name, _ in quality.UNIQUE_CHECKS}
+    )
 
 
 def check_temperature_range(spark: SparkSession, folder: str) -> DataFrame:
