@@ -62,6 +62,8 @@ def observation_lines(reading_lines: DataFrame, watch_list: DataFrame) -> DataFr
     itself: a table partitioned by file skips other files' partitions, and
     Parquet statistics skip row groups that hold none of them.
     """
+    # Decided on the scan itself, before any join adds shuffle stages.
+    spread_to = spread_target(reading_lines)
     files = configured_files(watch_list)
     few = files.limit(PUSHDOWN_FILE_NAMES + 1).collect()
     if len(few) <= PUSHDOWN_FILE_NAMES:
@@ -70,7 +72,8 @@ def observation_lines(reading_lines: DataFrame, watch_list: DataFrame) -> DataFr
         files = F.broadcast(files)
     else:
         files = bounded_broadcast(files)
-    return reading_lines.join(files, "source_file").select("source_file", "line")
+    lines = reading_lines.join(files, "source_file").select("source_file", "line")
+    return lines.repartition(spread_to) if spread_to else lines
 
 
 def absent_station_files(reading_lines: DataFrame, watch_list: DataFrame) -> DataFrame:
@@ -103,18 +106,18 @@ def scan_observations(lines: DataFrame) -> DataFrame:
     )
 
 
-def spread(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread lines over more tasks when the scan yields fewer partitions than cores.
+def spread_target(source: DataFrame, min_partitions: int | None = None) -> int | None:
+    """How many tasks to spread lines over, or None when the scan is split enough.
 
     A single large gzip file or Parquet row group is read by one task; parsing
     is CPU-bound, so a round-robin repartition lets every core parse. Inputs
     already split into many partitions (the normal case at scale) pass as is.
+    ``source`` should be the scan itself: counting the partitions of a plan
+    with shuffles would run those shuffles.
     """
-    wanted = min_partitions or default_parallelism(lines.sparkSession)
-    current = partition_count(lines)
-    if current is not None and current < wanted:
-        return lines.repartition(wanted)
-    return lines
+    wanted = min_partitions or default_parallelism(source.sparkSession)
+    current = partition_count(source)
+    return wanted if current is not None and current < wanted else None
 
 
 def classify_lines(
@@ -132,7 +135,7 @@ def classify_lines(
     the result (such as ``status = 'typed'``) then run on the parsed columns,
     instead of the optimizer copying the whole parse into every predicate.
     """
-    fields = with_fields(spread(lines)).select(
+    fields = with_fields(lines).select(
         "source_file",
         "line",
         F.col("n_fields").cast("int").alias("n_fields"),

@@ -38,19 +38,19 @@ def read_station_files(
     pattern: str = "*.csv.gz",
     max_files: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """``(source_file, line)`` of the files named for configured stations, each file once.
+    """``(source_file, line)`` of the landed observation files, each file once.
 
     When the configured file names are proven to number at most ``max_files``,
     the folder listing (names only, no contents) is matched against them and
     only those files are opened, so a landing folder holding many other
     stations' files costs a listing, not a read. Beyond the bound every file
-    is read and filtered by a semi-join on the file name.
+    is read, and the configured-files join of the observation jobs drops the
+    others.
     """
     names = configured_files(watch_list).distinct()
     if not has_at_most(names, max_files):
-        return read_observation_files(spark, landing_dir, pattern).join(
-            names, "source_file", "left_semi"
-        )
+        # Every file is read; the configured-files join downstream keeps the right ones.
+        return read_observation_files(spark, landing_dir, pattern)
     listing = list_landed_files(spark, landing_dir, pattern).select(
         "path", F.substring_index("path", "/", -1).alias("source_file")
     )
