@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.operators.joins import bounded_broadcast
-from meteoflow.operators.observations import station_file_name
+from meteoflow.operators.observations import PUSHDOWN_FILE_NAMES, station_file_name
 
 SHARED_FILES = ("station-list.txt", "station-inventory.txt", "country-list.txt", "format-notes.txt")
 
@@ -165,12 +165,16 @@ def configured_station_coverage(
         .withColumn("file_landed", F.lit(True))
     )
     files = configured.select(station_file_name(F.col("station_id")).alias("source_file")).distinct()
-    lines = (
-        reading_lines.select("source_file")
-        .join(bounded_broadcast(files), "source_file", "left_semi")
-        .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("n_lines"))
-    )
+    few = files.limit(PUSHDOWN_FILE_NAMES + 1).collect()
+    if len(few) <= PUSHDOWN_FILE_NAMES:
+        # The names themselves filter the scan (partition pruning, row-group skipping).
+        names = sorted({row.source_file for row in few if row.source_file is not None})
+        configured_lines = reading_lines.select("source_file").where(F.col("source_file").isin(names))
+    else:
+        configured_lines = reading_lines.select("source_file").join(
+            bounded_broadcast(files), "source_file", "left_semi"
+        )
+    lines = configured_lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"))
     elements = stg_inventory.groupBy("station_id").agg(
         F.count_distinct("element").alias("n_elements")
     )
