@@ -7,6 +7,7 @@ session has no such setting (a laptop or a test) does a job pick one itself.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -60,29 +61,28 @@ def partition_count(df: DataFrame) -> int | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, choosing one only if unset."""
+    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder. On a cluster
+    such a folder would be seen by one machine only, so the setting is required.
+    """
     try:
         sc = spark.sparkContext
     except PySparkNotImplementedError:
-        return _remote_checkpoint_root(spark)
-    current = sc.getCheckpointDir()
+        sc = None
+    current = sc.getCheckpointDir() if sc else None
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
-    if not configured:
-        # No cluster-wide folder was named: this is a local session.
-        configured = tempfile.mkdtemp(prefix="meteoflow-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
-
-
-def _remote_checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[.*\])?", master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="meteoflow-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
+    if sc:
+        sc.setCheckpointDir(configured)
+        configured = sc.getCheckpointDir() or configured
     return configured.rstrip("/")
 
 
