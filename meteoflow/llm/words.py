@@ -18,7 +18,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # Chunks whose ids are kept in a worker before it starts afresh.
-KEPT_CHUNKS = 600_000
+KEPT_CHUNKS = 500_000
 WORD_END = "</w>"
 # Never part of UTF-8, so it can stand for the end of a word.
 END_BYTE = b"\xff"
