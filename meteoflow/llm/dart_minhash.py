@@ -7,8 +7,11 @@ the signature, which keeps its earliest dart. Two documents agree in a coordinat
 probability equal to their weighted Jaccard similarity, and the number of darts looked at
 does not grow with the document's length.
 
-Documents that agree in all coordinates of a band are candidates. Candidates are verified
-with their complete shingle sets, and verified links are joined to classes.
+Documents that agree in all coordinates of a band fall into one bucket. Each member is
+compared with the bucket's centre and, while they are not known to be of one class, with
+its neighbours in the bucket, so the work grows with the members and not with their pairs.
+Similar documents meet in several of the bands. Comparisons use the complete shingle sets,
+and the links they confirm are joined to classes.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.llm.components import connected_components
@@ -28,6 +31,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # 25 bands of 7 coordinates find a pair of similarity 0.8 with probability 0.997.
 BANDS, ROWS = 25, 7
+# Neighbours in a bucket that each member is compared with, and members that are put in
+# order together, about.
+NEIGHBOURS, PART_MEMBERS = 4, 1_000
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -122,14 +128,16 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"node": batch["node"], "shingles": [shingles(t).tobytes() for t in batch["text"]]})
+        # The upper half of each hash tells shingles apart well enough for two texts.
+        sets = [(shingles(text) >> np.uint64(32)).astype(np.uint32).tobytes() for text in batch["text"]]
+        yield pd.DataFrame({"node": batch["node"], "shingles": sets})
 
 
 def _verify(similarity: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             alike = [
-                weighted_jaccard(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) >= similarity
+                weighted_jaccard(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) >= similarity
                 for a, b in zip(batch["left"], batch["right"], strict=True)
             ]
             yield batch.loc[alike, ["a", "b"]]
@@ -137,6 +145,10 @@ def _verify(similarity: float):
     return run
 
 
+def _pairs(rows: DataFrame, other: str) -> DataFrame:
+    return rows.select(F.greatest("node", other).alias("a"), F.least("node", other).alias("b"))
+
+
 def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are similar enough."""
     pairs = stored(pairs, "near-pairs")
@@ -176,36 +188,46 @@ def near_duplicates(
         .join(copies, "node", "left_anti")
         .select("node", F.explode("bands").alias("band"))
     )
-    buckets = banded.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = stored(banded.join(buckets.select("band", "least"), "band"), "near-buckets")
-
-    # First, each document against the partner it shares most bands with: the partner
-    # is the first of a bucket, so a bucket of n documents gives n - 1 pairs at most.
-    shared = members.where("node > least").groupBy("node", "least").count()
-    best = shared.groupBy("node").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("b"))
-    tried = stored(best.select(F.col("node").alias("a"), "b"), "near-pairs")
+    sizes = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(banded.join(sizes, "band"), "near-buckets")
+    # The centre of a bucket is the member that meets most others in all of its buckets:
+    # in a group of edited copies, the text with the fewest edits.
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "node").groupBy("band").agg(
+        F.max_by("node", F.struct("met", -F.col("node"))).alias("centre")
+    )
+    members = stored(members.join(centres, "band"), "near-members")
+
+    # First, each document against the centre it shares most bands with.
+    shared = members.where("node != centre").groupBy("node", "centre").count()
+    best = shared.groupBy("node").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("centre"))
+    tried = stored(_pairs(best, "centre").distinct(), "near-pairs")
     node_texts = texts.select("node", "text")
     links = _links(tried, node_texts, similarity)
     roots = connected_components(links)
 
-    # Then, in buckets that still hold several classes, all members outside the bucket's
-    # largest class against all members of other classes.
-    placed = members.select("band", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    parts = placed.groupBy("band", "root").count()
-    largest = (
-        parts.groupBy("band")
-        .agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("classes"))
-        .where("classes > 1")
+    # Then, wherever a bucket still holds several classes, its members against its centre
+    # and against their next neighbours, in an order that differs from band to band.
+    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("band").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed").select("band")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / PART_MEMBERS))
+    order = Window.partitionBy("band", part).orderBy(F.xxhash64("node", "band"))
+    near = [F.lead(F.struct("node", "root"), step).over(order) for step in range(1, NEIGHBOURS + 1)]
+    centre_roots = roots.select(F.col("node").alias("centre"), F.col("root").alias("centre_root"))
+    met_next = (
+        placed.join(mixed, "band")
+        .withColumn("near", F.array(*near))
+        .select("node", "root", F.explode("near").alias("next"))
+        .where("next.root != root")
+        .select("node", F.col("next.node").alias("other"))
     )
-    open_members = stored(placed.join(largest.select("band", "largest"), "band"), "near-open")
-    minor = open_members.where("root != largest").select("band", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    pairs = (
-        minor.join(open_members, "band")
-        .where("x_root != root")
-        .select(F.greatest("x", "node").alias("a"), F.least("x", "node").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
+    met_centre = (
+        placed.join(mixed, "band")
+        .join(centre_roots, "centre", "left")
+        .where("root != coalesce(centre_root, centre)")
+        .select("node", F.col("centre").alias("other"))
     )
+    pairs = _pairs(met_next.unionByName(met_centre), "other").distinct().join(tried, ["a", "b"], "left_anti")
     links = links.unionByName(_links(pairs, node_texts, similarity))
     roots = connected_components(links.unionByName(copies.select(F.col("node").alias("a"), F.col("first").alias("b"))))
 
