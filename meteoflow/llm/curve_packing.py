@@ -87,6 +87,7 @@ def _tokenise(tokenizer_file: str, end_id: int):
                         "ids": [x.astype("<u2").tobytes() for x in arrays],
                     }
                 )
+        encoder.clear()  # the worker process may go on to other work
 
     return run
 

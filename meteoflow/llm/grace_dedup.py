@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from meteoflow.llm.work import stored
 
 # Bytes of content that one bucket may hold.
-BUCKET_BYTES = 48 * 2**20
+BUCKET_BYTES = 16 * 2**20
+# Rows whose copies are combined before they are partitioned.
+BATCH_ROWS = 4_000
 # Hash bits added when a bucket is partitioned again.
 SPLIT_BITS = 4
 
@@ -61,7 +63,7 @@ class ContentTable:
 def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Normalise texts; of equal texts in a batch, only the first record carries the content."""
     record = TaskContext.get().partitionId() << 40
-    for batch in batches:
+    for batch in (whole.iloc[at : at + BATCH_ROWS] for whole in batches for at in range(0, len(whole), BATCH_ROWS)):
         seen: dict[bytes, int] = {}
         records, hashes, digests, contents = [], [], [], []
         for text in batch["text"]:
@@ -80,7 +82,7 @@ def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         record += len(contents)
         yield pd.DataFrame(
             {
-                "doc_id": batch["doc_id"],
+                "doc_id": batch["doc_id"].to_numpy(),
                 "record": records,
                 "hash": hashes,
                 "text_sha256": [d.hex() for d in digests],

@@ -31,7 +31,7 @@ CALIBRATION_SHARE = 5
 VOCABULARY, SIZE, WINDOW = 8_192, 24, 2
 HIDDEN, EPOCHS, BATCH, RATE = 24, 60, 64, 0.01
 # Words whose place in the vocabulary is kept in a worker before it starts afresh.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 
 _UPPER, _LOWER, _DIGIT = re.compile(r"[^\W\d_a-zß-öø-ÿ]+"), re.compile(r"[^\W\d_A-Z]+"), re.compile(r"\d+")
 
@@ -50,11 +50,15 @@ class Vocabulary(dict):
 
     def __missing__(self, word: str) -> int:
         if len(self) > KEPT_WORDS:
-            self.clear()
-            self.update(self.words)
+            self.restart()
         self[word] = number = self.words.get(f"\0{shape(word)}", 0)
         return number
 
+    def restart(self) -> None:
+        """Forget the rare words met so far."""
+        self.clear()
+        self.update(self.words)
+
     def __reduce__(self):
         return Vocabulary, (self.words,)
 
@@ -183,6 +187,7 @@ def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id",
         for batch in batches:
             if len(batch):
                 yield pd.DataFrame({"doc_id": batch["doc_id"], "score": model_on_workers.value.scores(list(batch["text"]))})
+        model_on_workers.value.vocabulary.restart()
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
