@@ -28,7 +28,7 @@ from meteoflow.plans.stages import run_all_stages
 from meteoflow.session import build_session
 from meteoflow.schemas import WATCH_LIST
 from meteoflow.sources.files import landing_folder_inputs
-from meteoflow.sources.tables import LandedInputs
+from meteoflow.sources.tables import LandedInputs, read_input
 
 
 def job_names() -> list[str]:
@@ -59,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     source.add_argument("--landing")
     source.add_argument("--files")
     run.add_argument("--watch-list")
+    run.add_argument("--lookups", help="folder of the element_codes and flag_codes tables")
     run.add_argument("--warehouse", required=True)
     run.add_argument("--model")
     run.add_argument("--model-name", default=TEMPLATE_MODEL_NAME)
@@ -76,10 +77,16 @@ def main(argv: list[str] | None = None) -> int:
         getattr(jobs, args.name)(spark, args.landing).write.mode("errorifexists").parquet(args.output)
         return 0
     if args.files:
-        if not args.watch_list:
-            parser.error("--files needs --watch-list")
+        if not (args.watch_list and args.lookups):
+            parser.error("--files needs --watch-list and --lookups")
         watch = spark.read.schema(WATCH_LIST).option("header", "true").csv(args.watch_list)
-        inputs = landing_folder_inputs(spark, args.files, watch)
+        inputs = landing_folder_inputs(
+            spark,
+            args.files,
+            watch,
+            read_input(spark, args.lookups, "element_codes"),
+            read_input(spark, args.lookups, "flag_codes"),
+        )
     else:
         inputs = LandedInputs(spark, args.landing)
     outcome = run_all_stages(

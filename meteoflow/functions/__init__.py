@@ -1,27 +1 @@
-"""Reusable column expressions: text cutting and strict parsing."""
-
-from meteoflow.functions.parsing import (
-    compact_date,
-    decimal_or_null,
-    integer_or_null,
-    padded_integer_or_null,
-)
-from meteoflow.functions.text import (
-    blank_to_null,
-    cut_fixed_width,
-    fixed_width_field,
-    strip,
-    trimmed_or_null,
-)
-
-__all__ = [
-    "blank_to_null",
-    "compact_date",
-    "cut_fixed_width",
-    "decimal_or_null",
-    "fixed_width_field",
-    "integer_or_null",
-    "padded_integer_or_null",
-    "strip",
-    "trimmed_or_null",
-]
+"""Column expressions for cutting and parsing text."""

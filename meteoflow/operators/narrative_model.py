@@ -56,12 +56,17 @@ def _sentence_for(record: dict) -> str:
     temps = [f"{label} {record[key]:.1f} °C" for key, label in _TEMPERATURES if key in record]
     depths = [f"{label} of {record[key]:.1f} mm" for key, label in _DEPTHS if key in record]
     place = f"{record['city']} (station {record['station_id']}) on {record['observation_date']}"
-    parts = [f"{place} recorded " + (", ".join(temps) if temps else "no temperature reading") + "."]
+    facts = []
+    if temps:
+        facts.append("Temperatures were " + ", ".join(temps) + ".")
     if depths:
-        parts.append("It saw " + ", ".join(depths) + ".")
+        facts.append("There was " + ", ".join(depths) + ".")
     if "avg_wind_speed_ms" in record:
-        parts.append(f"Mean wind speed was {record['avg_wind_speed_ms']:.1f} m/s.")
-    return " ".join(parts)
+        facts.append(f"Mean wind speed was {record['avg_wind_speed_ms']:.1f} m/s.")
+    # The place has a sentence of its own unless the facts already fill three.
+    if len(facts) == 3:
+        return f"In {place}, t{facts[0][1:]} {facts[1]} {facts[2]}"
+    return " ".join([f"This is the report for {place}.", *facts])
 
 
 def template_model(prompt: str, **settings) -> str:
@@ -112,7 +117,7 @@ def call_model(
                     errors.append(None)
                 except Exception as exc:  # a failed request must not fail the others
                     replies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:1000])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame(
                 {"batch_no": frame["batch_no"], "reply": replies, "error": errors}
             )

@@ -24,8 +24,7 @@ PROMPT_RULES = """\
 Write a short weather report for each record listed below.
 
 Rules:
-- Use only the measurements present in the record; invent no weather conditions
-  (no sunshine, cloud, storms or anything the numbers do not state).
+- Use only the measurements present in the record; invent no weather conditions.
 - Do not mention measurements that are missing from a record.
 - Repeat city, station_id and observation_date exactly as given.
 - Write two to three sentences per record.
@@ -168,7 +167,7 @@ def mart_with_narratives(mart: DataFrame, narratives: DataFrame) -> DataFrame:
     latest by ``generated_at``, ties broken by the smallest text.
     """
     latest_first = F.struct(
-        (-F.unix_micros(F.col("generated_at").cast("timestamp"))).alias("t"),
+        F.expr("timestamp_ntz'1970-01-01 00:00:00' - generated_at").alias("t"),
         F.col("narrative").alias("n"),
         F.col("model_name").alias("m"),
     )

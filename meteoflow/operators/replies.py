@@ -5,141 +5,127 @@ is an array. A record is accepted when it is an object whose city, station_id,
 observation_date and narrative are all JSON strings and whose key was
 requested; each requested key is accepted once, from its first such record.
 
-Parsing uses Spark's VARIANT type, which keeps JSON types, so a number is
-never mistaken for a string. Wrapping the reply in ``[...]`` makes trailing
-text after the object a parse error instead of being ignored.
+Everything needed lies in the reply's own row, so each reply is parsed once and
+judged with array functions, without a join. Parsing uses Spark's VARIANT type,
+which keeps JSON types, so a number is never mistaken for a string.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.operators.narratives import NARRATIVE_KEY
 
-RECORD_FIELDS = ("city", "station_id", "observation_date", "narrative")
+RECORD_FIELDS = (*NARRATIVE_KEY, "narrative")
+# Put behind a reply in one JSON array with it: whatever follows the reply's object, a
+# closing bracket included, then keeps this text from being the array's second element.
+END_OF_REPLY = "-- here ends the reply --"
 
 
-def reply_records(replies: DataFrame) -> DataFrame:
-    """Replies with their usability and one row per record of usable replies.
+def _key(record: Column) -> Column:
+    return F.struct(*[record[name].alias(name) for name in NARRATIVE_KEY])
 
-    Returns ``(usable, records)``: ``usable`` has ``request_id, usable``;
-    ``records`` has ``request_id, model_name, pos`` and the four members as
-    strings (NULL when missing or not a string).
+
+def _record(variant: Column) -> Column:
+    """The four members of a record as strings, NULL when missing or not a string."""
+    members = []
+    for name in RECORD_FIELDS:
+        is_text = F.schema_of_variant(F.variant_get(variant, f"$.{name}", "variant")) == "STRING"
+        members.append(F.when(is_text, F.variant_get(variant, f"$.{name}", "string")).alias(name))
+    return F.struct(*members)
+
+
+def checked_replies(replies: DataFrame) -> DataFrame:
+    """Each reply with ``usable``, its distinct requested ``keys`` and its judged ``records``.
+
+    A record has its four members and ``reason``, which is NULL for accepted ones.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("reply"), F.lit("]")))
-    outer = F.try_variant_get(wrapped, "$", "array<variant>")
-    single = F.when(F.size(outer) == 1, F.get(outer, 0))
-    is_object = F.coalesce(F.schema_of_variant(single).startswith("OBJECT"), F.lit(False))
-    narratives = F.when(is_object, F.try_variant_get(single, "$.narratives", "array<variant>"))
-    parsed = replies.select(
-        "request_id", "model_name", "requested", narratives.alias("_narratives")
-    ).withColumn("usable", F.col("_narratives").isNotNull())
-    records = parsed.select(
-        "request_id", "model_name", F.posexplode("_narratives").alias("pos", "_record")
+    both = F.try_parse_json(F.concat(F.lit("["), "reply", F.lit(f', "{END_OF_REPLY}"]')))
+    parts = F.try_variant_get(both, "$", "array<variant>")
+    ends = (F.size(parts) == 2) & (F.try_variant_get(F.get(parts, 1), "$", "string") == END_OF_REPLY)
+    whole = F.when(ends & ~F.col("reply").contains(END_OF_REPLY), F.get(parts, 0))
+    is_object = F.coalesce(F.schema_of_variant(whole).startswith("OBJECT"), F.lit(False))
+    members = F.when(is_object, F.try_variant_get(whole, "$.narratives", "array<variant>"))
+
+    def is_complete(record: Column) -> Column:
+        complete = F.lit(True)
+        for name in RECORD_FIELDS:
+            complete = complete & record[name].isNotNull()
+        return complete
+
+    # Only acceptable records count as the first of their key: an incomplete one
+    # must not take the place of a later complete one.
+    acceptable = F.transform(
+        "records", lambda r: F.when(is_complete(r) & F.array_contains("keys", _key(r)), _key(r))
     )
-    record = F.col("_record")
-    records = records.select(
-        "request_id",
-        "model_name",
-        "pos",
-        *[
-            F.when(
-                F.schema_of_variant(F.variant_get(record, f"$.{name}", "variant")) == "STRING",
-                F.variant_get(record, f"$.{name}", "string"),
-            ).alias(name)
-            for name in RECORD_FIELDS
-        ],
+    judged = F.transform(
+        "records",
+        lambda r, i: r.withField(
+            "reason",
+            F.when(~is_complete(r), F.lit("missing_field"))
+            .when(~F.array_contains("keys", _key(r)), F.lit("unrequested_key"))
+            .when(F.array_position("acceptable", _key(r)) != i + 1, F.lit("repeated_record")),
+        ),
+    )
+    return (
+        replies.select("request_id", "model_name", F.array_distinct("requested").alias("keys"), members.alias("members"))
+        .withColumn("usable", F.col("members").isNotNull())
+        .withColumn("records", F.transform(F.coalesce("members", F.array().cast("array<variant>")), _record))
+        .withColumn("acceptable", acceptable)
+        .select("request_id", "model_name", "keys", "usable", judged.alias("records"))
     )
-    return parsed.select("request_id", "model_name", "requested", "usable"), records
 
 
-def requested_keys(replies: DataFrame) -> DataFrame:
-    """Distinct requested keys per request (a key listed twice counts once)."""
-    return replies.select(
-        "request_id", F.explode(F.array_distinct("requested")).alias("_key")
-    ).select("request_id", *[F.col(f"_key.{k}").alias(k) for k in NARRATIVE_KEY])
+def _accepted() -> Column:
+    return F.filter("records", lambda r: r["reason"].isNull())
 
 
-def _classified_records(replies: DataFrame):
-    usable, records = reply_records(replies)
-    keys = requested_keys(replies).withColumn("_requested", F.lit(True))
-    complete = F.lit(True)
-    for name in RECORD_FIELDS:
-        complete = complete & F.col(name).isNotNull()
-    joined = records.join(keys, ["request_id", *NARRATIVE_KEY], "left").withColumn(
-        "_candidate", complete & F.col("_requested").isNotNull()
-    )
-    # Rank only acceptable records: an incomplete record with the same key
-    # must not take the place of a later complete one.
-    first = Window.partitionBy("request_id", *NARRATIVE_KEY, "_candidate").orderBy("pos")
-    joined = joined.withColumn(
-        "_order", F.when(F.col("_candidate"), F.row_number().over(first))
-    )
-    reason = (
-        F.when(~complete, F.lit("missing_field"))
-        .when(F.col("_requested").isNull(), F.lit("unrequested_key"))
-        .when(F.col("_order") > 1, F.lit("repeated_record"))
+def _rejected() -> Column:
+    """Keys and reasons of all that cannot be stored or was not returned."""
+
+    def because(keys: Column, reason: str) -> Column:
+        return F.transform(keys, lambda k: F.struct(*[k[n].alias(n) for n in NARRATIVE_KEY], F.lit(reason).alias("reason")))
+
+    bad_records = F.transform(
+        F.filter("records", lambda r: r["reason"].isNotNull()),
+        lambda r: F.struct(*[r[n].alias(n) for n in NARRATIVE_KEY], r["reason"].alias("reason")),
     )
-    return usable, keys, joined.withColumn("reason", reason)
+    not_returned = F.array_except("keys", F.transform(_accepted(), _key))
+    return F.when(
+        F.col("usable"), F.concat(bad_records, because(not_returned, "not_returned"))
+    ).otherwise(because(F.col("keys"), "bad_reply"))
 
 
 def parse_narratives(replies: DataFrame) -> DataFrame:
     """Accepted records: request_id, key (date read as a date), narrative, model_name."""
-    _, _, classified = _classified_records(replies)
-    return classified.where(F.col("reason").isNull()).select(
-        "request_id",
-        "city",
-        "station_id",
-        F.try_to_date("observation_date", "yyyy-MM-dd").alias("observation_date"),
-        "narrative",
-        "model_name",
+    return (
+        checked_replies(replies)
+        .select("request_id", "model_name", F.explode(_accepted()).alias("r"))
+        .select(
+            "request_id",
+            "r.city",
+            "r.station_id",
+            F.try_to_date("r.observation_date", "yyyy-MM-dd").alias("observation_date"),
+            "r.narrative",
+            "model_name",
+        )
     )
 
 
 def narrative_rejects(replies: DataFrame) -> DataFrame:
     """Everything that cannot be stored, and every requested key left without a narrative."""
-    usable, keys, classified = _classified_records(replies)
-    bad_reply = (
-        keys.join(usable.where(~F.col("usable")).select("request_id"), "request_id", "left_semi")
-        .select("request_id", *NARRATIVE_KEY, F.lit("bad_reply").alias("reason"))
-    )
-    bad_records = classified.where(F.col("reason").isNotNull()).select(
-        "request_id", *NARRATIVE_KEY, "reason"
-    )
-    accepted = classified.where(F.col("reason").isNull()).select("request_id", *NARRATIVE_KEY)
-    not_returned = (
-        keys.join(usable.where(F.col("usable")).select("request_id"), "request_id", "left_semi")
-        .join(accepted, ["request_id", *NARRATIVE_KEY], "left_anti")
-        .select("request_id", *NARRATIVE_KEY, F.lit("not_returned").alias("reason"))
-    )
-    return bad_reply.unionByName(bad_records).unionByName(not_returned)
+    rejected = checked_replies(replies).select("request_id", F.explode(_rejected()).alias("r"))
+    return rejected.select("request_id", *[f"r.{name}" for name in NARRATIVE_KEY], "r.reason")
 
 
 def reply_outcomes(replies: DataFrame) -> DataFrame:
     """Per reply: usable?, keys requested, records accepted and rejected, complete?"""
-    usable, _, _ = _classified_records(replies)
-    accepted = parse_narratives(replies).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("n_accepted")
-    )
-    rejected = narrative_rejects(replies).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("n_rejected")
-    )
-    result = (
-        usable.select(
-            "request_id",
-            "usable",
-            F.size(F.array_distinct("requested")).alias("n_requested"),
-        )
-        .join(accepted, "request_id", "left")
-        .join(rejected, "request_id", "left")
-    )
-    n_accepted = F.coalesce("n_accepted", F.lit(0)).cast("int")
-    return result.select(
+    counted = checked_replies(replies).select(
         "request_id",
         "usable",
-        F.col("n_requested").cast("int").alias("n_requested"),
-        n_accepted.alias("n_accepted"),
-        F.coalesce("n_rejected", F.lit(0)).cast("int").alias("n_rejected"),
-        (F.col("usable") & (n_accepted == F.col("n_requested"))).alias("complete"),
+        F.size("keys").alias("n_requested"),
+        F.size(_accepted()).alias("n_accepted"),
+        F.size(_rejected()).alias("n_rejected"),
     )
+    return counted.withColumn("complete", F.col("usable") & (F.col("n_accepted") == F.col("n_requested")))

@@ -120,7 +120,8 @@ def run_all_stages(
         try:
             step()
             outcome.stages.append(StageResult(name, "ok"))
-        except Exception as exc:  # the stage failed: record it and stop the run
+        except (quality.QualityGateError, observations.RejectedLinesError) as exc:
+            # The data did not pass; any other error is a fault and ends the run.
             outcome.stages.append(StageResult(name, "failed", f"{type(exc).__name__}: {exc}"))
             failed = True
     if "models" in state:

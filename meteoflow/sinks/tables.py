@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace everything stored at ``path`` with the rows of ``df``."""
-    writer = df.write.mode("overwrite")
+    # Also where the session replaces only the partitions that get new rows.
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from meteoflow.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
 from meteoflow.operators.observations import configured_files, observation_lines
-from meteoflow.lookups import default_element_codes, default_flag_codes
 from meteoflow.schemas import MODEL_REPLIES, NARRATIVES, READING_LINES
 from meteoflow.sources.tables import LandedInputs
 
@@ -86,8 +85,8 @@ def landing_folder_inputs(
     spark: SparkSession,
     landing_dir: str,
     watch_list: DataFrame,
-    element_codes: DataFrame | None = None,
-    flag_codes: DataFrame | None = None,
+    element_codes: DataFrame,
+    flag_codes: DataFrame,
     narrative_log: DataFrame | None = None,
     model_replies: DataFrame | None = None,
 ) -> LandedInputs:
@@ -95,7 +94,7 @@ def landing_folder_inputs(
 
     Observation lines come from the configured stations' gzip files, the
     station, inventory and country lists from their fixed-width files, the
-    listing from the folder itself. Lookups default to the built-in ones;
+    listing from the folder itself. The lookups are given as tables;
     narrative history and replies default to empty tables.
     """
     root = landing_dir.rstrip("/")
@@ -105,8 +104,8 @@ def landing_folder_inputs(
         station_lines=read_text_lines(spark, f"{root}/{STATION_LIST}"),
         inventory_lines=read_text_lines(spark, f"{root}/{INVENTORY_LIST}"),
         country_lines=read_text_lines(spark, f"{root}/{COUNTRY_LIST}"),
-        element_codes=element_codes if element_codes is not None else default_element_codes(spark),
-        flag_codes=flag_codes if flag_codes is not None else default_flag_codes(spark),
+        element_codes=element_codes,
+        flag_codes=flag_codes,
         watch_list=watch_list.select("city", "station_id"),
         landed_files=list_landed_files(spark, root),
         narrative_log=narrative_log if narrative_log is not None else spark.createDataFrame([], NARRATIVES),

@@ -51,89 +51,13 @@ SCAN_STATIONS = _relation("raw_stations")
 SCAN_INVENTORY = _relation("raw_inventory")
 SCAN_COUNTRIES = _relation("raw_countries")
 
-# Staging, intermediate and mart relations.
+# Staging relations.
 STG_OBSERVATIONS = _relation("stg_observations")
 STG_STATIONS = _relation("stg_stations")
 STG_INVENTORY = _relation("stg_inventory")
 STG_CONFIGURED_STATIONS = _relation("stg_configured_stations")
-TARGET_STATIONS = _relation("int_target_stations")
-STATION_ELEMENTS = _relation("int_station_elements")
-SCOPE_OBSERVATIONS = _relation("scoped_observations")
-INVENTORY_RANGE_JOIN = _relation("ranged_observations")
-WEATHER_OBSERVATIONS = _relation("int_weather_observations")
-VALID_OBSERVATIONS = _relation("valid_observations")
-DAILY_WEATHER = _relation("mart_daily_weather")
 
 # Data checks.
-_MEASURE_NULLS = " AND ".join(
-    f"max(CASE WHEN element = '{element}' THEN normalized_value END) IS NULL"
-    for element in ("TMAX", "TMIN", "TAVG", "PRCP", "SNOW", "SNWD", "AWND")
-)
-
-_NOT_NULL_PAIRS = (
-    ("stg_observations", "station_id"),
-    ("stg_observations", "observation_date"),
-    ("stg_observations", "element"),
-    ("stg_stations", "station_id"),
-    ("stg_inventory", "station_id"),
-    ("stg_inventory", "element"),
-    ("stg_configured_stations", "city"),
-    ("stg_configured_stations", "station_id"),
-    ("int_target_stations", "city"),
-    ("int_target_stations", "station_id"),
-    ("int_target_stations", "station_name"),
-    ("int_station_elements", "station_id"),
-    ("int_station_elements", "element"),
-    ("int_weather_observations", "city"),
-    ("int_weather_observations", "station_id"),
-    ("int_weather_observations", "observation_date"),
-    ("int_weather_observations", "element"),
-    ("int_weather_observations", "raw_value"),
-    ("int_weather_observations", "is_quality_valid"),
-    ("mart_daily_weather", "city"),
-    ("mart_daily_weather", "station_id"),
-    ("mart_daily_weather", "observation_date"),
-)
-_UNIQUE_RELATIONS = ("stg_stations", "stg_configured_stations", "int_target_stations")
-
-_NULL_COUNTS = " UNION ALL ".join(
-    f"SELECT '{rel}' AS relation, '{col}' AS column_name, "
-    f"count(*) FILTER (WHERE {col} IS NULL) AS failures FROM {rel}"
-    for rel, col in _NOT_NULL_PAIRS
-)
-_REPEATED_IDS = " UNION ALL ".join(
-    f"SELECT '{rel}' AS relation, station_id AS value, count(*) AS occurrences FROM {rel} "
-    f"WHERE station_id IS NOT NULL GROUP BY station_id HAVING count(*) > 1"
-    for rel in _UNIQUE_RELATIONS
-)
-_TEMPERATURE_VIOLATIONS = (
-    "SELECT * FROM int_weather_observations WHERE element IN ('TMAX', 'TMIN', 'TAVG') "
-    "AND (normalized_value < -80 OR normalized_value > 60)"
-)
-_NEGATIVE_VIOLATIONS = (
-    "SELECT * FROM int_weather_observations WHERE element IN ('PRCP', 'SNOW', 'SNWD') "
-    "AND normalized_value < 0"
-)
-
-CHECK_NOT_NULL = over_chain(_NULL_COUNTS)
-CHECK_UNIQUE = over_chain(_REPEATED_IDS)
-CHECK_TEMPERATURE_RANGE = over_chain(_TEMPERATURE_VIOLATIONS)
-CHECK_NON_NEGATIVE = over_chain(_NEGATIVE_VIOLATIONS)
-QUALITY_REPORT = over_chain(
-    "SELECT relation, check_name, column_name, failures, failures = 0 AS passed FROM ("
-    f"SELECT relation, 'not_null' AS check_name, column_name, failures FROM ({_NULL_COUNTS}) "
-    "UNION ALL "
-    + " UNION ALL ".join(
-        f"SELECT '{rel}', 'unique', 'station_id', count(*) FROM ("
-        f"SELECT station_id FROM {rel} WHERE station_id IS NOT NULL "
-        "GROUP BY station_id HAVING count(*) > 1)"
-        for rel in _UNIQUE_RELATIONS
-    )
-    + " UNION ALL SELECT 'int_weather_observations', 'temperature_range', 'normalized_value', "
-    f"count(*) FROM ({_TEMPERATURE_VIOLATIONS}) "
-    "UNION ALL SELECT 'int_weather_observations', 'non_negative', 'normalized_value', "
-    f"count(*) FROM ({_NEGATIVE_VIOLATIONS}))"
-)
 CHECK_ACCEPTED_FLAGS = over_chain(
     "SELECT quality_flag, count(*) AS n_rows, count(DISTINCT station_id) AS n_stations "
     "FROM stg_observations WHERE quality_flag IS NOT NULL "
@@ -144,10 +68,6 @@ CHECK_INVENTORY_RANGES = over_chain(
     "ELSE 'reversed_range' END AS reason FROM stg_inventory "
     "WHERE first_year IS NULL OR last_year IS NULL OR first_year > last_year"
 )
-CHECK_UNITS = over_chain(
-    "SELECT element, count(*) AS n_rows, count(DISTINCT station_id) AS n_stations "
-    "FROM valid_observations WHERE unit IS NULL GROUP BY element"
-)
 CHECK_STATION_COORDINATES = over_chain(
     "SELECT station_id, latitude, longitude, CASE WHEN latitude IS NULL OR longitude IS NULL "
     "THEN 'missing' ELSE 'out_of_range' END AS reason FROM stg_stations "
@@ -165,118 +85,14 @@ MISSING_SOURCE_FILES = (
     "SELECT file_name, kind FROM needed n WHERE NOT EXISTS ("
     "SELECT 1 FROM landed_files l WHERE ends_with(l.path, '/' || n.file_name))"
 )
-_DROPPED_ROWS = (
-    "SELECT o.*, CASE "
-    "WHEN NOT EXISTS (SELECT 1 FROM int_target_stations t WHERE t.station_id = o.station_id) "
-    "THEN 'not_target' "
-    "WHEN NOT EXISTS (SELECT 1 FROM int_station_elements e WHERE e.station_id = o.station_id "
-    "AND e.element = o.element) THEN 'no_inventory' "
-    "WHEN NOT EXISTS (SELECT 1 FROM int_station_elements e WHERE e.station_id = o.station_id "
-    "AND e.element = o.element AND e.first_year IS NOT NULL AND e.last_year IS NOT NULL) "
-    "THEN 'null_bound' ELSE 'year_out_of_range' END AS reason "
-    "FROM stg_observations o "
-    "WHERE NOT EXISTS (SELECT 1 FROM int_station_elements e WHERE e.station_id = o.station_id "
-    "AND e.element = o.element AND e.first_year IS NOT NULL AND e.last_year IS NOT NULL "
-    "AND CAST(year(o.observation_date) AS INTEGER) BETWEEN e.first_year AND e.last_year)"
-)
-DROPPED_OBSERVATIONS = over_chain(_DROPPED_ROWS)
-INVENTORY_COVERAGE_GAPS = over_chain(
-    "SELECT station_id, element, CAST(year(observation_date) AS INTEGER) AS year, reason, "
-    "count(*) AS n_rows, min(observation_date) AS first_date, max(observation_date) AS last_date "
-    f"FROM ({_DROPPED_ROWS}) "
-    "WHERE reason IN ('no_inventory', 'null_bound', 'year_out_of_range') "
-    "GROUP BY station_id, element, year(observation_date), reason"
-)
-REPEATED_READINGS = over_chain(
-    "SELECT station_id, observation_date, element, count(*) AS n_rows, "
-    "count(DISTINCT raw_value) AS n_values, min(raw_value) AS min_raw_value, "
-    "max(raw_value) AS max_raw_value FROM valid_observations "
-    "GROUP BY station_id, observation_date, element HAVING count(*) > 1"
-)
-FLAG_SUMMARY = over_chain(
-    "SELECT quality_flag, max(quality_issue) AS quality_issue, count(*) AS n_rows, "
-    "count(DISTINCT station_id) AS n_stations, min(observation_date) AS first_date, "
-    "max(observation_date) AS last_date FROM int_weather_observations "
-    "WHERE quality_flag IS NOT NULL GROUP BY quality_flag"
-)
-EMPTY_MART_DAYS = over_chain(
-    "SELECT city, station_id, station_name, observation_date, "
-    "list_sort(list_distinct(list(element))) AS elements FROM valid_observations "
-    f"GROUP BY city, station_id, station_name, observation_date HAVING {_MEASURE_NULLS}"
-)
-CONFIGURED_STATION_COVERAGE = over_chain(
-    "SELECT c.city, c.station_id, "
-    "EXISTS (SELECT 1 FROM stg_stations s WHERE s.station_id = c.station_id) AS in_station_list, "
-    "EXISTS (SELECT 1 FROM landed_files l WHERE ends_with(l.path, '/' || c.station_id || '.csv.gz')) "
-    "AS file_landed, "
-    "(SELECT count(*) FROM reading_lines r WHERE r.source_file = c.station_id || '.csv.gz') AS n_lines, "
-    "(SELECT count(DISTINCT element) FROM stg_inventory i WHERE i.station_id = c.station_id) "
-    "AS n_elements, "
-    "(SELECT count(DISTINCT observation_date) FROM mart_daily_weather m "
-    "WHERE m.city = c.city AND m.station_id = c.station_id) AS mart_days "
-    "FROM (SELECT DISTINCT city, station_id FROM watch_list) c"
-)
 
 # Narratives.
-PENDING_RECORDS = over_chain("SELECT * FROM pending_by_station")
-PENDING_RECORDS_CITY_KEY = over_chain(
-    "SELECT m.* FROM mart_daily_weather m WHERE NOT EXISTS (SELECT 1 FROM narrative_log n "
-    "WHERE n.city = m.city AND n.observation_date = m.observation_date)"
-)
-NEXT_BATCH = over_chain(
-    "SELECT * FROM pending_by_station "
-    "ORDER BY observation_date, city, station_id, station_name LIMIT 100"
-)
-ASSIGN_BATCHES = over_chain(
-    "SELECT city, station_id, station_name, observation_date, tmax_c, tmin_c, tavg_c, "
-    "precipitation_mm, snowfall_mm, snow_depth_mm, avg_wind_speed_ms, "
-    "CAST((r - 1) // 100 AS BIGINT) AS batch_no, "
-    "CAST(r - 100 * ((r - 1) // 100) AS INTEGER) AS position FROM ("
-    "SELECT *, row_number() OVER (ORDER BY observation_date, city, station_id, station_name) AS r "
-    "FROM pending_by_station)"
-)
 REPEATED_NARRATIVES = (
     "SELECT city, station_id, observation_date, count(*) AS n_rows, "
     "count(DISTINCT narrative) AS n_texts, min(generated_at) AS first_generated_at, "
     "max(generated_at) AS last_generated_at FROM narrative_log "
     "GROUP BY city, station_id, observation_date HAVING count(*) > 1"
 )
-MART_WITH_NARRATIVES = over_chain(
-    "SELECT m.*, coalesce(r.n_narratives, 0) AS n_narratives, r.narrative, r.model_name "
-    "FROM mart_daily_weather m LEFT JOIN (SELECT *, row_number() OVER ("
-    "PARTITION BY station_id, observation_date "
-    "ORDER BY generated_at DESC, narrative, model_name) AS rn, "
-    "count(*) OVER (PARTITION BY station_id, observation_date) AS n_narratives "
-    "FROM narrative_log WHERE narrative IS NOT NULL) r "
-    "ON r.station_id = m.station_id AND r.observation_date = m.observation_date AND r.rn = 1"
-)
-_QUOTED = r"(-?[0-9]+(?:\.[0-9]+)?) *(°C|degrees|mm|m/s)"
-NARRATIVE_NUMBER_CHECK = over_chain(
-    ", stored AS (SELECT row_number() OVER () AS rid, * FROM narrative_log "
-    "WHERE narrative IS NOT NULL), "
-    f"quoted AS (SELECT rid, unnest(regexp_extract_all(narrative, '{_QUOTED}', 1)) AS num, "
-    f"unnest(regexp_extract_all(narrative, '{_QUOTED}', 2)) AS unit FROM stored), "
-    "measure_values AS ("
-    "SELECT station_id, observation_date, 'temperature' AS kind, "
-    "round(CAST(v AS DECIMAL(38, 10)), 1) AS val FROM mart_daily_weather, "
-    "unnest([tmax_c, tmin_c, tavg_c]) AS t(v) WHERE v IS NOT NULL UNION ALL "
-    "SELECT station_id, observation_date, 'depth', round(CAST(v AS DECIMAL(38, 10)), 1) "
-    "FROM mart_daily_weather, unnest([precipitation_mm, snowfall_mm, snow_depth_mm]) AS t(v) "
-    "WHERE v IS NOT NULL UNION ALL "
-    "SELECT station_id, observation_date, 'wind', "
-    "round(CAST(avg_wind_speed_ms AS DECIMAL(38, 10)), 1) FROM mart_daily_weather "
-    "WHERE avg_wind_speed_ms IS NOT NULL) "
-    "SELECT s.city, s.station_id, s.observation_date, s.generated_at, "
-    "EXISTS (SELECT 1 FROM mart_daily_weather m WHERE m.station_id = s.station_id "
-    "AND m.observation_date = s.observation_date) AS has_mart_row, "
-    "CAST((SELECT count(*) FROM quoted q WHERE q.rid = s.rid) AS INTEGER) AS n_numbers, "
-    "CAST((SELECT count(*) FROM quoted q WHERE q.rid = s.rid AND NOT EXISTS ("
-    "SELECT 1 FROM measure_values v WHERE v.station_id = s.station_id "
-    "AND v.observation_date = s.observation_date AND v.kind = CASE q.unit "
-    "WHEN 'mm' THEN 'depth' WHEN 'm/s' THEN 'wind' ELSE 'temperature' END "
-    "AND v.val = round(TRY_CAST(q.num AS DECIMAL(38, 10)), 1))) AS INTEGER) AS n_unsupported "
-    "FROM stored s"
-)
 
 # Stored tables: what a load, build or refresh leaves behind.
 _RAW_TABLES = (
@@ -288,44 +104,10 @@ _RAW_TABLES = (
     ("element_metadata", "element_codes"),
     ("quality_flag_metadata", "flag_codes"),
 )
-_MODEL_RELATIONS = (
-    "stg_observations",
-    "stg_stations",
-    "stg_inventory",
-    "stg_configured_stations",
-    "int_target_stations",
-    "int_station_elements",
-    "int_weather_observations",
-    "mart_daily_weather",
-)
 LOAD_RAW_TABLES = over_chain(
     " UNION ALL ".join(
         f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {source}"
         for name, source in _RAW_TABLES
     )
 )
-BUILD_WEATHER_MODELS = over_chain(
-    " UNION ALL ".join(
-        f"SELECT '{name}' AS relation, count(*) AS row_count FROM {name}" for name in _MODEL_RELATIONS
-    )
-)
-LAYER_VIEWS = over_chain(
-    " UNION ALL ".join(
-        f"SELECT '{name}' AS relation, count(*) AS row_count FROM {source}"
-        for name, source in _RAW_TABLES
-    )
-    + " UNION ALL "
-    + " UNION ALL ".join(
-        f"SELECT '{name}' AS relation, count(*) AS row_count FROM {name}" for name in _MODEL_RELATIONS
-    )
-)
 STORED_NARRATIVE_LOG = "SELECT * FROM narrative_log"
-MONTHLY_STATION_SUMMARY = over_chain(
-    "SELECT city, station_id, station_name, CAST(date_trunc('month', observation_date) AS DATE) AS month, "
-    "count(*) AS n_days, avg(tmax_c) AS mean_tmax_c, avg(tmin_c) AS mean_tmin_c, "
-    "max(tmax_c) AS highest_c, min(tmin_c) AS lowest_c, "
-    "sum(precipitation_mm) AS total_precipitation_mm, "
-    "count(*) FILTER (WHERE precipitation_mm > 0) AS wet_days, "
-    "max(snow_depth_mm) AS deepest_snow_mm FROM mart_daily_weather "
-    "GROUP BY city, station_id, station_name, date_trunc('month', observation_date)"
-)

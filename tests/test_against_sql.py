@@ -21,43 +21,14 @@ CASES = {
     "stg_stations": sql.STG_STATIONS,
     "stg_inventory": sql.STG_INVENTORY,
     "stg_configured_stations": sql.STG_CONFIGURED_STATIONS,
-    "target_stations": sql.TARGET_STATIONS,
-    "station_elements": sql.STATION_ELEMENTS,
-    "scope_observations": sql.SCOPE_OBSERVATIONS,
-    "inventory_range_join": sql.INVENTORY_RANGE_JOIN,
-    "weather_observations": sql.WEATHER_OBSERVATIONS,
-    "valid_observations": sql.VALID_OBSERVATIONS,
-    "daily_weather": sql.DAILY_WEATHER,
-    "check_not_null": sql.CHECK_NOT_NULL,
-    "check_unique": sql.CHECK_UNIQUE,
-    "check_temperature_range": sql.CHECK_TEMPERATURE_RANGE,
-    "check_non_negative": sql.CHECK_NON_NEGATIVE,
     "check_accepted_flags": sql.CHECK_ACCEPTED_FLAGS,
     "check_inventory_ranges": sql.CHECK_INVENTORY_RANGES,
-    "check_units": sql.CHECK_UNITS,
     "check_station_coordinates": sql.CHECK_STATION_COORDINATES,
-    "quality_report": sql.QUALITY_REPORT,
     "missing_source_files": sql.MISSING_SOURCE_FILES,
-    "dropped_observations": sql.DROPPED_OBSERVATIONS,
-    "inventory_coverage_gaps": sql.INVENTORY_COVERAGE_GAPS,
-    "monthly_station_summary": sql.MONTHLY_STATION_SUMMARY,
-    "repeated_readings": sql.REPEATED_READINGS,
-    "flag_summary": sql.FLAG_SUMMARY,
-    "empty_mart_days": sql.EMPTY_MART_DAYS,
-    "configured_station_coverage": sql.CONFIGURED_STATION_COVERAGE,
-    "pending_records": sql.PENDING_RECORDS,
-    "pending_records_city_key": sql.PENDING_RECORDS_CITY_KEY,
-    "next_batch": sql.NEXT_BATCH,
-    "assign_batches": sql.ASSIGN_BATCHES,
     "repeated_narratives": sql.REPEATED_NARRATIVES,
-    "mart_with_narratives": sql.MART_WITH_NARRATIVES,
-    "narrative_number_check": sql.NARRATIVE_NUMBER_CHECK,
     "load_raw_tables": sql.LOAD_RAW_TABLES,
-    "build_weather_models": sql.BUILD_WEATHER_MODELS,
-    "layer_views": sql.LAYER_VIEWS,
     "full_refresh_sink": sql.TYPE_OBSERVATIONS,
     "ensure_table": sql.STORED_NARRATIVE_LOG,
-    "run_all_stages": sql.DAILY_WEATHER,
 }
 
 

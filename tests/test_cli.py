@@ -18,7 +18,7 @@ def test_job_writes_parquet(spark, sf0001, tmp_path):
     assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf0001}/country_lines.parquet").count()
 
 
-def test_run_over_a_folder_of_files(spark, tmp_path, capsys):
+def test_run_over_a_folder_of_files(spark, sf0001, tmp_path, capsys):
     import gzip
 
     from tests.test_edge_cases import INVENTORY_LINES, ST1_LINES, STATION_LINES
@@ -32,7 +32,7 @@ def test_run_over_a_folder_of_files(spark, tmp_path, capsys):
     (folder / "country-list.txt").write_text("QA Qarnesh\n", encoding="utf-8")
     watch = tmp_path / "watch.csv"
     watch.write_text("city,station_id\nAlpha,ST1\n", encoding="utf-8")  # made-up station
-    code = main(["run", "--files", str(folder), "--watch-list", str(watch), "--warehouse", str(tmp_path / "wh")])
+    code = main(["run", "--files", str(folder), "--watch-list", str(watch), "--lookups", sf0001, "--warehouse", str(tmp_path / "wh")])
     printed = capsys.readouterr().out
     # The made-up readings include out-of-range temperatures, so the gate stops narration.
     assert code == 1 and "quality_report: failed" in printed and "narratives: skipped" in printed

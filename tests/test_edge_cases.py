@@ -238,14 +238,3 @@ def test_batches_of_a_month(spark):
     assert ordered == sorted(ordered)
     positions = batched.groupBy("batch_no").agg(F.min("position"), F.max("position")).collect()
     assert all(r[1] == 1 for r in positions)
-
-
-def test_default_lookups_match_the_landed_ones(spark, data_root):
-    from meteoflow.lookups import default_element_codes, default_flag_codes
-    from meteoflow.sources.tables import read_input
-
-    landed = read_input(spark, str(data_root / "sf0.001"), "element_codes")
-    scale = {(r.element, r.scale_factor, r.unit) for r in landed.collect()}
-    assert {(r.element, r.scale_factor, r.unit) for r in default_element_codes(spark).collect()} == scale
-    flags = {r.quality_flag for r in read_input(spark, str(data_root / "sf0.001"), "flag_codes").collect()}
-    assert {r.quality_flag for r in default_flag_codes(spark).collect()} == flags

@@ -198,3 +198,11 @@ def test_random_replies_match_brute_force(spark):
         _compare(replies.reply_outcomes(df), outcomes)
 
     check()
+
+
+@pytest.mark.parametrize("tail", ["]", "] and more", "], 1", " {}", ","])
+def test_anything_after_the_object_makes_a_reply_unusable(spark, tail):
+    good = json.dumps({"narratives": [{"city": "A", "station_id": "S", "observation_date": "2024-01-01", "narrative": "x"}]})
+    rows = [(1, [("A", "S", "2024-01-01")], good, "m", None), (2, [("A", "S", "2024-01-01")], good + tail, "m", None)]
+    frame = spark.createDataFrame(rows, schemas.MODEL_REPLIES)  # made-up replies
+    assert {r.request_id: r.usable for r in replies.reply_outcomes(frame).collect()} == {1: True, 2: False}
