@@ -28,6 +28,7 @@ from meteoflow.llm import (
 from meteoflow.llm.work import fold
 from meteoflow.session import new_work_folder
 
+BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 2_000
 SHARDS = 40
 # Texts that score less are predicted to be of bad quality.
 GOOD_QUALITY = 0.7
@@ -37,7 +38,13 @@ LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 3, 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Table ``name`` of a corpus folder."""
+    """Table ``name`` of a corpus folder.
+
+    Whole texts make wide rows, so the session is set to hand Python workers fewer of
+    them at a time; this bounds a worker's memory.
+    """
+    rows = min(int(spark.conf.get(BATCH_SETTING)), BATCH_ROWS)
+    spark.conf.set(BATCH_SETTING, str(rows))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
