@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.llm.work import stored
+from meteoflow.llm.work import released, stored
 from meteoflow.llm.words import WordEncoder
 
 # Width of the hashed token counts, dimensions they are projected to, bits of each.
@@ -72,7 +72,7 @@ def curve_keys(token_ids: list[np.ndarray]) -> np.ndarray:
 
 def _tokenise(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder.of(tokenizer_file)
+        encoder = WordEncoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 512):
@@ -87,7 +87,6 @@ def _tokenise(tokenizer_file: str, end_id: int):
                         "ids": [x.astype("<u2").tobytes() for x in arrays],
                     }
                 )
-        encoder.clear()  # the worker process may go on to other work
 
     return run
 
@@ -170,7 +169,7 @@ def pack_documents(
     id_type = docs.schema[doc_id].dataType.simpleString()
     tokens = stored(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-            _tokenise(tokenizer_file, end_id), f"doc_id {id_type}, curve long, ids binary"
+            released(_tokenise(tokenizer_file, end_id)), f"doc_id {id_type}, curve long, ids binary"
         ),
         "packing-tokens",
     )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoflow.llm.components import connected_components
-from meteoflow.llm.work import stored
+from meteoflow.llm.work import released, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -153,10 +153,10 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are similar enough."""
     pairs = stored(pairs, "near-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = stored(texts.join(nodes, "node", "left_semi").mapInPandas(_gather, "node long, shingles binary"), "near-sets")
+    sets = stored(texts.join(nodes, "node", "left_semi").mapInPandas(released(_gather), "node long, shingles binary"), "near-sets")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return stored(pairs.join(left, "a").join(right, "b").mapInPandas(_verify(similarity), "a long, b long"), "near-links")
+    return stored(pairs.join(left, "a").join(right, "b").mapInPandas(released(_verify(similarity)), "a long, b long"), "near-links")
 
 
 def near_duplicates(
@@ -177,7 +177,7 @@ def near_duplicates(
         "near-texts",
     )
     signed = stored(
-        texts.select("node", "text").mapInPandas(_sign, "node long, print binary, bands array<long>"), "near-signatures"
+        texts.select("node", "text").mapInPandas(released(_sign), "node long, print binary, bands array<long>"), "near-signatures"
     )
     # Texts with the same words are one node from here on.
     same = signed.where("print is not null").groupBy("print").agg(F.min("node").alias("first"), F.count("*").alias("n"))

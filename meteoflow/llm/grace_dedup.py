@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.llm.work import stored
+from meteoflow.llm.work import released, stored
 
 # Bytes of content that one bucket may hold.
 BUCKET_BYTES = 16 * 2**20
@@ -155,7 +155,7 @@ def exact_duplicates(
     """
     combined = stored(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-            _combine,
+            released(_combine),
             f"doc_id {docs.schema[doc_id].dataType.simpleString()}, record long, hash long, "
             "text_sha256 string, content binary",
         ),
@@ -169,7 +169,7 @@ def exact_duplicates(
         buckets.select("bits", "prefix", "record", "hash", "content")
         .repartition("bits", "prefix")
         .sortWithinPartitions("bits", "prefix")
-        .mapInPandas(_solve, "record long, group long"),
+        .mapInPandas(released(_solve), "record long, group long"),
         "dedup-groups",
     )
     # Records first sum up their own rows, so the rows of a large group meet as few sums.

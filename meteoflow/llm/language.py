@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.calibration import fit_temperature, softmax
-from meteoflow.llm.work import bounded_sample, fit_in_task
+from meteoflow.llm.work import bounded_sample, fit_in_task, released
 
 UNDETERMINED = "und"
 FEATURES = 2**14
@@ -138,5 +138,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        run, f"doc_id {id_type}, lang_pred string, score double"
+        released(run), f"doc_id {id_type}, lang_pred string, score double"
     )

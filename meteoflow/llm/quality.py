@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.calibration import fit_temperature
-from meteoflow.llm.work import bounded_sample, fit_in_task, thinned
+from meteoflow.llm.work import bounded_sample, fit_in_task, released, thinned
 
 # Bounds of the labelled sample that the model is trained on.
 TRAINING_ROWS, TRAINING_CHARS = 6_000, 16_000_000
@@ -191,5 +191,5 @@ def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id",
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        run, f"doc_id {id_type}, score double"
+        released(run), f"doc_id {id_type}, score double"
     )

@@ -9,7 +9,7 @@ and its ids are kept. Chunks in Latin script run through the merge loop of
 from __future__ import annotations
 
 import json
-from functools import cache
+from functools import cached_property
 from struct import pack
 
 import numpy as np
@@ -18,7 +18,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # Chunks whose ids are kept in a worker before it starts afresh.
-KEPT_CHUNKS = 500_000
+KEPT_CHUNKS = 250_000
 WORD_END = "</w>"
 # Never part of UTF-8, so it can stand for the end of a word.
 END_BYTE = b"\xff"
@@ -39,10 +39,9 @@ class WordEncoder(dict):
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
+        self.file = tokenizer_file
         with open(tokenizer_file, encoding="utf-8") as file:
             described = json.load(file)
-        self.tokenizer = Tokenizer.from_str(json.dumps(described))
-        self.tokenizer.encode_special_tokens = True
         split = described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(split).findall
         letters = byte_letters()
@@ -56,11 +55,12 @@ class WordEncoder(dict):
         self.merges = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
         self.merge = self.merges._encode_single_piece
 
-    @staticmethod
-    @cache
-    def of(tokenizer_file: str) -> WordEncoder:
-        """The encoder of this worker process for ``tokenizer_file``."""
-        return WordEncoder(tokenizer_file)
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The complete tokenizer, loaded when the first text needs it."""
+        tokenizer = Tokenizer.from_file(self.file)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text``, equal to those of the tokenizer without special tokens."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import pickle
 from collections.abc import Callable, Iterator
 
@@ -26,6 +28,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def released(run: Callable) -> Callable:
+    """The same task function, giving the memory it used back to the system at its end.
+
+    Worker processes live on between tasks, and the C library keeps freed memory for them;
+    an executor's other processes may need it.
+    """
+
+    def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from run(batches)
+        gc.collect()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return task
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """Fold of a row: CRC-32 of its id written as text, modulo ``folds`` (a null id: fold 0)."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")), F.lit(0)) % folds
