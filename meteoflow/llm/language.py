@@ -35,8 +35,8 @@ _LETTER = re.compile(r"[^\W\d_]")
 _GAPS = re.compile(r"[\W\d_]+")
 
 
-def gram_counts(text: str) -> np.ndarray:
-    """Counts of the hashed character n-grams of ``text``; letters only, words apart."""
+def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed character n-grams of ``text`` and their counts; letters only, words apart."""
     letters = np.frombuffer(f" {_GAPS.sub(' ', text.lower())} ".encode("utf-32-le", "replace"), np.uint32)
     counts = np.zeros(FEATURES, np.int64)
     hashed = np.zeros(len(letters), np.uint32)
@@ -46,7 +46,8 @@ def gram_counts(text: str) -> np.ndarray:
         hashed = (hashed[: len(letters) - size + 1] + letters[size - 1 :]) * np.uint32(2654435761)
         if size in GRAMS:
             counts += np.bincount((hashed ^ np.uint32(size * 0x1E3779B1)) >> np.uint32(18), minlength=FEATURES)
-    return counts
+    at = np.flatnonzero(counts)
+    return at, counts[at]
 
 
 @dataclass
@@ -58,14 +59,13 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    def vector(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and values of the TF-IDF features, scaled to unit length."""
-        at = np.flatnonzero(counts)
-        values = (1 + np.log(counts[at])) * self.idf[at]
+        values = (1 + np.log(counts)) * self.idf[at]
         return at, values / max(np.linalg.norm(values), 1e-9)
 
     def outputs(self, text: str) -> np.ndarray:
-        at, values = self.vector(gram_counts(text))
+        at, values = self.vector(*gram_counts(text))
         return values @ self.weights[at]
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -84,9 +84,10 @@ def train(rows: pd.DataFrame) -> LanguageModel:
     languages = sorted(rows["lang"].unique())
     target = np.array([languages.index(x) for x in rows["lang"]])
     counts = [gram_counts(text) for text in rows["text"]]
-    idf = np.log((1 + len(counts)) / (1 + sum(c > 0 for c in counts))) + 1
+    texts_with = np.bincount(np.concatenate([at for at, _ in counts]), minlength=FEATURES)
+    idf = np.log((1 + len(counts)) / (1 + texts_with)) + 1
     model = LanguageModel(languages, idf, np.zeros((FEATURES, len(languages))))
-    vectors = [model.vector(c) for c in counts]
+    vectors = [model.vector(*c) for c in counts]
     kept_apart = np.arange(len(rows)) % CALIBRATION_SHARE == 0
     if kept_apart.all():
         kept_apart[:] = False
