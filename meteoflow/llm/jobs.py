@@ -28,7 +28,11 @@ from meteoflow.llm import (
 from meteoflow.llm.work import fold
 from meteoflow.session import new_work_folder
 
-BATCH_SETTING, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", 2_000
+# Rows and bytes that Spark hands a Python worker at a time, at most.
+BATCH_BOUNDS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 2_000,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2 * 2**20,
+}
 SHARDS = 40
 # Texts that score less are predicted to be of bad quality.
 GOOD_QUALITY = 0.7
@@ -43,8 +47,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Whole texts make wide rows, so the session is set to hand Python workers fewer of
     them at a time; this bounds a worker's memory.
     """
-    rows = min(int(spark.conf.get(BATCH_SETTING)), BATCH_ROWS)
-    spark.conf.set(BATCH_SETTING, str(rows))
+    for setting, most in BATCH_BOUNDS.items():
+        spark.conf.set(setting, str(min(int(spark.conf.get(setting, str(most))), most)))
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -47,7 +47,7 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
         if size in GRAMS:
             counts += np.bincount((hashed ^ np.uint32(size * 0x1E3779B1)) >> np.uint32(18), minlength=FEATURES)
     at = np.flatnonzero(counts)
-    return at, counts[at]
+    return at.astype(np.uint16), counts[at].astype(np.uint32)
 
 
 @dataclass
@@ -62,7 +62,7 @@ class LanguageModel:
     def vector(self, at: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places and values of the TF-IDF features, scaled to unit length."""
         values = (1 + np.log(counts)) * self.idf[at]
-        return at, values / max(np.linalg.norm(values), 1e-9)
+        return at, (values / max(np.linalg.norm(values), 1e-9)).astype(np.float32)
 
     def outputs(self, text: str) -> np.ndarray:
         at, values = self.vector(*gram_counts(text))
@@ -83,11 +83,14 @@ def train(rows: pd.DataFrame) -> LanguageModel:
     rows = rows.sort_values(["text", "lang"], ignore_index=True).sample(frac=1, random_state=5)
     languages = sorted(rows["lang"].unique())
     target = np.array([languages.index(x) for x in rows["lang"]])
-    counts = [gram_counts(text) for text in rows["text"]]
-    texts_with = np.bincount(np.concatenate([at for at, _ in counts]), minlength=FEATURES)
-    idf = np.log((1 + len(counts)) / (1 + texts_with)) + 1
+    vectors = [gram_counts(text) for text in rows["text"]]
+    texts_with = np.zeros(FEATURES, np.int64)
+    for at, _ in vectors:
+        texts_with[at] += 1
+    idf = np.log((1 + len(vectors)) / (1 + texts_with)) + 1
     model = LanguageModel(languages, idf, np.zeros((FEATURES, len(languages))))
-    vectors = [model.vector(*c) for c in counts]
+    for i, counts in enumerate(vectors):  # in place, so that each text is held once
+        vectors[i] = model.vector(*counts)
     kept_apart = np.arange(len(rows)) % CALIBRATION_SHARE == 0
     if kept_apart.all():
         kept_apart[:] = False

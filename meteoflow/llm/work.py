@@ -71,11 +71,10 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], object]) -> obj
     """Run ``fit`` over a bounded sample inside one task and return the fitted model."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame()
-        yield pd.DataFrame({"model": [pickle.dumps(fit(rows))]})
+        first = next(batches, pd.DataFrame())
+        yield pd.DataFrame({"model": [pickle.dumps(fit(pd.concat([first, *batches], ignore_index=True)))]})
 
-    return pickle.loads(sample.repartition(1).mapInPandas(run, "model binary").collect()[0]["model"])
+    return pickle.loads(sample.repartition(1).mapInPandas(released(run), "model binary").collect()[0]["model"])
 
 
 def without_ids(docs: DataFrame, id_column: str, dropped: DataFrame) -> DataFrame:
