@@ -3,7 +3,8 @@
     python -m meteoflow list
     python -m meteoflow job daily_weather --landing /data/landed --output /data/out/daily
     python -m meteoflow run --landing /data/landed --warehouse /data/warehouse \\
-        [--model my.module:generate --model-name my-model] [--strict]
+        [--model my.module:generate --model-name my-model] [--strict] \\
+        [--start-date 2024-01-01 --end-date 2025-12-31]
     python -m meteoflow run --files /data/landing --watch-list stations.csv --warehouse /data/wh
 
 The landing folder holds the input tables as Parquet (``reading_lines.parquet``,
@@ -17,12 +18,14 @@ reply text; without it the offline template narrator is used.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
 import sys
 
 from meteoflow import jobs
 from meteoflow.operators.narrative_model import TEMPLATE_MODEL_NAME, template_model
+from meteoflow.operators.observations import DEFAULT_END_DATE, DEFAULT_START_DATE
 from meteoflow.plans.narrate import NarrativeStore
 from meteoflow.plans.stages import run_all_stages
 from meteoflow.session import build_session
@@ -64,6 +67,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--model")
     run.add_argument("--model-name", default=TEMPLATE_MODEL_NAME)
     run.add_argument("--strict", action="store_true")
+    run.add_argument("--start-date", type=dt.date.fromisoformat, default=DEFAULT_START_DATE)
+    run.add_argument("--end-date", type=dt.date.fromisoformat, default=DEFAULT_END_DATE)
     for p in (job, run):
         p.add_argument("--master")
     args = parser.parse_args(argv)
@@ -96,6 +101,8 @@ def main(argv: list[str] | None = None) -> int:
         NarrativeStore.under(args.warehouse),
         _load_model(args.model),
         args.model_name,
+        args.start_date,
+        args.end_date,
         strict=args.strict,
     )
     for stage in outcome.stages:

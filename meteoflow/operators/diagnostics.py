@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.operators.joins import bounded_broadcast
-from meteoflow.operators.observations import PUSHDOWN_FILE_NAMES, station_file_name
+from meteoflow.operators.joins import measured
+from meteoflow.operators.observations import station_file_name
 
 SHARED_FILES = ("station-list.txt", "station-inventory.txt", "country-list.txt", "format-notes.txt")
 
@@ -37,7 +37,7 @@ def missing_source_files(
 
 def check_accepted_flags(stg_observations: DataFrame, flag_codes: DataFrame) -> DataFrame:
     """Quality flags in the cleaned observations that the flag lookup does not know."""
-    known = bounded_broadcast(flag_codes.select("quality_flag"))
+    known = flag_codes.select("quality_flag")
     return (
         stg_observations.where(F.col("quality_flag").isNotNull())
         .join(known, "quality_flag", "left_anti")
@@ -108,11 +108,11 @@ def dropped_observations(
     lookup sides are aggregated to one row per key first, so the large side is
     never multiplied.
     """
-    targets = bounded_broadcast(
+    targets = measured(
         int_target_stations.select("station_id").distinct().withColumn("_is_target", F.lit(True))
     )
     bounded = F.col("first_year").isNotNull() & F.col("last_year").isNotNull()
-    ranges = bounded_broadcast(
+    ranges = measured(
         int_station_elements.groupBy("station_id", "element").agg(
             F.collect_set(
                 F.when(bounded, F.struct(F.col("first_year").alias("lo"), F.col("last_year").alias("hi")))
@@ -165,15 +165,7 @@ def configured_station_coverage(
         .withColumn("file_landed", F.lit(True))
     )
     files = configured.select(station_file_name(F.col("station_id")).alias("source_file")).distinct()
-    few = files.limit(PUSHDOWN_FILE_NAMES + 1).collect()
-    if len(few) <= PUSHDOWN_FILE_NAMES:
-        # The names themselves filter the scan (partition pruning, row-group skipping).
-        names = sorted({row.source_file for row in few if row.source_file is not None})
-        configured_lines = reading_lines.select("source_file").where(F.col("source_file").isin(names))
-    else:
-        configured_lines = reading_lines.select("source_file").join(
-            bounded_broadcast(files), "source_file", "left_semi"
-        )
+    configured_lines = reading_lines.select("source_file").join(files, "source_file", "left_semi")
     lines = configured_lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_lines"))
     elements = stg_inventory.groupBy("station_id").agg(
         F.count_distinct("element").alias("n_elements")

@@ -1,8 +1,9 @@
 """Intermediate layer: station scope, inventory ranges, units and quality verdicts.
 
-The observation side is the only large input. Station, inventory and lookup
-sides are broadcast when their size is proven small; otherwise they are
-shuffle-joined and adaptive execution splits the partition of a hot station.
+The observation side is the only large input. It meets the station side once: stations
+and their inventory ranges are joined and stored first, so that Spark plans the join by
+their real size. Where that is a shuffle join, adaptive execution splits the partition of
+a hot station.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoflow.operators.joins import bounded_broadcast, bounded_broadcasts
+from meteoflow.operators.joins import measured
 
 OBSERVATION_COLUMNS = (
     "station_id",
@@ -78,18 +79,8 @@ def scope_observations(stg_observations: DataFrame, int_target_stations: DataFra
     Every matching pair gives a row, so a station configured under two cities
     yields each observation twice.
     """
-    targets = bounded_broadcast(_target_side(int_target_stations))
-    return _scope(stg_observations, targets)
-
-
-def _target_side(int_target_stations: DataFrame) -> DataFrame:
-    return int_target_stations.select("station_id", "city", "station_name")
-
-
-def _scope(stg_observations: DataFrame, targets: DataFrame) -> DataFrame:
-    return stg_observations.join(targets, "station_id").select(
-        *OBSERVATION_COLUMNS, "city", "station_name"
-    )
+    targets = measured(int_target_stations.select("station_id", "city", "station_name"))
+    return stg_observations.join(targets, "station_id").select(*OBSERVATION_COLUMNS, "city", "station_name")
 
 
 def inventory_range_join(scoped: DataFrame, int_station_elements: DataFrame) -> DataFrame:
@@ -99,7 +90,9 @@ def inventory_range_join(scoped: DataFrame, int_station_elements: DataFrame) ->
     condition; rows with a NULL bound can never match, so they are dropped
     before the join. The match ignores city, so repeated ranges multiply.
     """
-    return _in_range(scoped, bounded_broadcast(_range_side(int_station_elements)))
+    return _in_range(scoped, measured(_range_side(int_station_elements))).select(
+        *OBSERVATION_COLUMNS, "city", "station_name", "first_year", "last_year"
+    )
 
 
 def _range_side(int_station_elements: DataFrame) -> DataFrame:
@@ -113,28 +106,21 @@ def _range_side(int_station_elements: DataFrame) -> DataFrame:
     )
 
 
-def _in_range(scoped: DataFrame, ranges: DataFrame) -> DataFrame:
+def _in_range(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     year = F.year("observation_date")
     condition = (
         (F.col("station_id") == F.col("_r_station_id"))
         & (F.col("element") == F.col("_r_element"))
         & year.between(F.col("first_year"), F.col("last_year"))
     )
-    return scoped.join(ranges, condition).select(
-        *OBSERVATION_COLUMNS, "city", "station_name", "first_year", "last_year"
-    )
-
+    return rows.join(ranges, condition)
 
-def add_lookups(rows: DataFrame, element_codes: DataFrame, flag_codes: DataFrame) -> DataFrame:
-    """Units, scaled values, element and flag meanings, and the quality verdict.
 
-    Unknown elements and flags keep NULL meanings. A row is valid exactly when
-    its quality flag is NULL, even if the flag is one no lookup knows.
-    """
-    elements, flags = bounded_broadcasts(
-        [_element_side(element_codes), _flag_side(flag_codes)]
-    )
-    return _with_lookups(rows, elements, flags)
+def station_ranges(int_target_stations: DataFrame, int_station_elements: DataFrame) -> DataFrame:
+    """Each target with every inventory range of its station, whatever city the range was listed for."""
+    ranges = _range_side(int_station_elements)
+    targets = int_target_stations.select("station_id", "city", "station_name")
+    return targets.join(ranges, F.col("station_id") == F.col("_r_station_id")).drop("station_id")
 
 
 def _element_side(element_codes: DataFrame) -> DataFrame:
@@ -158,8 +144,8 @@ def element_lookup(rows: DataFrame, elements: DataFrame) -> DataFrame:
 
     ``normalized_value`` is the raw integer times the element's scale factor as
     an unrounded double; unknown elements keep NULL unit, description and value.
-    ``elements`` is the lookup as prepared by the element side of
-    :func:`add_lookups` (or any table with those columns).
+    ``elements`` is the lookup with ``element`` named ``_m_element`` and ``description``
+    named ``element_description``.
     """
     joined = rows.join(elements, F.col("element") == F.col("_m_element"), "left")
     return joined.withColumn(
@@ -178,31 +164,19 @@ def quality_lookup(rows: DataFrame, flags: DataFrame) -> DataFrame:
     return joined.withColumn("is_quality_valid", F.col("quality_flag").isNull()).drop("_q_flag")
 
 
-def _with_lookups(rows: DataFrame, elements: DataFrame, flags: DataFrame) -> DataFrame:
-    return quality_lookup(element_lookup(rows, elements), flags).select(*WEATHER_OBSERVATION_COLUMNS)
-
-
 def weather_observations(
     stg_observations: DataFrame,
-    int_target_stations: DataFrame,
-    int_station_elements: DataFrame,
+    ranges: DataFrame,
     element_codes: DataFrame,
     flag_codes: DataFrame,
 ) -> DataFrame:
     """The intermediate observation table: scope, inventory ranges and lookups in one plan.
 
-    The sizes of the four small sides are checked together in one job.
+    ``ranges`` are the :func:`station_ranges`, stored if the join is to be planned by their size.
     """
-    targets, ranges, elements, flags = bounded_broadcasts(
-        [
-            _target_side(int_target_stations),
-            _range_side(int_station_elements),
-            _element_side(element_codes),
-            _flag_side(flag_codes),
-        ]
-    )
-    in_range = _in_range(_scope(stg_observations, targets), ranges)
-    return _with_lookups(in_range, elements, flags)
+    in_range = _in_range(stg_observations, ranges).select(*OBSERVATION_COLUMNS, "city", "station_name")
+    looked_up = element_lookup(in_range, _element_side(element_codes))
+    return quality_lookup(looked_up, _flag_side(flag_codes)).select(*WEATHER_OBSERVATION_COLUMNS)
 
 
 def valid_observations(int_weather_observations: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Join helpers that broadcast a side only when its size is proven small."""
+"""Helpers for joins whose plan depends on the size of a side."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every task. A dimension of
-# this many narrow rows stays well below a few hundred megabytes.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from meteoflow.session import new_work_folder
+
+# Most file names that a listing is matched against before files are opened.
+DEFAULT_LISTED_FILES = 2_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -19,27 +19,13 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcasts(
-    frames: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS
-) -> list[DataFrame]:
-    """:func:`bounded_broadcast` for several sides, checked together in one job."""
-    if not frames:
-        return []
-    probes = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        for i, df in enumerate(frames)
-    ]
-    union = probes[0]
-    for probe in probes[1:]:
-        union = union.unionByName(probe)
-    sizes = {row["i"]: row["n"] for row in union.collect()}
-    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(frames)]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` as is.
-
-    Beyond the bound the join falls back to a shuffle join, where adaptive
-    execution splits partitions skewed by a hot key.
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` as a stored table, so that joins with it are planned by its size in bytes.
+
+    The size of a derived relation is only guessed, and badly after joins. Of a stored
+    one Spark knows the bytes: it broadcasts a side below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides above it.
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    folder = new_work_folder(df.sparkSession, "join-side")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from meteoflow import schemas
 from meteoflow.functions.parsing import compact_date, padded_integer_or_null
-from meteoflow.operators.joins import bounded_broadcast
 from meteoflow.session import default_parallelism, partition_count
 
 FILE_SUFFIX = ".csv.gz"
@@ -47,32 +46,15 @@ def configured_files(watch_list: DataFrame) -> DataFrame:
     return watch_list.select(station_file_name(F.col("station_id")).alias("source_file"))
 
 
-# Up to this many configured file names are pushed into the scan as a filter.
-PUSHDOWN_FILE_NAMES = 1000
-
-
 def observation_lines(reading_lines: DataFrame, watch_list: DataFrame) -> DataFrame:
     """Lines of the configured stations' files, once per watch-list row naming the file.
 
     Lines of unconfigured files are dropped by an equi-join on the file name; a
     station listed twice is read twice, and every duplicate line stays.
-
-    When the watch list has at most ``PUSHDOWN_FILE_NAMES`` rows (fetched by the
-    same small job that checks the count), the file names also filter the scan
-    itself: a table partitioned by file skips other files' partitions, and
-    Parquet statistics skip row groups that hold none of them.
     """
     # Decided on the scan itself, before any join adds shuffle stages.
     spread_to = spread_target(reading_lines)
-    files = configured_files(watch_list)
-    few = files.limit(PUSHDOWN_FILE_NAMES + 1).collect()
-    if len(few) <= PUSHDOWN_FILE_NAMES:
-        names = sorted({row.source_file for row in few if row.source_file is not None})
-        reading_lines = reading_lines.where(F.col("source_file").isin(names))
-        files = F.broadcast(files)
-    else:
-        files = bounded_broadcast(files)
-    lines = reading_lines.join(files, "source_file").select("source_file", "line")
+    lines = reading_lines.join(configured_files(watch_list), "source_file").select("source_file", "line")
     return lines.repartition(spread_to) if spread_to else lines
 
 
@@ -191,11 +173,11 @@ def observation_rejects(classified: DataFrame) -> DataFrame:
 
 
 def require_no_rejects(rejects: DataFrame) -> None:
-    """Strict mode: fail when any line was rejected, naming a few of them."""
+    """Strict mode: fail when any line was rejected, with their number and a few examples."""
     sample = rejects.limit(5).collect()
     if sample:
         shown = "; ".join(f"{r.source_file}: {r.reason}: {r.line[:80]!r}" for r in sample)
-        raise RejectedLinesError(f"observation lines cannot be typed: {shown}")
+        raise RejectedLinesError(f"{rejects.count()} observation lines cannot be typed, such as {shown}")
 
 
 def file_station_mismatch(scanned: DataFrame) -> DataFrame:

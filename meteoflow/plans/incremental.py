@@ -15,11 +15,14 @@ partition overwrite.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoflow import schemas
+from meteoflow.operators import observations
 from meteoflow.plans.models import models_from_inputs
 from meteoflow.session import new_work_folder
 from meteoflow.sinks.tables import overwrite_table, read_table
@@ -119,9 +122,16 @@ def upsert_mart(
     )
 
 
-def store_daily_mart(spark: SparkSession, inputs: LandedInputs, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def store_daily_mart(
+    spark: SparkSession,
+    inputs: LandedInputs,
+    path: str,
+    buckets: int = DEFAULT_BUCKETS,
+    start_date: dt.date = observations.DEFAULT_START_DATE,
+    end_date: dt.date = observations.DEFAULT_END_DATE,
+) -> None:
     """Build the mart over all landed lines of ``inputs`` and store it at ``path``."""
-    write_mart(models_from_inputs(inputs).mart_daily_weather, path, buckets)
+    write_mart(models_from_inputs(inputs, start_date, end_date).mart_daily_weather, path, buckets)
 
 
 def refresh_daily_mart(
@@ -130,7 +140,9 @@ def refresh_daily_mart(
     path: str,
     buckets: int = DEFAULT_BUCKETS,
     work_folder: str | None = None,
+    start_date: dt.date = observations.DEFAULT_START_DATE,
+    end_date: dt.date = observations.DEFAULT_END_DATE,
 ) -> None:
     """Merge the station days touched by the new lines of ``new_inputs`` into the stored mart."""
-    delta = models_from_inputs(new_inputs).mart_daily_weather
+    delta = models_from_inputs(new_inputs, start_date, end_date).mart_daily_weather
     upsert_mart(spark, delta, path, buckets, work_folder)

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from meteoflow.operators import enrich, marts, observations, staging
+from meteoflow.operators.joins import measured
 from meteoflow.sources import fixed_width
 from meteoflow.sources.tables import LandedInputs
 
@@ -56,7 +57,7 @@ class RawTables:
 class WeatherModels:
     """The eight derived relations over a set of raw tables, each built on first use.
 
-    Building a relation may run a small job (a broadcast size check), so jobs
+    Building a relation may run a small job (storing the station side of a join), so jobs
     that need only the staging layer never pay for the intermediate one.
     """
 
@@ -87,12 +88,15 @@ class WeatherModels:
     def int_station_elements(self) -> DataFrame:
         return enrich.station_elements(self.int_target_stations, self.stg_inventory)
 
+    @cached_property
+    def station_ranges(self) -> DataFrame:
+        return measured(enrich.station_ranges(self.int_target_stations, self.int_station_elements))
+
     @cached_property
     def int_weather_observations(self) -> DataFrame:
         return enrich.weather_observations(
             self.stg_observations,
-            self.int_target_stations,
-            self.int_station_elements,
+            self.station_ranges,
             self.raw.element_metadata,
             self.raw.quality_flag_metadata,
         )
@@ -169,9 +173,13 @@ def build_models(raw: RawTables) -> WeatherModels:
     return WeatherModels(raw)
 
 
-def models_from_inputs(inputs: LandedInputs) -> WeatherModels:
-    """All derived relations over the given landed inputs."""
-    return build_models(raw_tables_from_inputs(inputs))
+def models_from_inputs(
+    inputs: LandedInputs,
+    start_date: dt.date = observations.DEFAULT_START_DATE,
+    end_date: dt.date = observations.DEFAULT_END_DATE,
+) -> WeatherModels:
+    """All derived relations over the given landed inputs, for the dates of the report window."""
+    return build_models(raw_tables_from_inputs(inputs, start_date, end_date))
 
 
 def models_from_folder(spark: SparkSession, folder: str) -> WeatherModels:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoflow.operators.joins import DEFAULT_BROADCAST_ROWS, has_at_most
+from meteoflow.operators.joins import DEFAULT_LISTED_FILES, has_at_most
 from meteoflow.operators.observations import configured_files, observation_lines
 from meteoflow.schemas import MODEL_REPLIES, NARRATIVES, READING_LINES
 from meteoflow.sources.tables import LandedInputs
@@ -35,7 +35,7 @@ def read_station_files(
     landing_dir: str,
     watch_list: DataFrame,
     pattern: str = "*.csv.gz",
-    max_files: int = DEFAULT_BROADCAST_ROWS,
+    max_files: int = DEFAULT_LISTED_FILES,
 ) -> DataFrame:
     """``(source_file, line)`` of the landed observation files, each file once.
 
@@ -67,7 +67,7 @@ def read_configured_observation_files(
     landing_dir: str,
     watch_list: DataFrame,
     pattern: str = "*.csv.gz",
-    max_files: int = DEFAULT_BROADCAST_ROWS,
+    max_files: int = DEFAULT_LISTED_FILES,
 ) -> DataFrame:
     """Lines of the configured stations' files, once per watch-list row naming the file."""
     return observation_lines(

@@ -11,10 +11,13 @@ store: the stored mart is the state.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from meteoflow.operators import observations
 from meteoflow.plans.incremental import DEFAULT_BUCKETS, upsert_mart
 from meteoflow.plans.models import load_observation_lines, models_from_inputs
 from meteoflow.sinks.tables import overwrite_table
@@ -22,7 +25,7 @@ from meteoflow.sources.tables import LandedInputs
 from meteoflow.streaming.observations import batch_folder, read_landing_stream
 
 
-STATIC_RELATIONS = ("int_target_stations", "int_station_elements")
+STATIC_RELATIONS = ("station_ranges",)
 
 
 def store_static_relations(inputs: LandedInputs, work_dir: str) -> dict[str, DataFrame]:
@@ -46,18 +49,20 @@ def merge_lines_into_mart(
     work_dir: str,
     buckets: int = DEFAULT_BUCKETS,
     static: dict[str, DataFrame] | None = None,
+    start_date: dt.date = observations.DEFAULT_START_DATE,
+    end_date: dt.date = observations.DEFAULT_END_DATE,
 ) -> None:
     """Quarantine the batch's rejects and merge its partial mart into the stored mart.
 
-    ``static`` holds stored target-station and station-element relations (see
+    ``static`` holds the stored station side of the joins (see
     :func:`store_static_relations`); without it they are derived from ``inputs``.
     """
     spark = lines.sparkSession
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        load = load_observation_lines(lines, inputs.watch_list)
+        load = load_observation_lines(lines, inputs.watch_list, start_date, end_date)
         overwrite_table(load.rejects, batch_folder(quarantine_dir, batch_id))
-        models = models_from_inputs(inputs.with_reading_lines(lines))
+        models = models_from_inputs(inputs.with_reading_lines(lines), start_date, end_date)
         if static:
             models = models.with_relations(**static)
         delta = models.mart_daily_weather
@@ -78,6 +83,8 @@ def start_daily_weather_stream(
     available_now: bool = True,
     processing_time: str = "1 minute",
     buckets: int = DEFAULT_BUCKETS,
+    start_date: dt.date = observations.DEFAULT_START_DATE,
+    end_date: dt.date = observations.DEFAULT_END_DATE,
 ) -> StreamingQuery:
     """Start maintaining the mart at ``mart_path`` from lines landing in ``landing_dir``.
 
@@ -89,7 +96,7 @@ def start_daily_weather_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         merge_lines_into_mart(
-            batch, batch_id, inputs, mart_path, quarantine_dir, work_dir, buckets, static
+            batch, batch_id, inputs, mart_path, quarantine_dir, work_dir, buckets, static, start_date, end_date
         )
 
     writer = (

@@ -17,6 +17,7 @@ from meteoflow.streaming.observations import (
     start_observation_ingest,
 )
 from tests.conftest import as_multiset
+from tests.landing import day, inventory_line, make_landing, obs, station_line
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +83,30 @@ def test_daily_stream_equals_batch_mart(spark, tmp_path, inputs, batch_mart):
     start_daily_weather_stream(spark, landing, inputs, mart, quarantine, checkpoint, merge,
                                max_files_per_trigger=1).awaitTermination()
     assert as_multiset(read_mart(spark, mart).collect()) == batch_mart
+
+
+def test_every_mart_follows_the_report_window(spark, tmp_path):
+    # Made-up lines of one station, most of them after the default window.
+    stations = [("Aville", "AA000000001")] + [("Elsewhere", f"ZZ{i:09}") for i in range(1_200)]
+    lines = [("AA000000001.csv.gz", obs("AA000000001", f"{year}0301", "TMAX", "95")) for year in (2025, 2026, 2027)]
+    inputs = make_landing(
+        spark,
+        tmp_path,
+        reading_lines=lines,
+        watch_list=stations,
+        station_lines=[station_line("AA000000001", "10.0", "20.0", "5.0", "", "A")],
+        inventory_lines=[inventory_line("AA000000001", "TMAX", "1990", "2030")],
+    )
+    window = {"start_date": day("2026-01-01"), "end_date": day("2026-12-31")}
+    paths = [str(tmp_path / name) for name in ("stored", "refreshed", "streamed")]
+    store_daily_mart(spark, inputs, paths[0], **window)
+    store_daily_mart(spark, inputs.with_reading_lines(inputs.reading_lines.limit(0)), paths[1], **window)
+    refresh_daily_mart(spark, inputs, paths[1], **window)
+    _land(inputs.reading_lines, str(tmp_path / "landing"), 1)
+    folders = [str(tmp_path / name) for name in ("quarantine", "checkpoint", "work")]
+    start_daily_weather_stream(
+        spark, str(tmp_path / "landing"), inputs, paths[2], *folders, **window
+    ).awaitTermination()
+    batch = models_from_inputs(inputs, **window).mart_daily_weather
+    for mart in [batch, *(read_mart(spark, path) for path in paths)]:
+        assert [row.observation_date for row in mart.collect()] == [day("2026-03-01")]
