@@ -10,7 +10,9 @@ same mart.
 
 The stored mart is partitioned by observation month and a station bucket; a
 refresh rewrites only the partitions its new lines touch, through dynamic
-partition overwrite.
+partition overwrite. That deletes each partition before its new copy is in place,
+so the merged copy is noted in the mart's folder first; a refresh that finds such
+a note puts that copy in place before it does anything else.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteoflow import schemas
 from meteoflow.operators import observations
@@ -48,16 +51,54 @@ def read_mart(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.DAILY_WEATHER)
 
 
-def _stored_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+PARTITIONED_MART = T.StructType(
+    [*schemas.DAILY_WEATHER, T.StructField("observation_month", T.StringType()), T.StructField("station_bucket", T.IntegerType())]
+)
+
+
+def _stored_or_none(spark: SparkSession, path: str, schema: T.StructType | str = PARTITIONED_MART) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such path; any other error is raised."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _note(spark: SparkSession, path: str, name: str, value: str | None) -> None:
+    """Keep one value in the mart's folder, where readers of the mart do not see it."""
+    overwrite_table(spark.createDataFrame([(value,)], "value string").coalesce(1), f"{path}/_{name}")
+
+
+def _noted(spark: SparkSession, path: str, name: str) -> str | None:
+    notes = _stored_or_none(spark, f"{path}/_{name}", "value string")
+    row = notes.first() if notes is not None else None
+    return row["value"] if row else None
+
+
+def _replace_partitions(merged: DataFrame, path: str) -> None:
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(path)
+    )
+
+
+def _put_in_place(spark: SparkSession, path: str) -> None:
+    """Replace partitions by the noted merged copy, if one is noted."""
+    merged_path = _noted(spark, path, "merged")
+    if merged_path:
+        _replace_partitions(spark.read.schema(PARTITIONED_MART).parquet(merged_path), path)
+        _note(spark, path, "merged", None)
+
+
 def write_mart(mart: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Store ``mart`` at ``path``, replacing whatever was there."""
-    overwrite_table(with_partitions(mart, buckets), path, PARTITION_COLUMNS)
+    spread = with_partitions(mart, buckets).hint("rebalance", *PARTITION_COLUMNS)
+    overwrite_table(spread, path, PARTITION_COLUMNS)
+    _note(mart.sparkSession, path, "buckets", str(buckets))
 
 
 def merge_marts(stored: DataFrame, delta: DataFrame) -> DataFrame:
@@ -90,11 +131,17 @@ def upsert_mart(
     buckets: int = DEFAULT_BUCKETS,
     work_folder: str | None = None,
 ) -> None:
-    """Merge ``delta_mart`` (the mart of new lines only) into the mart stored at ``path``."""
+    """Merge ``delta_mart`` (the mart of new lines only) into the mart stored at ``path``.
+
+    A stored mart keeps its number of buckets; ``buckets`` counts where there is none yet.
+    """
     stored = _stored_or_none(spark, path)
     if stored is None:
         write_mart(delta_mart, path, buckets)
         return
+    _put_in_place(spark, path)
+    stored = _stored_or_none(spark, path)
+    buckets = int(_noted(spark, path, "buckets") or buckets)
     work = work_folder or new_work_folder(spark, "mart-refresh")
     delta_path = f"{work}/delta"
     overwrite_table(with_partitions(delta_mart, buckets), delta_path)
@@ -111,15 +158,10 @@ def upsert_mart(
         F.col("observation_month").isin(months) & F.col("station_bucket").isin(bucket_ids)
     ).join(F.broadcast(touched_df), list(PARTITION_COLUMNS), "left_semi")
     merged_path = f"{work}/merged"
-    overwrite_table(merge_marts(existing, delta), merged_path)
-    (
-        spark.read.parquet(merged_path)
-        .select(*schemas.MART_COLUMNS, *PARTITION_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    merged = merge_marts(existing, delta).select(*PARTITIONED_MART.fieldNames())
+    overwrite_table(merged.hint("rebalance", *PARTITION_COLUMNS), merged_path)
+    _note(spark, path, "merged", merged_path)
+    _put_in_place(spark, path)
 
 
 def store_daily_mart(

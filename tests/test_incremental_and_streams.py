@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from meteoflow.plans import incremental
 from meteoflow.plans.incremental import read_mart, refresh_daily_mart, store_daily_mart
 from meteoflow.plans.models import load_observation_lines, models_from_inputs
 from meteoflow.sources.tables import LandedInputs
@@ -110,3 +111,24 @@ def test_every_mart_follows_the_report_window(spark, tmp_path):
     batch = models_from_inputs(inputs, **window).mart_daily_weather
     for mart in [batch, *(read_mart(spark, path) for path in paths)]:
         assert [row.observation_date for row in mart.collect()] == [day("2026-03-01")]
+
+
+def test_refresh_completes_an_interrupted_one(spark, tmp_path, inputs, batch_mart, monkeypatch):
+    path = str(tmp_path / "mart")
+    lines = inputs.reading_lines
+    store_daily_mart(spark, inputs.with_reading_lines(_split(lines, 2, 0)), path, buckets=4)
+
+    def stop_halfway(merged, mart_path):
+        # Partitions are deleted before their new copies are moved in.
+        for folder in (tmp_path / "mart").glob("observation_month=2024-0*"):
+            folder.rename(tmp_path / f"lost-{folder.name}")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "_replace_partitions", stop_halfway)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh_daily_mart(spark, inputs.with_reading_lines(_split(lines, 2, 1)), path)
+    assert as_multiset(read_mart(spark, path).collect()) != batch_mart
+    # The next refresh asks for other buckets; the stored ones stay.
+    refresh_daily_mart(spark, inputs.with_reading_lines(_split(lines, 2, 1)), path, buckets=7)
+    assert as_multiset(read_mart(spark, path).collect()) == batch_mart
