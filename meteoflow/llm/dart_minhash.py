@@ -9,9 +9,12 @@ does not grow with the document's length.
 
 Documents that agree in all coordinates of a band fall into one bucket. Each member is
 compared with the bucket's centre and, while they are not known to be of one class, with
-its neighbours in the bucket, so the work grows with the members and not with their pairs.
-Similar documents meet in several of the bands. Comparisons use the complete shingle sets,
-and the links they confirm are joined to classes.
+its neighbours in the bucket. That settles small buckets and most large ones. The members
+of large buckets that still hold several classes go through an exact search for the links
+between these classes. It looks at shingles that few members have first, so members that
+have nothing but a long passage in common are not compared pair by pair. Similar documents
+meet in several of the bands. Comparisons use the complete shingle sets, and the links they
+confirm are joined to classes.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ BANDS, ROWS = 25, 7
 # Neighbours in a bucket that each member is compared with, and members that are put in
 # order together, about.
 NEIGHBOURS, PART_MEMBERS = 4, 1_000
+# Shingles that more members of large buckets have are common: they do not pair members alone.
+COMMON = 20
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -89,15 +94,19 @@ def _arrivals(units: np.ndarray, until: float) -> tuple[np.ndarray, np.ndarray]:
         width *= 2
 
 
+def weight_units(elements: np.ndarray) -> np.ndarray:
+    """A hash for each occurrence of a shingle in a sorted array; the n-th ones are alike in all texts."""
+    starts = np.flatnonzero(np.diff(elements, prepend=elements[:1] ^ np.uint64(1)))
+    repeat = np.arange(len(elements)) - np.repeat(starts, np.diff(starts, append=len(elements)))
+    return mix(elements + repeat.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+
+
 def signature(elements: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     """Earliest dart of each coordinate for a sorted array of shingles.
 
     A dart is known by its time, which no two darts share.
     """
-    # The n-th occurrence of a shingle is a unit of its weight.
-    starts = np.flatnonzero(np.diff(elements, prepend=elements[:1] ^ np.uint64(1)))
-    repeat = np.arange(len(elements)) - np.repeat(starts, np.diff(starts, append=len(elements)))
-    units = mix(elements + repeat.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))
+    units = weight_units(elements)
     until = size * (np.log(size) + 2) / len(elements)
     while True:
         times, darts = _arrivals(units, until)
@@ -159,6 +168,99 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return stored(pairs.join(left, "a").join(right, "b").mapInPandas(released(_verify(similarity)), "a long, b long"), "near-links")
 
 
+def _list_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        units = [weight_units(shingles(text)).view(np.int64) for text in batch["text"]]
+        yield pd.DataFrame({"node": batch["node"], "units": units})
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes after further links."""
+    if links.isEmpty():
+        return roots
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _prefixes(nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The first units of each text, of which two similar texts share at least one.
+
+    Units that few texts have come first, then the common ones, rarest first. Of two similar
+    texts, the first unit they share is among the first ``size - similarity * size + 1`` of
+    either. ``rest`` is the number of units from this one on: the most that texts can share
+    if this is the first one they share.
+    """
+    sets = stored(texts.join(nodes, "node", "left_semi").mapInPandas(released(_list_units), "node long, units array<long>"), "near-units")
+    units = sets.select("node", F.explode("units").alias("unit"))
+    common = stored(units.groupBy("unit").agg(F.count("*").alias("n")).where(F.col("n") > COMMON), "near-common")
+    held = units.join(common, "unit").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "unit"))).alias("held"))
+    least = F.ceil(F.size("units") * similarity - 1e-6).cast("int")
+    rows = (
+        sets.join(held, "node", "left")
+        .withColumn("common", F.coalesce("held.unit", F.array().cast("array<long>")))
+        .withColumn("own", F.sort_array(F.array_except("units", "common")))
+        .select(
+            "node",
+            F.size("units").alias("size"),
+            F.size("own").alias("own"),
+            F.posexplode(F.slice(F.concat("own", "common"), F.lit(1), F.size("units") - least + 1)).alias("at", "unit"),
+        )
+    )
+    return stored(
+        rows.select("node", "size", "unit", (F.col("size") - F.col("at")).alias("rest"), (F.col("at") >= F.col("own")).alias("common")),
+        "near-prefixes",
+    )
+
+
+def _join_exactly(nodes: DataFrame, roots: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Classes after all links between ``nodes`` of different classes.
+
+    Two texts are compared if, by their sizes, what follows the first unit they share can
+    make them similar: ``reach`` times that must be at least both sizes together. Texts
+    around one passage that is too short for this are not paired by it. Where it is long
+    enough, the shortest text is similar to most others and joins them first.
+    """
+    prefixes = _prefixes(nodes, texts, similarity)
+    reach = (1 + similarity) / similarity
+
+    def apart(rows: DataFrame, on: list[str], other: DataFrame) -> DataFrame:
+        """Pairs of different classes that could be similar."""
+        other = other.select(*on, *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "rest")))
+        met = rows.join(other, on).where(
+            (F.col("node") < F.col("other_node"))
+            & (F.col("root") != F.col("other_root"))
+            & (F.least("size", "other_size") >= similarity * F.greatest("size", "other_size") - 1e-6)
+            & (F.col("size") + F.col("other_size") <= F.least("rest", "other_rest") * reach + 1e-6)
+        )
+        return _pairs(met, "other_node")
+
+    rare = _with_roots(prefixes.where("not common"), roots)
+    shared = prefixes.where("common")
+    shortest = shared.groupBy("unit").agg(F.min(F.struct("size", "node")).alias("shortest"), F.count("*").alias("n"))
+    able = stored(
+        shared.join(shortest, "unit").where(
+            F.col("size") + F.greatest(F.col("shortest.size"), F.col("size") * similarity) <= F.col("rest") * reach + 1e-6
+        ),
+        "near-able",
+    )
+    with_shortest = _with_roots(able, roots).join(
+        roots.select(F.col("node").alias("other"), F.col("root").alias("other_root")), F.col("shortest.node") == F.col("other"), "left"
+    ).where("root != coalesce(other_root, shortest.node)").withColumn("other", F.col("shortest.node"))
+    first = apart(rare, ["unit"], rare).unionByName(_pairs(with_shortest, "other")).distinct()
+    roots = _joined(roots, _links(first, texts, similarity))
+
+    # What is left are texts that mix common passages in different ways. Long lists are dealt in parts.
+    able = _with_roots(able, roots)
+    mixed = able.groupBy("unit").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed").select("unit")
+    able = stored(able.join(mixed, "unit").withColumn("parts", F.ceil(F.col("n") / PART_MEMBERS)), "near-able")
+    rows = able.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    other = able.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return _joined(roots, _links(apart(rows, ["unit", "part"], other).distinct(), texts, similarity))
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -208,7 +310,7 @@ def near_duplicates(
 
     # Then, wherever a bucket still holds several classes, its members against its centre
     # and against their next neighbours, in an order that differs from band to band.
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = _with_roots(members, roots)
     mixed = placed.groupBy("band").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed").select("band")
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / PART_MEMBERS))
     order = Window.partitionBy("band", part).orderBy(F.xxhash64("node", "band"))
@@ -231,10 +333,14 @@ def near_duplicates(
     links = links.unionByName(_links(pairs, node_texts, similarity))
     roots = connected_components(links.unionByName(copies.select(F.col("node").alias("a"), F.col("first").alias("b"))))
 
-    rows = stored(
-        texts.select("doc_id", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")),
-        "near-classes",
-    )
+    # Small buckets are settled now: there, all members are neighbours.
+    placed = _with_roots(members.where(F.col("n") > NEIGHBOURS + 1), roots)
+    mixed = placed.groupBy("band").agg((F.min("root") < F.max("root")).alias("mixed")).where("mixed").select("band")
+    crowded = stored(placed.join(mixed, "band").select("node").distinct(), "near-crowded")
+    if not crowded.isEmpty():
+        roots = _join_exactly(crowded, roots, node_texts, similarity)
+
+    rows = stored(_with_roots(texts.select("doc_id", "node"), roots), "near-classes")
     classes = rows.groupBy("root").agg(
         F.min("doc_id").alias("class_id"),
         F.count("*").alias("class_size"),

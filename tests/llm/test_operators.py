@@ -93,6 +93,30 @@ def test_near_duplicates_form_classes(docs):
     assert rows[rows.class_id == 0].kept.sum() == 1 and rows[rows.doc_id == 4].kept.sum() == 1
 
 
+@pytest.mark.parametrize("groups", [400, 16])
+def test_large_groups_without_a_centre_equal_brute_force(spark, groups):
+    # Made-up texts around one long passage, which alone does not make them similar enough;
+    # together with a short passage that the texts of a smaller group have, it does.
+    passage = [f"w{i}" for i in range(500)]
+    texts = [
+        " ".join([*passage, *(f"g{i % groups}x{j}" for j in range(13)), *(f"t{i}x{j}" for j in range(52))]) for i in range(800)
+    ]
+    sets = [dart_minhash.shingles(text) for text in texts]
+    every = np.unique(np.concatenate(sets))
+    has = np.zeros((len(sets), len(every)), np.float32)
+    for row, elements in zip(has, sets, strict=True):
+        row[np.searchsorted(every, elements)] = 1
+    both, sizes = has @ has.T, has.sum(1)
+    alike = both / (sizes[:, None] + sizes - both) >= dart_minhash.SIMILARITY
+    wanted = np.arange(len(texts))
+    while (least := np.where(alike, wanted, len(texts)).min(1)).tolist() != wanted.tolist():
+        wanted = least
+    assert len(set(wanted.tolist())) == groups
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = dart_minhash.near_duplicates(frame).toPandas().sort_values("doc_id")
+    assert rows.class_id.tolist() == wanted.tolist()
+
+
 def test_signatures_estimate_the_similarity():
     a, b = (dart_minhash.shingles(" ".join(map(str, range(x, x + 300)))) for x in (0, 30))
     agree = (dart_minhash.signature(a, 4000) == dart_minhash.signature(b, 4000)).mean()
