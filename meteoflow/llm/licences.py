@@ -30,6 +30,11 @@ NOTICE_PHRASES = {
     "public domain": "public-domain",
     "all rights reserved": "reserved",
 }
+# After a "cc-by" notice, these words make it one of a stricter licence.
+STRICTER = {
+    " sa ": "cc-by-sa", " sharealike ": "cc-by-sa", " share alike ": "cc-by-sa",
+    " nc ": "cc-by-nc", " noncommercial ": "cc-by-nc", " non commercial ": "cc-by-nc",
+}
 TAG = "spdx license identifier"
 # How freely a text under each label may be reused, from 0 (not at all) to 1.
 FREEDOM = {
@@ -138,6 +143,8 @@ def scan_text(text: str) -> tuple[int, list[int], set[str], set[str], float]:
                 at = word - line.count(" ", start, counted)
             places.append(at)
             base.add(label)
+        if label == "cc-by":
+            label = next((full for words_after, full in STRICTER.items() if line.startswith(words_after, end)), label)
         labels.add(label)
         values.append(FREEDOM[label])
     if tagged:
@@ -145,8 +152,6 @@ def scan_text(text: str) -> tuple[int, list[int], set[str], set[str], float]:
             if value := expression_value(match[1]):
                 labels |= value[0]
                 values.append(value[1])
-    if labels & {"cc-by-nc", "cc-by-sa"}:
-        labels.discard("cc-by")  # it is the start of the longer phrase
     return len(words), places, base, labels, min(values, default=0.0)
 
 

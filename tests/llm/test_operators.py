@@ -192,6 +192,13 @@ def test_licence_notices(docs):
     assert licences.expression_value("(MIT or") is None
 
 
+def test_attribution_beside_a_stricter_licence():
+    both = {"cc-by", "cc-by-sa"}
+    assert licences.scan_text("Text: CC BY-SA. Images: Creative Commons Attribution.")[3:] == (both, 0.5)
+    assert licences.scan_text("CC BY-SA 4.0\nSPDX-License-Identifier: CC-BY-4.0")[3:] == (both, 0.5)
+    assert licences.scan_text("Creative Commons Attribution-ShareAlike (CC BY-SA)")[3:] == ({"cc-by-sa"}, 0.5)
+
+
 @pytest.mark.parametrize("bucket_bytes", [2**24, 2_000])
 def test_exact_duplicates(docs, bucket_bytes):
     rows = {r.doc_id: r for r in grace_dedup.exact_duplicates(docs, bucket_bytes=bucket_bytes).collect()}
