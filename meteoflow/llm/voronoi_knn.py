@@ -55,10 +55,13 @@ def _assign(pivots: np.ndarray):
     return run
 
 
-def needed_groups(pivots: np.ndarray, queries: pd.DataFrame, data: pd.DataFrame, k: int) -> list[tuple[int, int]]:
+def needed_groups(
+    pivots: np.ndarray, queries: pd.DataFrame, data: pd.DataFrame, k: int, own: int = 1
+) -> list[tuple[int, int]]:
     """Pairs of query group and data group that may hold a top-k answer.
 
-    ``queries`` and ``data`` hold ``group``, ``n`` and ``radius``. The score of query q and
+    ``queries`` and ``data`` hold ``group``, ``n`` and ``radius``; at most ``own`` rows have
+    the id of one query. The score of query q and
     row x lies within |p| s + r |o| + r s of p o, for pivots p and o and radii r and s.
     """
     pairs = []
@@ -69,9 +72,9 @@ def needed_groups(pivots: np.ndarray, queries: pd.DataFrame, data: pd.DataFrame,
         middle = others @ pivot
         spread = np.linalg.norm(pivot) * s + r * np.linalg.norm(others, axis=1) + r * s
         spread += SLACK * (np.abs(middle) + spread + 1)
-        # Groups by the score that all of their rows reach; one row may be the query itself.
+        # Groups by the score that all of their rows reach; some rows may be the query itself.
         order = np.argsort(spread - middle, kind="stable")
-        enough = np.searchsorted(np.cumsum(counts[order]), k + 1)
+        enough = np.searchsorted(np.cumsum(counts[order]), k + own)
         bar = (middle - spread)[order[enough]] if enough < len(order) else -np.inf
         pairs += [(int(group), int(g)) for g in data["group"][middle + spread >= bar]]
     return pairs
@@ -91,8 +94,9 @@ def _solve(k: int):
         for at in range(0, len(queries), 256):
             scores = left[at : at + 256] @ right.T
             for query, row in zip(queries["query_id"].iloc[at : at + 256], scores, strict=True):
-                # One more than k, as the query itself may be among them; ties all stay in.
-                least = np.partition(row, -(k + 1))[-(k + 1)] if len(row) > k + 1 else row.min()
+                # More than k by the rows with the query's id, which are left out; ties all stay in.
+                most = k + int(np.searchsorted(ids, query, "right") - np.searchsorted(ids, query))
+                least = np.partition(row, -most)[-most] if len(row) > most else row.min()
                 near = np.flatnonzero(row >= least)
                 near = near[np.argsort(-row[near], kind="stable")]
                 near = near[ids[near] != query][:k]
@@ -117,7 +121,7 @@ def nearest_by_product(
     ``scale`` and rounded down first. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``; ties go to the smaller id. Rows without an id, null vectors and vectors with a
     null or non-finite component take no part. Shorter vectors count as filled up with
-    zeros. Repeated rows answer once each. An empty table gives an empty result.
+    zeros. Repeated rows answer once each and ask once. An empty table gives an empty result.
     """
     spark = vectors.sparkSession
     usable = whole_vectors(vectors.where(F.col(vec_id).isNotNull()).withColumn("__query", F.expr(is_query)), vector, scale)
@@ -134,7 +138,9 @@ def nearest_by_product(
     measures = (F.count("*").alias("n"), F.max("radius").alias("radius"))
     data = grouped.groupBy("group").agg(*measures).toPandas()
     queries = grouped.where("query").groupBy("group").agg(*measures).toPandas()
-    pairs = needed_groups(places, queries, data, k)
+    ids = grouped.groupBy("id").agg(F.count("*").alias("n"), F.max("query").alias("query"))
+    own = ids.where("query").agg(F.coalesce(F.max("n"), F.lit(1))).first()[0]
+    pairs = needed_groups(places, queries, data, k, own)
     if not pairs:
         return spark.createDataFrame([], schema)
     # Large groups are dealt over blocks; each block answers for itself, and the best remain.
@@ -144,6 +150,7 @@ def nearest_by_product(
     targets = spark.createDataFrame(pairs, "group int, to int").join(F.broadcast(blocks), "to")
     sent = (
         grouped.where("query")
+        .dropDuplicates(["id", "x"])
         .join(F.broadcast(targets), "group")
         .select(F.col("id").alias("query_id"), F.col("x").alias("query"), "to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     )

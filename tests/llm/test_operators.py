@@ -236,6 +236,13 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     assert {tuple(r) for r in voronoi_knn.nearest_by_product(frame, "vec_id % 50 = 0").collect()} == wanted
 
 
+def test_repeated_queries_get_all_their_neighbours(spark):
+    rows = [(0, [9.0])] * 3 + [(i, [float(i % 7)]) for i in range(1, 40)]
+    found = voronoi_knn.nearest_by_product(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0")
+    wanted = sorted(range(1, 40), key=lambda i: (-(i % 7), i))[:10]
+    assert [(r["rank"], r.vec_id) for r in found.orderBy("rank").collect()] == list(enumerate(wanted, 1))
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     ranks, words_file = vocabulary("byte_bpe_50k.tiktoken"), vocabulary("word_bpe_49k.json")
     for result in (
