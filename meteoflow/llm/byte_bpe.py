@@ -48,9 +48,11 @@ def _encode(ranks_file: str):
 def boundaries(text: str, at: int, ends_text: bool) -> np.ndarray:
     """Ends of the pre-tokens of a chunk that starts at position ``at`` of its text.
 
-    Ends that could change with the characters after the chunk are left out.
+    Ends that could change with the characters after the chunk are left out. So are ends
+    in white space: how it splits depends on what follows, which a piece cut there lacks.
     """
-    ends = np.array([m.end() for m in regex.finditer(PATTERN, text)], np.int64)
+    found = (m.end() for m in regex.finditer(PATTERN, text))
+    ends = np.array([end for end in found if not text[end - 1].isspace()], np.int64)
     return at + (ends if ends_text else ends[ends <= len(text) - LOOKAHEAD])
 
 
@@ -83,7 +85,7 @@ def _long_ids(texts: DataFrame, ranks_file: str, chunk: int, overlap: int) -> Da
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shared = F.array_min(F.array_intersect("tail", F.lead("head").over(in_order)))
     # A boundary is known to be right while all neighbours before it met; where two never
-    # meet (one endless word), the text stays in one piece from the last cut on.
+    # meet (one endless word or gap), the text stays in one piece from the last cut on.
     cuts = (
         ends.withColumn("cut", shared)
         .withColumn("met", F.min(F.col("cut").isNotNull()).over(so_far))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoflow.llm.work import released, stored
-from meteoflow.llm.words import WordEncoder
+from meteoflow.llm.words import WordEncoder, largest_id
 
 # Width of the hashed token counts, dimensions they are projected to, bits of each.
 HASHED, DIMENSIONS, BITS = 1024, 4, 12
@@ -70,7 +70,7 @@ def curve_keys(token_ids: list[np.ndarray]) -> np.ndarray:
     return hilbert_keys(cells, BITS)
 
 
-def _tokenise(tokenizer_file: str, end_id: int):
+def _tokenise(tokenizer_file: str, end_id: int, stored_as: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
@@ -83,15 +83,14 @@ def _tokenise(tokenizer_file: str, end_id: int):
                     {
                         "doc_id": part["doc_id"].to_numpy(),
                         "curve": curve_keys(arrays),
-                        # two bytes an id: the vocabulary has fewer than 65,536 entries
-                        "ids": [x.astype("<u2").tobytes() for x in arrays],
+                        "ids": [x.astype(stored_as).tobytes() for x in arrays],
                     }
                 )
 
     return run
 
 
-def _pack(length: int):
+def _pack(length: int, stored_as: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence = TaskContext.get().partitionId() << 40
         open_pieces: list[tuple] = []  # of the sequence being filled: doc_id, start, ids, doc_tokens
@@ -99,7 +98,7 @@ def _pack(length: int):
         for batch in batches:
             out: list[tuple] = []
             for doc_id, raw in zip(batch["doc_id"], batch["ids"], strict=True):
-                ids = np.frombuffer(raw, "<u2").astype("<u4")
+                ids = np.frombuffer(raw, stored_as).astype("<u4")
                 start = 0
                 while start < len(ids):
                     piece = ids[start : start + length - filled]
@@ -167,9 +166,11 @@ def pack_documents(
     and an empty table gives an empty result.
     """
     id_type = docs.schema[doc_id].dataType.simpleString()
+    # Stored ids take two bytes each where the vocabulary allows it.
+    stored_as = "<u2" if max(largest_id(tokenizer_file), end_id) < 2**16 else "<u4"
     tokens = stored(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-            released(_tokenise(tokenizer_file, end_id)), f"doc_id {id_type}, curve long, ids binary"
+            released(_tokenise(tokenizer_file, end_id, stored_as)), f"doc_id {id_type}, curve long, ids binary"
         ),
         "packing-tokens",
     )
@@ -181,7 +182,7 @@ def pack_documents(
         .sortWithinPartitions(*order)
         .select("doc_id", "ids")
         .mapInPandas(
-            _pack(sequence_length),
+            _pack(sequence_length, stored_as),
             f"doc_id {id_type}, start long, length long, ids binary, doc_tokens long, "
             "sequence_id long, offset long",
         )

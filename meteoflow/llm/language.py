@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ EPOCHS = 3
 # Learning rate and penalties of follow-the-regularised-leader.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.02
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _GAPS = re.compile(r"[\W\d_]+")
 
 

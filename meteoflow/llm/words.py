@@ -34,6 +34,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def largest_id(tokenizer_file: str) -> int:
+    """The largest id that the vocabulary of ``tokenizer_file`` can give."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        described = json.load(file)
+    return max([*described["model"]["vocab"].values(), *(x["id"] for x in described["added_tokens"])])
+
+
 class WordEncoder(dict):
     """Maps chunks of text to their ids as little-endian unsigned 32-bit numbers."""
 

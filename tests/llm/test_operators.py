@@ -7,9 +7,11 @@ long texts, repeated rows, and columns whose names the operators use themselves.
 from __future__ import annotations
 
 import hashlib
+import json
 import math
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -77,6 +79,25 @@ def test_packed_ids_are_those_of_the_tokenizer(docs):
         assert (total := sequence.length.sum()) <= 256 and total & (total - 1) == 0
 
 
+def test_ids_of_large_vocabularies_stay_whole(docs, tmp_path):
+    # The vocabulary with every id moved up by 40,000, past what 16 bits can hold.
+    described = json.loads(Path(vocabulary("word_bpe_49k.json")).read_text())
+    described["model"]["vocab"] = {token: i + 40_000 for token, i in described["model"]["vocab"].items()}
+    for token in described["added_tokens"]:
+        token["id"] += 40_000
+    moved = tmp_path / "moved.json"
+    moved.write_text(json.dumps(described))
+    few = docs.where("doc_id in (8, 10)")
+    ids = [
+        np.concatenate([np.frombuffer(r.ids, "<u4")[: r.length] for r in pieces.orderBy("doc_id", "start").collect()])
+        for pieces in (
+            curve_packing.pack_documents(few, vocabulary("word_bpe_49k.json"), end_id=1),
+            curve_packing.pack_documents(few, str(moved), end_id=40_001),
+        )
+    ]
+    assert ids[1].max() > 2**16 and (ids[1] == ids[0] + 40_000).all()
+
+
 def test_hilbert_neighbours_touch():
     cells = np.array([(i, j, k) for i in range(8) for j in range(8) for k in range(8)])
     keys = curve_packing.hilbert_keys(cells, 3)
@@ -168,6 +189,8 @@ def test_language_of_held_out_documents(spark, data_root, docs, nothing):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
     odd = {r.doc_id: r.lang_pred for r in language.identify_languages(docs, model).collect()}
     assert [odd[i] for i in (5, 6, 7)] == ["und"] * 3
+    numerals = docs.sparkSession.createDataFrame([(1, "²"), (2, "½ 3"), (3, "_")], "doc_id long, text string")
+    assert {r.lang_pred for r in language.identify_languages(numerals, model).collect()} == {"und"}
     assert language.identify_languages(docs, language.fit_language_model(nothing)).where("lang_pred != 'und'").count() == 0
 
 
@@ -183,6 +206,19 @@ def test_chunked_encoding_equals_whole_encoding(docs, chunk, overlap):
         assert bytes(row.decoded) == text.encode()
 
 
+@pytest.mark.parametrize("chunk, overlap", [(65_536, 2_048), (40, 12)])
+def test_chunks_that_end_in_white_space(spark, chunk, overlap):
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    drawn = random.Random(chunk)
+    texts = ["a" * (chunk - 1) + "\n\nword", "b" * (chunk - 2) + " \t\n  c", "x" + " " * 3 * chunk + "y"]
+    texts += ["".join(drawn.choices(["a", "to", "'s", "7", ".", " ", "  ", "\n", "\t", "\u00a0", "\x1f"], k=chunk + 90)) for _ in range(30)]
+    rows = byte_bpe.encode_texts(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks, chunk=chunk, overlap=overlap
+    ).collect()
+    for row in rows:
+        assert np.frombuffer(row.ids, "<u4").tolist() == byte_bpe._encoding(ranks).encode_ordinary(texts[row.doc_id])
+
+
 def test_licence_notices(docs):
     rows = {r.doc_id: r for r in licences.scan_licences(docs).collect()}
     assert tuple(rows[10])[1:7] == (5, 2, 1, 3, "mit", "mit")
