@@ -2,7 +2,8 @@
 
 A corpus folder holds the Parquet tables ``documents`` (``doc_id``, ``text``, ``lang``,
 ``source``, ``n_chars``), ``labels`` (``doc_id``, ``quality``, ``toxic``), ``pages``
-(``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``). Vocabulary
+(``page_id``, ``url``, ``html``), ``embeddings`` (``vec_id``, ``embedding``) and
+``benchmark`` (``item_id``, ``text``). Vocabulary
 files are looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -17,9 +18,12 @@ from meteoflow.llm import (
     byte_bpe,
     curve_packing,
     dart_minhash,
+    decontamination,
     grace_dedup,
     language,
+    lexical_search,
     licences,
+    periodic_runs,
     quality,
     sharding,
     voronoi_knn,
@@ -143,3 +147,43 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document."""
     return predict_languages(read_table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item, by the words they share."""
+    return lexical_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: the longest one, and digests of all and of what is left."""
+    found = periodic_runs.find_runs(docs)
+    longest = F.get(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                                 .when(a["start"] != b["start"], a["start"] - b["start"])
+                                 .otherwise(a["period"] - b["period"]).cast("int")), 0)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    by_start = F.array_join(lines, "")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(by_start, 256).alias("runs_sha256"),
+        "collapsed_sha256",
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in passages of benchmark items, and these items."""
+    found = decontamination.find_passages(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    ).withColumn("n_hit", decontamination.covered_words())
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
