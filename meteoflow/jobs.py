@@ -17,16 +17,19 @@ from meteoflow import schemas
 from meteoflow.operators import (
     diagnostics,
     enrich,
+    history,
     marts,
     narrative_model,
     narratives,
+    nearest,
     number_check,
     observations,
     quality,
+    records,
     replies,
     staging,
 )
-from meteoflow.plans import loading, narrate, stages
+from meteoflow.plans import loading, loads, narrate, stages
 from meteoflow.plans import models as plan_models
 from meteoflow.plans.narrate import NarrativeStore
 from meteoflow.session import new_work_folder
@@ -503,3 +506,55 @@ def inventory_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_station_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The month's weather per configured station: days, mean and extreme temperatures, rain, snow."""
     return marts.monthly_station_summary(_models(spark, folder).mart_daily_weather)
+
+
+# ---------------------------------------------------------------------------
+# Later loads, the station record and substitutes
+# ---------------------------------------------------------------------------
+
+
+def station_day_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The values each station, day and element took across successive loads.
+
+    Shows how the largest-value rule settled late and re-sent lines.
+    """
+    inputs = _inputs(spark, folder)
+    return history.station_day_history(
+        loads.valid_observations_of_all_loads(inputs), history.load_numbers(inputs.later_lines)
+    )
+
+
+def narrative_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored narratives whose mart row changed after they were generated.
+
+    Narratives are never refreshed when a measurement changes, so these may be wrong.
+    """
+    inputs = _inputs(spark, folder)
+    valid = enrich.with_scaled_values(loads.valid_observations_of_all_loads(inputs), inputs.element_codes)
+    return history.narrative_freshness(inputs.narrative_log, history.measure_changes(valid))
+
+
+def days_against_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reported day beside the station's days of the same month before the report window.
+
+    Shows unusual days: how many earlier ones were at least as hot, as cold and as wet.
+    """
+    # Days are independent of each other, so one mart holds the report and the record.
+    whole = plan_models.models_from_inputs(_inputs(spark, folder), start_date=dt.date.min)
+    return records.days_against_record(whole.mart_daily_weather, observations.DEFAULT_START_DATE)
+
+
+def substitute_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest station for each element that a configured station lacks in the report window.
+
+    Helps to complete the watch list.
+    """
+    m = _models(spark, folder)
+    return nearest.substitute_stations(
+        m.stg_configured_stations,
+        m.stg_stations,
+        m.stg_inventory,
+        _inputs(spark, folder).element_codes,
+        observations.DEFAULT_START_DATE.year,
+        observations.DEFAULT_END_DATE.year,
+    )

@@ -116,6 +116,16 @@ def _in_range(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     return rows.join(ranges, condition)
 
 
+def in_reported_range(stg_observations: DataFrame, int_station_elements: DataFrame) -> DataFrame:
+    """Observations of target stations in an inventory range of their station and element.
+
+    Unlike :func:`inventory_range_join`, a station configured or listed more than once adds
+    nothing, and all columns of the observations stay.
+    """
+    ranges = measured(_range_side(int_station_elements).distinct())
+    return _in_range(stg_observations, ranges).select(*stg_observations.columns)
+
+
 def station_ranges(int_target_stations: DataFrame, int_station_elements: DataFrame) -> DataFrame:
     """Each target with every inventory range of its station, whatever city the range was listed for."""
     ranges = _range_side(int_station_elements)
@@ -154,6 +164,11 @@ def element_lookup(rows: DataFrame, elements: DataFrame) -> DataFrame:
     ).drop("_m_element", "scale_factor")
 
 
+def with_scaled_values(rows: DataFrame, element_codes: DataFrame) -> DataFrame:
+    """:func:`element_lookup` with the lookup as it is stored."""
+    return element_lookup(rows, _element_side(element_codes))
+
+
 def quality_lookup(rows: DataFrame, flags: DataFrame) -> DataFrame:
     """Left join to the flag lookup, and the quality verdict.
 
@@ -175,7 +190,7 @@ def weather_observations(
     ``ranges`` are the :func:`station_ranges`, stored if the join is to be planned by their size.
     """
     in_range = _in_range(stg_observations, ranges).select(*OBSERVATION_COLUMNS, "city", "station_name")
-    looked_up = element_lookup(in_range, _element_side(element_codes))
+    looked_up = with_scaled_values(in_range, element_codes)
     return quality_lookup(looked_up, _flag_side(flag_codes)).select(*WEATHER_OBSERVATION_COLUMNS)
 
 

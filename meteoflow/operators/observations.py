@@ -9,6 +9,7 @@ they are classified, so one malformed line never fails a whole load.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,15 +47,20 @@ def configured_files(watch_list: DataFrame) -> DataFrame:
     return watch_list.select(station_file_name(F.col("station_id")).alias("source_file"))
 
 
-def observation_lines(reading_lines: DataFrame, watch_list: DataFrame) -> DataFrame:
+def observation_lines(
+    reading_lines: DataFrame, watch_list: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Lines of the configured stations' files, once per watch-list row naming the file.
 
+    ``keep`` names further columns of the lines, such as the time of their load; the
+    functions below pass them on.
+
     Lines of unconfigured files are dropped by an equi-join on the file name; a
     station listed twice is read twice, and every duplicate line stays.
     """
     # Decided on the scan itself, before any join adds shuffle stages.
     spread_to = spread_target(reading_lines)
-    lines = reading_lines.join(configured_files(watch_list), "source_file").select("source_file", "line")
+    lines = reading_lines.join(configured_files(watch_list), "source_file").select("source_file", "line", *keep)
     return lines.repartition(spread_to) if spread_to else lines
 
 
@@ -106,6 +112,7 @@ def classify_lines(
     lines: DataFrame,
     start_date: dt.date = DEFAULT_START_DATE,
     end_date: dt.date = DEFAULT_END_DATE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Type every line and label it ``typed``, ``outside_window`` or a reject reason.
 
@@ -120,6 +127,7 @@ def classify_lines(
     fields = with_fields(lines).select(
         "source_file",
         "line",
+        *keep,
         F.col("n_fields").cast("int").alias("n_fields"),
         *[_field(i).alias(f"f_{name}") for i, name in enumerate(schemas.OBSERVATION_FIELDS)],
     )
@@ -129,7 +137,7 @@ def classify_lines(
         padded_integer_or_null(F.col("f_value"), "bigint").alias("value"),
     )
     typed = fields.select(F.inline(F.array(parsed)))
-    in_window = F.col("date").between(F.lit(start_date), F.lit(end_date))
+    in_window = F.col("date").between(*(F.lit(day.isoformat()).cast("date") for day in (start_date, end_date)))
     status = (
         F.when(F.col("date").isNull(), F.lit(BAD_DATE))
         .when(~in_window, F.lit(OUTSIDE_WINDOW))
@@ -147,7 +155,7 @@ def date_window(classified: DataFrame) -> DataFrame:
     ).select("source_file", "line", F.col("date").alias("observation_date"))
 
 
-def type_observations(classified: DataFrame) -> DataFrame:
+def type_observations(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The raw observation table: typed lines inside the window.
 
     Station id and element stay exactly as written; empty flag and time fields
@@ -162,6 +170,7 @@ def type_observations(classified: DataFrame) -> DataFrame:
             F.nullif(F.col(f"f_{name}"), F.lit("")).alias(name)
             for name in ("mflag", "qflag", "sflag", "obs_time")
         ],
+        *keep,
     )
 
 

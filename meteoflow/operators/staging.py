@@ -6,6 +6,8 @@ duplicates included.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,11 @@ from meteoflow.functions.parsing import decimal_or_null, integer_or_null
 from meteoflow.functions.text import blank_to_null, trimmed_or_null
 
 
-def stg_observations(raw_observations: DataFrame) -> DataFrame:
+def stg_observations(raw_observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Clean raw observations: trim text, blanks to NULL, value narrowed to 32 bits.
 
     The station id is trimmed but a blank id stays ``''``; the element keeps its
-    case; a value outside the 32-bit range becomes NULL.
+    case; a value outside the 32-bit range becomes NULL. Columns in ``keep`` pass unchanged.
     """
     return raw_observations.select(
         F.trim("station_id").alias("station_id"),
@@ -28,6 +30,7 @@ def stg_observations(raw_observations: DataFrame) -> DataFrame:
         trimmed_or_null(F.col("qflag")).alias("quality_flag"),
         trimmed_or_null(F.col("sflag")).alias("source_flag"),
         trimmed_or_null(F.col("obs_time")).alias("observation_time"),
+        *keep,
     )
 
 

@@ -19,6 +19,9 @@ READING_LINES = T.StructType(
     ]
 )
 
+# Observation lines delivered later; lines with one ``loaded_at`` form one load.
+LATER_LINES = T.StructType([T.StructField("loaded_at", T.TimestampNTZType()), *READING_LINES])
+
 # A fixed-width text file read line by line.
 TEXT_LINES = T.StructType([T.StructField("line", T.StringType())])
 

@@ -16,6 +16,7 @@ from meteoflow import schemas
 # Table name -> declared schema.
 INPUT_TABLES = {
     "reading_lines": schemas.READING_LINES,
+    "later_lines": schemas.LATER_LINES,
     "station_lines": schemas.TEXT_LINES,
     "inventory_lines": schemas.TEXT_LINES,
     "country_lines": schemas.TEXT_LINES,
@@ -64,6 +65,10 @@ class LandedInputs:
     def reading_lines(self) -> DataFrame:
         return self._read("reading_lines")
 
+    @cached_property
+    def later_lines(self) -> DataFrame:
+        return self._read("later_lines")
+
     @cached_property
     def station_lines(self) -> DataFrame:
         return self._read("station_lines")

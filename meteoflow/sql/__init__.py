@@ -19,6 +19,14 @@ def over_chain(select_sql: str) -> str:
     return f"{WEATHER_CHAIN}\n{select_sql}"
 
 
+ALL_LOADS = (_HERE / "all_loads.sql").read_text()
+
+
+def over_all_loads(select_sql: str) -> str:
+    """A complete statement over the relation chain and the valid values of all loads."""
+    return f"{WEATHER_CHAIN},\n{ALL_LOADS}\n{select_sql}"
+
+
 def _relation(name: str) -> str:
     return over_chain(f"SELECT * FROM {name}")
 
@@ -111,3 +119,62 @@ LOAD_RAW_TABLES = over_chain(
     )
 )
 STORED_NARRATIVE_LOG = "SELECT * FROM narrative_log"
+
+# Later loads, the station record and substitutes.
+_IN_WINDOW = "observation_date BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'"
+STATION_DAY_HISTORY = over_all_loads(
+    "SELECT station_id, observation_date, element, load_number, loaded_at, "
+    "count(DISTINCT raw_value) AS n_values, min(raw_value) AS min_raw_value, max(raw_value) AS max_raw_value, "
+    "(SELECT max(raw_value) FROM valid_values e WHERE e.station_id = v.station_id AND e.element = v.element "
+    "AND e.observation_date = v.observation_date AND e.load_number < v.load_number) AS previous_value, "
+    "(SELECT max(raw_value) FROM valid_values e WHERE e.station_id = v.station_id AND e.element = v.element "
+    "AND e.observation_date = v.observation_date AND e.load_number <= v.load_number) AS settled_value "
+    f"FROM valid_values v WHERE {_IN_WINDOW} GROUP BY ALL"
+)
+NARRATIVE_FRESHNESS = over_all_loads(
+    ", n AS (SELECT *, row_number() OVER () AS id FROM narrative_log WHERE narrative IS NOT NULL), "
+    "m AS (SELECT * FROM (VALUES (1, 'TMAX', 'tmax_c'), (2, 'TMIN', 'tmin_c'), (3, 'TAVG', 'tavg_c'), "
+    "(4, 'PRCP', 'precipitation_mm'), (5, 'SNOW', 'snowfall_mm'), (6, 'SNWD', 'snow_depth_mm'), "
+    "(7, 'AWND', 'avg_wind_speed_ms')) AS t(place, element, measure)), "
+    # What each narrative's mart row held when the narrative was generated, per measure.
+    "held AS (SELECT id, element, max(amount) AS amount FROM n JOIN valid_values v USING (station_id, observation_date) "
+    "WHERE loaded_at IS NULL OR loaded_at <= generated_at GROUP BY id, element), "
+    "changed AS (SELECT id, place, measure, min(loaded_at) AS first_at FROM n JOIN valid_values v USING (station_id, observation_date) "
+    "JOIN m USING (element) LEFT JOIN held h USING (id, element) "
+    "WHERE loaded_at > generated_at AND (v.amount > h.amount OR (h.amount IS NULL AND v.amount IS NOT NULL)) "
+    "GROUP BY id, place, measure "
+    "UNION ALL SELECT id, 0, NULL, min(loaded_at) FROM n JOIN valid_values USING (station_id, observation_date) "
+    "WHERE id NOT IN (SELECT id FROM held) GROUP BY id) "
+    "SELECT city, station_id, observation_date, model_name, generated_at, "
+    "coalesce(list(measure ORDER BY place) FILTER (WHERE measure IS NOT NULL), []) AS changed_measures, min(first_at) AS first_changed_at "
+    f"FROM n JOIN changed USING (id) WHERE {_IN_WINDOW} "
+    "GROUP BY id, city, station_id, observation_date, model_name, generated_at"
+)
+DAYS_AGAINST_RECORD = over_all_loads(
+    ", days AS (SELECT city, station_id, station_name, observation_date, "
+    "max(amount) FILTER (WHERE element = 'TMAX') AS hot, max(amount) FILTER (WHERE element = 'TMIN') AS cold, "
+    "max(amount) FILTER (WHERE element = 'PRCP') AS wet FROM valid_values "
+    "JOIN watch_list USING (station_id) JOIN stg_stations USING (station_id) "
+    "WHERE load_number = 0 AND observation_date <= DATE '2025-12-31' GROUP BY ALL) "
+    "SELECT d.city, d.station_id, d.station_name, d.observation_date, count(p.observation_date) AS n_past_days, "
+    "avg(p.hot) AS normal_tmax_c, avg(p.cold) AS normal_tmin_c, avg(p.wet) AS normal_precipitation_mm, "
+    "CASE WHEN d.hot IS NOT NULL THEN count(*) FILTER (WHERE p.hot >= d.hot) END AS n_as_hot, "
+    "CASE WHEN d.cold IS NOT NULL THEN count(*) FILTER (WHERE p.cold <= d.cold) END AS n_as_cold, "
+    "CASE WHEN d.wet IS NOT NULL THEN count(*) FILTER (WHERE p.wet >= d.wet) END AS n_as_wet "
+    "FROM days d LEFT JOIN days p ON p.city = d.city AND p.station_id = d.station_id "
+    "AND p.station_name = d.station_name AND month(p.observation_date) = month(d.observation_date) "
+    "AND p.observation_date < DATE '2024-01-01' WHERE d.observation_date >= DATE '2024-01-01' "
+    "GROUP BY d.city, d.station_id, d.station_name, d.observation_date, d.hot, d.cold, d.wet"
+)
+SUBSTITUTE_STATIONS = over_chain(
+    ", covers AS (SELECT DISTINCT station_id, element FROM stg_inventory WHERE first_year <= 2024 AND last_year >= 2025), "
+    "places AS (SELECT DISTINCT station_id, radians(latitude) AS lat, radians(longitude) AS lon FROM stg_stations "
+    "WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180), "
+    "wanted AS (SELECT station_id, lat, lon, element FROM places, (SELECT DISTINCT element FROM element_codes) "
+    "WHERE station_id IN (SELECT station_id FROM watch_list) AND (station_id, element) NOT IN (SELECT (station_id, element) FROM covers)), "
+    "pairs AS (SELECT w.station_id, w.element, p.station_id AS substitute_id, 12742 * asin(sqrt(least(1, "
+    "pow(sin((p.lat - w.lat) / 2), 2) + cos(w.lat) * cos(p.lat) * pow(sin((p.lon - w.lon) / 2), 2)))) AS distance_km "
+    "FROM wanted w LEFT JOIN (covers JOIN places USING (station_id)) p ON p.element = w.element) "
+    "SELECT station_id, element, arg_min(substitute_id, (distance_km, substitute_id)) AS substitute_id, "
+    "min(distance_km) AS distance_km FROM pairs GROUP BY station_id, element"
+)

@@ -29,6 +29,10 @@ CASES = {
     "load_raw_tables": sql.LOAD_RAW_TABLES,
     "full_refresh_sink": sql.TYPE_OBSERVATIONS,
     "ensure_table": sql.STORED_NARRATIVE_LOG,
+    "station_day_history": sql.STATION_DAY_HISTORY,
+    "narrative_freshness": sql.NARRATIVE_FRESHNESS,
+    "days_against_record": sql.DAYS_AGAINST_RECORD,
+    "substitute_stations": sql.SUBSTITUTE_STATIONS,
 }
 
 
