@@ -17,8 +17,8 @@ COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# An integer with optional surrounding whitespace; group 1 is the integer.
-PADDED_INTEGER_PATTERN = r"^\s*([+-]?[0-9]+)\s*\z"
+# An integer with optional surrounding whitespace of any kind; group 1 is the integer.
+PADDED_INTEGER_PATTERN = r"(?U)^\s*([+-]?[0-9]+)\s*\z"
 
 
 def compact_date(text: Column) -> Column:

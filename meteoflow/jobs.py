@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +33,7 @@ from meteoflow.plans import models as plan_models
 from meteoflow.plans.narrate import NarrativeStore
 from meteoflow.session import new_work_folder
 from meteoflow.sinks import tables
+from meteoflow.sinks.observations import load_lines, read_typed
 from meteoflow.sinks.tables import overwrite_table
 from meteoflow.sources import fixed_width
 from meteoflow.sources.tables import LandedInputs
@@ -80,9 +80,17 @@ def date_window(spark: SparkSession, folder: str) -> DataFrame:
     return _load(spark, folder).in_window
 
 
-def type_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw observation table, typed leniently."""
-    return _load(spark, folder).typed
+def type_observations(
+    spark: SparkSession, folder: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Type the observation lines into the table at ``target`` and read it back.
+
+    Lenient mode sets lines that cannot be typed aside in the quarantine beside it (see
+    :func:`meteoflow.sinks.observations.read_rejects`); strict mode fails if there is any.
+    """
+    target = target or new_work_folder(spark, "typed-observations")
+    load_lines(_load(spark, folder).classified, target, strict)
+    return read_typed(spark, target)
 
 
 def observation_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,25 +204,15 @@ def repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _stored_models(spark: SparkSession, folder: str, label: str) -> tuple[str, plan_models.WeatherModels]:
-    """Store the typed observations once, then build and store the models from them.
-
-    Landed lines are scanned and parsed once; the intermediate observations and
-    the mart are stored too, so every check reads stored tables.
-    """
-    warehouse = new_work_folder(spark, label)
-    raw = plan_models.raw_tables_from_inputs(_inputs(spark, folder))
-    # Only the observation table is large; the lists and lookups stay lazy.
-    path = loading.raw_path(warehouse, "raw_observations")
-    tables.overwrite_observations(raw.raw_observations, path)
-    raw.raw_observations = tables.read_table(spark, path, schemas.RAW_OBSERVATIONS)
-    return warehouse, loading.store_models(spark, plan_models.build_models(raw), warehouse)
+def _checked_relations(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The relations with declared checks; mart rows are counted with the observations."""
+    m = _models(spark, folder)
+    return {name: getattr(m, name) for name in plan_models.MODEL_NAMES if name != quality.MART_RELATION}
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """NULL counts of the 22 columns declared never NULL, over stored relations."""
-    _, stored = _stored_models(spark, folder, "not-null-check")
-    return quality.check_not_null(stored.as_dict())
+    """NULL counts of the 22 columns declared never NULL."""
+    return quality.check_not_null(_checked_relations(spark, folder))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,13 +256,13 @@ def check_station_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All 27 checks over stored relations; the report is stored and returned.
+    """All 27 checks; the report is stored and returned.
 
-    The raw tables, the intermediate observations and the mart are written
-    once, so every check reads stored tables instead of recomputing the chain.
+    Only counts are kept: the observations and the mart are checked in one pass.
     """
-    warehouse, stored = _stored_models(spark, folder, "quality-report")
-    return stages.store_quality_report(spark, stored, warehouse)
+    return stages.store_quality_report(
+        spark, _checked_relations(spark, folder), new_work_folder(spark, "quality-report")
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -448,13 +446,10 @@ def full_refresh_sink(spark: SparkSession, folder: str, target: str | None = Non
     second write does not add rows. The table is stored partitioned by year.
     """
     target = target or loading.raw_path(new_work_folder(spark, "full-refresh"), "raw_observations")
-    # Both writes take the same rows; keep them so the landed lines are parsed once.
-    current = _load(spark, folder).typed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in range(2):
-            tables.overwrite_observations(current, target)
-    finally:
-        current.unpersist()
+    # Both writes take the same stored rows, so the landed lines are parsed once.
+    current = type_observations(spark, folder)
+    for _ in range(2):
+        tables.overwrite_observations(current, target)
     return tables.read_table(spark, target, schemas.RAW_OBSERVATIONS)
 
 

@@ -155,23 +155,27 @@ def date_window(classified: DataFrame) -> DataFrame:
     ).select("source_file", "line", F.col("date").alias("observation_date"))
 
 
-def type_observations(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The raw observation table: typed lines inside the window.
-
-    Station id and element stay exactly as written; empty flag and time fields
-    become NULL while a lone space is kept.
-    """
-    return classified.where(F.col("status") == TYPED).select(
+def raw_columns() -> list[Column]:
+    """The columns of the raw observation table, given the parsed fields of a typed line."""
+    return [
         F.col("f_station_id").alias("station_id"),
-        "date",
+        F.col("date"),
         F.col("f_element").alias("element"),
-        "value",
+        F.col("value"),
         *[
             F.nullif(F.col(f"f_{name}"), F.lit("")).alias(name)
             for name in ("mflag", "qflag", "sflag", "obs_time")
         ],
-        *keep,
-    )
+    ]
+
+
+def type_observations(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The raw observation table: typed lines inside the window.
+
+    Station id and element stay exactly as written; empty flag and time fields
+    become NULL while a lone space is kept.
+    """
+    return classified.where(F.col("status") == TYPED).select(*raw_columns(), *keep)
 
 
 def observation_rejects(classified: DataFrame) -> DataFrame:

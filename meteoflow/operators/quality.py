@@ -53,6 +53,7 @@ DOMAIN_CHECKS = (
     ("non_negative", "normalized_value"),
 )
 DOMAIN_RELATION = "int_weather_observations"
+MART_RELATION = "mart_daily_weather"
 
 
 class QualityGateError(RuntimeError):
@@ -104,18 +105,40 @@ def _fused_counts(relation: str, df: DataFrame) -> DataFrame:
     aggregated = df.agg(
         *[F.count_if(c.condition).alias(f"_c{i}") for i, c in enumerate(counts)]
     )
-    entries = F.array(
+    return aggregated.select(F.inline(_entries(relation, counts, "_c")))
+
+
+def _observation_and_mart_counts(weather_observations: DataFrame) -> DataFrame:
+    """The checks on the intermediate observations and on the mart that they give, in one pass.
+
+    Observations are grouped as for the mart; a group with a valid row is a row of the mart.
+    """
+    own, marts = _relation_counts(DOMAIN_RELATION), _relation_counts(MART_RELATION)
+    groups = weather_observations.groupBy(*schemas.MART_KEYS).agg(
+        *[F.count_if(c.condition).alias(f"_n{i}") for i, c in enumerate(own)],
+        F.max("is_quality_valid").alias("_in_mart"),
+    )
+    totals = groups.agg(
+        *[F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias(f"_c{i}") for i in range(len(own))],
+        *[F.count_if(F.col("_in_mart") & c.condition).alias(f"_m{i}") for i, c in enumerate(marts)],
+    )
+    entries = F.concat(_entries(DOMAIN_RELATION, own, "_c"), _entries(MART_RELATION, marts, "_m"))
+    return totals.select(F.inline(entries))
+
+
+def _entries(relation: str, counts: list[_Count], prefix: str) -> Column:
+    """One record per check from the columns ``prefix`` with the check's number."""
+    return F.array(
         *[
             F.struct(
                 F.lit(relation).alias("relation"),
                 F.lit(c.check_name).alias("check_name"),
                 F.lit(c.column_name).alias("column_name"),
-                F.col(f"_c{i}").cast("bigint").alias("failures"),
+                F.col(f"{prefix}{i}").cast("bigint").alias("failures"),
             )
             for i, c in enumerate(counts)
         ]
     )
-    return aggregated.select(F.inline(entries))
 
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
@@ -150,13 +173,18 @@ def quality_report(relations: dict[str, DataFrame]) -> DataFrame:
     """All 27 checks: relation, check_name, column_name, failures, passed.
 
     ``relations`` maps the staging, intermediate and mart names to DataFrames;
-    pass stored tables to avoid recomputing the chain for every relation.
+    pass stored tables to avoid recomputing the chain for every relation. Without
+    the mart, its rows are counted together with the observations it comes from.
     """
     order = []
     for rel, _ in NOT_NULL_CHECKS:
         if rel not in order:
             order.append(rel)
-    parts = [_fused_counts(rel, relations[rel]) for rel in order]
+    if MART_RELATION in relations:
+        parts = [_fused_counts(rel, relations[rel]) for rel in order]
+    else:
+        parts = [_fused_counts(rel, relations[rel]) for rel in order if rel not in (DOMAIN_RELATION, MART_RELATION)]
+        parts.append(_observation_and_mart_counts(relations[DOMAIN_RELATION]))
     for rel, column in UNIQUE_CHECKS:
         parts.append(
             repeated_values(relations[rel], column).agg(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,14 +12,14 @@ from meteoflow import schemas
 from meteoflow.operators import enrich, marts, observations
 from meteoflow.plans.models import (
     MODEL_NAMES,
-    RAW_TABLE_NAMES,
     RawTables,
     WeatherModels,
     build_models,
     load_observation_lines,
     register_views,
 )
-from meteoflow.sinks.tables import overwrite_observations, overwrite_table, read_table
+from meteoflow.sinks.observations import load_lines, read_rejects, read_typed
+from meteoflow.sinks.tables import overwrite_table, read_table
 from meteoflow.sources import fixed_width
 from meteoflow.sources.tables import LandedInputs
 
@@ -30,7 +29,6 @@ def _text_schema(layout) -> T.StructType:
 
 
 RAW_SCHEMAS = {
-    "raw_observations": schemas.RAW_OBSERVATIONS,
     "raw_stations": _text_schema(schemas.STATION_LAYOUT),
     "raw_inventory": _text_schema(schemas.INVENTORY_LAYOUT),
     "raw_countries": _text_schema(schemas.COUNTRY_LAYOUT),
@@ -38,7 +36,6 @@ RAW_SCHEMAS = {
     "quality_flag_metadata": schemas.FLAG_CODES,
     "configured_stations": schemas.WATCH_LIST,
 }
-QUARANTINE = "observation_rejects"
 
 
 def raw_path(warehouse: str, name: str) -> str:
@@ -59,24 +56,12 @@ def load_raw_tables(
 ) -> DataFrame:
     """Replace the seven raw tables from the landed inputs; quarantine bad lines.
 
-    Only the configured stations' lines are read. Strict mode fails before any
-    write when a line cannot be typed; lenient mode stores such lines in the
-    quarantine table. Returns ``(table_name, row_count)`` read back from storage.
+    Only the configured stations' lines are read, parsed and written once. Strict mode
+    fails before any table is replaced when a line cannot be typed; lenient mode stores such
+    lines in the quarantine. Returns ``(table_name, row_count)`` read back from storage.
     """
     load = load_observation_lines(inputs.reading_lines, inputs.watch_list, start_date, end_date)
-    # Typed rows and rejects come from one classification; keep it so the
-    # landed lines are scanned once for both writes.
-    kept = load.classified.where(F.col("status") != observations.OUTSIDE_WINDOW).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        rejects = observations.observation_rejects(kept)
-        if strict:
-            observations.require_no_rejects(rejects)
-        overwrite_table(rejects, raw_path(warehouse, QUARANTINE))
-        overwrite_observations(observations.type_observations(kept), raw_path(warehouse, "raw_observations"))
-    finally:
-        kept.unpersist()
+    load_lines(load.classified, raw_path(warehouse, "raw_observations"), strict)
     others = {
         "raw_stations": fixed_width.scan_stations(inputs.station_lines),
         "raw_inventory": fixed_width.scan_inventory(inputs.inventory_lines),
@@ -92,13 +77,13 @@ def load_raw_tables(
 
 def read_raw_tables(spark: SparkSession, warehouse: str) -> RawTables:
     """The stored raw tables."""
-    return RawTables(
-        **{name: read_table(spark, raw_path(warehouse, name), RAW_SCHEMAS[name]) for name in RAW_TABLE_NAMES}
-    )
+    others = {name: read_table(spark, raw_path(warehouse, name), schema) for name, schema in RAW_SCHEMAS.items()}
+    return RawTables(raw_observations=read_typed(spark, raw_path(warehouse, "raw_observations")), **others)
 
 
 def read_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
-    return read_table(spark, raw_path(warehouse, QUARANTINE), schemas.REJECTED_LINES)
+    """Lines that the last load set aside."""
+    return read_rejects(spark, raw_path(warehouse, "raw_observations"))
 
 
 def table_counts(tables: dict[str, DataFrame], name_column: str) -> DataFrame:

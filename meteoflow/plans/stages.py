@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from meteoflow.operators import diagnostics, narratives, observations, quality
 from meteoflow.operators.narrative_model import Model
 from meteoflow.plans import loading
-from meteoflow.plans.models import WeatherModels
 from meteoflow.plans.narrate import NarrativeStore, narrate_pending
 from meteoflow.sinks.tables import overwrite_table, read_table
 from meteoflow.sources.tables import LandedInputs
@@ -38,10 +37,10 @@ def report_path(warehouse: str, name: str) -> str:
     return f"{warehouse}/reports/{name}"
 
 
-def store_quality_report(spark: SparkSession, models: WeatherModels, warehouse: str) -> DataFrame:
-    """Evaluate all checks on ``models``, store the report and return the stored copy."""
+def store_quality_report(spark: SparkSession, relations: dict[str, DataFrame], warehouse: str) -> DataFrame:
+    """Evaluate all checks on ``relations``, store the report and return the stored copy."""
     path = report_path(warehouse, "quality_report")
-    overwrite_table(quality.quality_report(models.as_dict()), path)
+    overwrite_table(quality.quality_report(relations), path)
     return read_table(spark, path, QUALITY_REPORT)
 
 
@@ -100,7 +99,7 @@ def run_all_stages(
         state["models"] = loading.build_stored_models(spark, warehouse)
 
     def check() -> None:
-        report = store_quality_report(spark, state["models"], warehouse)
+        report = store_quality_report(spark, state["models"].as_dict(), warehouse)
         outcome.quality_report = report
         quality.require_passed([r.asDict() for r in report.collect()])
 
