@@ -28,7 +28,7 @@ from meteoflow.operators import (
     replies,
     staging,
 )
-from meteoflow.plans import loading, loads, narrate, stages
+from meteoflow.plans import incremental, loading, loads, narrate, stages
 from meteoflow.plans import models as plan_models
 from meteoflow.plans.narrate import NarrativeStore
 from meteoflow.session import new_work_folder
@@ -553,3 +553,18 @@ def substitute_stations(spark: SparkSession, folder: str) -> DataFrame:
         observations.DEFAULT_START_DATE.year,
         observations.DEFAULT_END_DATE.year,
     )
+
+
+def change_report_window(
+    spark: SparkSession,
+    folder: str,
+    start_date: dt.date = dt.date(1990, 1, 1),
+    end_date: dt.date = dt.date(2026, 12, 31),
+) -> DataFrame:
+    """Move the stored mart to another report window, here the stations' whole record."""
+    inputs = _inputs(spark, folder)
+    work = new_work_folder(spark, "report-window")
+    mart = f"{work}/mart_daily_weather"
+    incremental.store_daily_mart(spark, inputs, mart)
+    incremental.move_report_window(spark, inputs, mart, f"{work}/observations", start_date, end_date)
+    return incremental.read_mart(spark, mart)

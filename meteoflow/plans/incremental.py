@@ -11,13 +11,18 @@ same mart.
 The stored mart is partitioned by observation month and a station bucket; a
 refresh rewrites only the partitions its new lines touch, through dynamic
 partition overwrite. That deletes each partition before its new copy is in place,
-so the merged copy is noted in the mart's folder first; a refresh that finds such
+so the merged copy is noted beside the mart first; a refresh that finds such
 a note puts that copy in place before it does anything else.
+
+The report window is noted beside the mart, too, and holds for all later refreshes.
+Moving it computes only the days that come in; the other days keep their rows, and
+days outside the new window go.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +31,9 @@ from pyspark.sql import types as T
 
 from meteoflow import schemas
 from meteoflow.operators import observations
-from meteoflow.plans.models import models_from_inputs
+from meteoflow.plans.models import build_models, load_observation_lines, models_from_inputs, raw_tables_from_inputs
 from meteoflow.session import new_work_folder
+from meteoflow.sinks.observations import overwrite_lines, read_typed
 from meteoflow.sinks.tables import overwrite_table, read_table
 from meteoflow.sources.tables import LandedInputs
 
@@ -67,12 +73,12 @@ def _stored_or_none(spark: SparkSession, path: str, schema: T.StructType | str =
 
 
 def _note(spark: SparkSession, path: str, name: str, value: str | None) -> None:
-    """Keep one value in the mart's folder, where readers of the mart do not see it."""
-    overwrite_table(spark.createDataFrame([(value,)], "value string").coalesce(1), f"{path}/_{name}")
+    """Keep one value beside the mart, where it stays when the mart is replaced."""
+    overwrite_table(spark.createDataFrame([(value,)], "value string").coalesce(1), f"{path}_notes/{name}")
 
 
 def _noted(spark: SparkSession, path: str, name: str) -> str | None:
-    notes = _stored_or_none(spark, f"{path}/_{name}", "value string")
+    notes = _stored_or_none(spark, f"{path}_notes/{name}", "value string")
     row = notes.first() if notes is not None else None
     return row["value"] if row else None
 
@@ -86,8 +92,36 @@ def _replace_partitions(merged: DataFrame, path: str) -> None:
     )
 
 
+def report_window(spark: SparkSession, path: str) -> tuple[dt.date, dt.date]:
+    """First and last day of the window that the mart at ``path`` reports."""
+    noted = _noted(spark, path, "window")
+    if not noted:
+        return observations.DEFAULT_START_DATE, observations.DEFAULT_END_DATE
+    start, end = map(dt.date.fromisoformat, json.loads(noted))
+    return start, end
+
+
+def _note_window(spark: SparkSession, path: str, start_date: dt.date, end_date: dt.date) -> None:
+    _note(spark, path, "window", json.dumps([start_date.isoformat(), end_date.isoformat()]))
+
+
+def held_window(
+    spark: SparkSession, path: str, start_date: dt.date, end_date: dt.date
+) -> tuple[dt.date, dt.date]:
+    """The window of the mart at ``path``; without one yet, the given dates become its window."""
+    if not _noted(spark, path, "window"):
+        _note_window(spark, path, start_date, end_date)
+    return report_window(spark, path)
+
+
 def _put_in_place(spark: SparkSession, path: str) -> None:
-    """Replace partitions by the noted merged copy, if one is noted."""
+    """Finish what a stopped run noted: a move to another window, or merged partitions."""
+    moved = _noted(spark, path, "moved")
+    if moved:
+        copy, start, end = json.loads(moved)
+        overwrite_table(spark.read.schema(PARTITIONED_MART).parquet(copy), path, PARTITION_COLUMNS)
+        _note_window(spark, path, dt.date.fromisoformat(start), dt.date.fromisoformat(end))
+        _note(spark, path, "moved", None)
     merged_path = _noted(spark, path, "merged")
     if merged_path:
         _replace_partitions(spark.read.schema(PARTITIONED_MART).parquet(merged_path), path)
@@ -172,8 +206,12 @@ def store_daily_mart(
     start_date: dt.date = observations.DEFAULT_START_DATE,
     end_date: dt.date = observations.DEFAULT_END_DATE,
 ) -> None:
-    """Build the mart over all landed lines of ``inputs`` and store it at ``path``."""
+    """Build the mart over all landed lines of ``inputs`` and store it at ``path``.
+
+    Later refreshes keep to the window from ``start_date`` to ``end_date``.
+    """
     write_mart(models_from_inputs(inputs, start_date, end_date).mart_daily_weather, path, buckets)
+    _note_window(spark, path, start_date, end_date)
 
 
 def refresh_daily_mart(
@@ -182,9 +220,49 @@ def refresh_daily_mart(
     path: str,
     buckets: int = DEFAULT_BUCKETS,
     work_folder: str | None = None,
-    start_date: dt.date = observations.DEFAULT_START_DATE,
-    end_date: dt.date = observations.DEFAULT_END_DATE,
 ) -> None:
-    """Merge the station days touched by the new lines of ``new_inputs`` into the stored mart."""
-    delta = models_from_inputs(new_inputs, start_date, end_date).mart_daily_weather
+    """Merge the station days touched by the new lines of ``new_inputs`` into the stored mart.
+
+    The mart keeps its report window.
+    """
+    _put_in_place(spark, path)
+    delta = models_from_inputs(new_inputs, *report_window(spark, path)).mart_daily_weather
     upsert_mart(spark, delta, path, buckets, work_folder)
+
+
+def move_report_window(
+    spark: SparkSession,
+    inputs: LandedInputs,
+    path: str,
+    lines_path: str,
+    start_date: dt.date,
+    end_date: dt.date,
+) -> None:
+    """Let the mart stored at ``path`` report the days from ``start_date`` to ``end_date``.
+
+    ``inputs`` hold all lines landed so far. They are classified for the new window and stored
+    at ``lines_path``: typed rows, and the quarantine of the lines it rejects. The mart is
+    computed for the days that the old window did not have; days in both windows keep their
+    rows, days outside the new one are removed. A second run with the same dates changes
+    nothing, and a stopped run is finished by the next one or by a refresh.
+    """
+    if start_date > end_date:
+        raise ValueError(f"the report window ends before it starts: {start_date} to {end_date}")
+    _put_in_place(spark, path)
+    held = report_window(spark, path)
+    overwrite_lines(load_observation_lines(inputs.reading_lines, inputs.watch_list, start_date, end_date).classified, lines_path)
+    if held == (start_date, end_date):
+        return
+    raw = raw_tables_from_inputs(inputs, start_date, end_date)
+    raw.raw_observations = read_typed(spark, lines_path).where(~F.col("date").between(*held))
+    buckets = int(_noted(spark, path, "buckets") or DEFAULT_BUCKETS)
+    stored = spark.read.schema(PARTITIONED_MART).parquet(path)
+    kept = stored.where(
+        F.col("observation_month").between(f"{start_date:%Y-%m}", f"{end_date:%Y-%m}")
+        & F.col("observation_date").between(start_date, end_date)
+    )
+    added = with_partitions(build_models(raw).mart_daily_weather, buckets)
+    copy = new_work_folder(spark, "moved-mart")
+    overwrite_table(kept.unionByName(added).hint("rebalance", *PARTITION_COLUMNS), copy)
+    _note(spark, path, "moved", json.dumps([copy, start_date.isoformat(), end_date.isoformat()]))
+    _put_in_place(spark, path)

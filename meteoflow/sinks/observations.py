@@ -50,7 +50,8 @@ def read_typed(spark: SparkSession, path: str) -> DataFrame:
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine stored at ``path``: rejected lines with the reason."""
     stored = spark.read.schema(T.StructType([*schemas.READING_LINES, _OUTCOME])).parquet(path)
-    return stored.where(F.col("outcome") != observations.TYPED).withColumnRenamed("outcome", "reason")
+    rejected = stored.where(F.col("outcome") != observations.TYPED)
+    return rejected.select(*schemas.READING_LINES.names, F.col("outcome").alias("reason"))
 
 
 def load_lines(classified: DataFrame, path: str, strict: bool = False) -> None:

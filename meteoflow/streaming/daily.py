@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoflow.operators import observations
-from meteoflow.plans.incremental import DEFAULT_BUCKETS, upsert_mart
+from meteoflow.plans.incremental import DEFAULT_BUCKETS, held_window, upsert_mart
 from meteoflow.plans.models import load_observation_lines, models_from_inputs
 from meteoflow.sinks.tables import overwrite_table
 from meteoflow.sources.tables import LandedInputs
@@ -91,13 +91,15 @@ def start_daily_weather_stream(
     ``inputs`` supplies the fixed tables (watch list, station and inventory
     lines, lookups); its observation lines are ignored. The station-side
     relations are stored once when the stream starts.
+
+    A mart that is there already keeps its report window, also when that is moved while the
+    stream runs; ``start_date`` and ``end_date`` count for a new one.
     """
     static = store_static_relations(inputs, work_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_lines_into_mart(
-            batch, batch_id, inputs, mart_path, quarantine_dir, work_dir, buckets, static, start_date, end_date
-        )
+        window = held_window(spark, mart_path, start_date, end_date)
+        merge_lines_into_mart(batch, batch_id, inputs, mart_path, quarantine_dir, work_dir, buckets, static, *window)
 
     writer = (
         read_landing_stream(spark, landing_dir, max_files_per_trigger)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meteoflow.plans import incremental
 from meteoflow.plans.incremental import read_mart, refresh_daily_mart, store_daily_mart
 from meteoflow.plans.models import load_observation_lines, models_from_inputs
+from meteoflow.sinks.observations import read_rejects
 from meteoflow.sources.tables import LandedInputs
 from meteoflow.streaming.daily import start_daily_weather_stream
 from meteoflow.streaming.observations import (
@@ -102,7 +103,7 @@ def test_every_mart_follows_the_report_window(spark, tmp_path):
     paths = [str(tmp_path / name) for name in ("stored", "refreshed", "streamed")]
     store_daily_mart(spark, inputs, paths[0], **window)
     store_daily_mart(spark, inputs.with_reading_lines(inputs.reading_lines.limit(0)), paths[1], **window)
-    refresh_daily_mart(spark, inputs, paths[1], **window)
+    refresh_daily_mart(spark, inputs, paths[1])
     _land(inputs.reading_lines, str(tmp_path / "landing"), 1)
     folders = [str(tmp_path / name) for name in ("quarantine", "checkpoint", "work")]
     start_daily_weather_stream(
@@ -132,3 +133,42 @@ def test_refresh_completes_an_interrupted_one(spark, tmp_path, inputs, batch_mar
     # The next refresh asks for other buckets; the stored ones stay.
     refresh_daily_mart(spark, inputs.with_reading_lines(_split(lines, 2, 1)), path, buckets=7)
     assert as_multiset(read_mart(spark, path).collect()) == batch_mart
+
+
+WHOLE_RECORD = day("1990-01-01"), day("2026-12-31")
+
+
+def test_moved_window_gives_the_marts_of_both_windows(spark, tmp_path, inputs, batch_mart):
+    path, lines = str(tmp_path / "mart"), str(tmp_path / "observations")
+    default = incremental.report_window(spark, path)
+    store_daily_mart(spark, inputs, path)
+    whole = as_multiset(models_from_inputs(inputs, *WHOLE_RECORD).mart_daily_weather.collect())
+    for _ in range(2):  # the second run changes nothing
+        incremental.move_report_window(spark, inputs, path, lines, *WHOLE_RECORD)
+        assert as_multiset(read_mart(spark, path).collect()) == whole
+    load = load_observation_lines(inputs.reading_lines, inputs.watch_list, *WHOLE_RECORD)
+    assert as_multiset(read_rejects(spark, lines).collect()) == as_multiset(load.rejects.collect())
+    # A refresh keeps the window, and moving back gives the mart of before.
+    refresh_daily_mart(spark, inputs, path)
+    assert as_multiset(read_mart(spark, path).collect()) == whole
+    incremental.move_report_window(spark, inputs, path, lines, *default)
+    assert as_multiset(read_mart(spark, path).collect()) == batch_mart
+
+
+def test_refresh_completes_an_interrupted_move(spark, tmp_path, inputs, monkeypatch):
+    path, lines = str(tmp_path / "mart"), str(tmp_path / "observations")
+    store_daily_mart(spark, inputs, path)
+    overwrite = incremental.overwrite_table
+
+    def stop_before_the_mart(rows, target, partition_by=()):
+        if target == path:
+            raise RuntimeError("stopped")
+        overwrite(rows, target, partition_by)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "overwrite_table", stop_before_the_mart)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.move_report_window(spark, inputs, path, lines, *WHOLE_RECORD)
+    refresh_daily_mart(spark, inputs.with_reading_lines(inputs.reading_lines.limit(0)), path)
+    whole = models_from_inputs(inputs, *WHOLE_RECORD).mart_daily_weather
+    assert as_multiset(read_mart(spark, path).collect()) == as_multiset(whole.collect())
