@@ -89,6 +89,23 @@ def template_model(prompt: str, **settings) -> str:
 REPLY_SCHEMA = "batch_no bigint, reply string, error string"
 
 
+def asker(model: Model, settings: dict | None = None) -> Callable[[str], tuple[str | None, str | None]]:
+    """A function from a prompt to the model's reply and error, one of them None.
+
+    ``settings`` (default: JSON output, temperature 0.2) are passed as keyword arguments to
+    models that accept them.
+    """
+    options = dict(GENERATION_SETTINGS if settings is None else settings) if _accepts_settings(model) else {}
+
+    def ask(prompt: str) -> tuple[str | None, str | None]:
+        try:
+            return model(prompt, **options), None
+        except Exception as exc:  # a failed request must not fail the others
+            return None, f"{type(exc).__name__}: {exc}"
+
+    return ask
+
+
 def call_model(
     prompts: DataFrame,
     model: Model,
@@ -98,28 +115,18 @@ def call_model(
     """One model call per prompt row: ``(batch_no, prompt)`` -> ``(batch_no, reply, error)``.
 
     ``partitions`` spreads the prompts over that many tasks by batch range, which
-    caps the number of concurrent calls. ``settings`` (default: JSON output,
-    temperature 0.2) are passed as keyword arguments to models that accept them.
+    caps the number of concurrent calls. For ``settings`` see :func:`asker`.
     """
     requests = prompts.select("batch_no", "prompt")
     if partitions:
         requests = requests.repartitionByRange(partitions, "batch_no")
-    options = dict(GENERATION_SETTINGS if settings is None else settings)
-    if not _accepts_settings(model):
-        options = {}
+    ask = asker(model, settings)
 
     def run(frames):
         for frame in frames:
-            replies, errors = [], []
-            for prompt in frame["prompt"]:
-                try:
-                    replies.append(model(prompt, **options))
-                    errors.append(None)
-                except Exception as exc:  # a failed request must not fail the others
-                    replies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+            answers = [ask(prompt) for prompt in frame["prompt"]]
             yield pd.DataFrame(
-                {"batch_no": frame["batch_no"], "reply": replies, "error": errors}
+                {"batch_no": frame["batch_no"], "reply": [a[0] for a in answers], "error": [a[1] for a in answers]}
             )
 
     return requests.mapInPandas(run, REPLY_SCHEMA)

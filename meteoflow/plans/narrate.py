@@ -2,47 +2,47 @@
 
 One run:
 
-1. creates the narrative, reply and reject tables if absent;
-2. recovers replies stored by an interrupted run: their accepted records whose
-   keys are still pending are appended, so no stored reply is requested again;
-3. numbers the remaining pending rows into batches and stores the prompts;
-4. calls the model wave by wave (a wave is up to ``batches_per_wave`` batches
-   in parallel tasks); each wave's raw replies are appended once, and accepted
-   narratives and rejects are derived from that stored copy, so a task retry
-   that calls the model again never changes what is stored;
-5. returns the rows this run appended.
-
-A rerun with nothing pending makes no model call. Keys are deduplicated within
-a wave and anti-joined against the stored table, so no key is stored twice by
-one run or after a restart. The tables assume a single writer.
+1. finishes runs that were stopped: what their stored replies hold is applied as in step 4,
+   so no stored reply is requested again;
+2. numbers the pending rows into batches and stores the prompts;
+3. calls the model in parallel tasks. Each task stores every reply on its own as soon as it
+   arrives, and a task that runs again takes the stored replies instead of calling again;
+4. appends the accepted narratives and stores the rejects and raw replies of the run;
+5. returns the rows this call appended.
+
+A rerun with nothing pending makes no model call. Step 4 can be repeated after a stop:
+narratives are anti-joined against the stored table, and a run's rejects and replies replace
+those it stored before. The tables assume a single writer.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteoflow import schemas
 from meteoflow.operators import narratives as ops
-from meteoflow.operators.narrative_model import Model, call_model
+from meteoflow.operators.narrative_model import Model, asker
 from meteoflow.operators.replies import narrative_rejects, parse_narratives
 from meteoflow.session import default_parallelism
 from meteoflow.sinks.tables import append_table, ensure_table, overwrite_table, read_table
 
-REPLY_LOG = T.StructType(
-    list(schemas.MODEL_REPLIES.fields)
-    + [T.StructField("error", T.StringType()), T.StructField("run_id", T.LongType())]
-)
-
-# Default wave: this many request batches per core; each wave is made durable
-# by one append of its raw replies.
-WAVE_PER_CORE = 4
+STORED_REPLY = T.StructType([*schemas.MODEL_REPLIES, T.StructField("error", T.StringType())])
+REPLY_LOG = T.StructType([*STORED_REPLY, T.StructField("run_id", T.LongType())])
+# Runs are noted when they start and when all they stored is applied.
+RUN_LOG = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("finished", T.BooleanType())])
 
-# Upper bound on request batches per run, used to keep request ids unique.
+# Most request batches of a run; keeps request ids unique.
 REQUESTS_PER_RUN = 1_000_000_000
 
 REJECT_LOG = T.StructType(
@@ -84,21 +84,65 @@ def _ntz(moment: dt.datetime):
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _new_keys(
-    accepted: DataFrame, stored: DataFrame, pending: DataFrame | None = None
-) -> DataFrame:
-    """Accepted records for keys not stored yet (and still pending, if given), one per key."""
+def _new_keys(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Accepted records for keys not stored yet, one per key."""
     key = list(ops.NARRATIVE_KEY)
     first = (
         accepted.groupBy(*key)
         .agg(F.min_by(F.struct("narrative", "model_name"), "request_id").alias("_first"))
         .select(*key, "_first.narrative", "_first.model_name")
     )
-    if pending is not None:
-        first = first.join(pending.select(*key), key, "left_semi")
     return first.join(stored.select(*key), key, "left_anti")
 
 
+def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a folder named as Spark names it, and the folder's path there."""
+    local = re.fullmatch(r"(?:file:/*(?=/))?(/.*)", path)
+    return (pyarrow.fs.LocalFileSystem(), local[1]) if local else pyarrow.fs.FileSystem.from_uri(path)
+
+
+def _store_replies(model: Model, model_name: str, folder: str):
+    """Ask the model for each request and store its reply as a file of its own."""
+    ask = asker(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = file_system(folder)
+        for batch in batches:
+            for at, request in enumerate(batch.column("request_id").to_pylist()):
+                target = f"{root}/request-{request}.parquet"
+                if files.get_file_info(target).type == pyarrow.fs.FileType.NotFound:
+                    reply, error = ask(batch.column("prompt")[at].as_py())
+                    row = pa.table(
+                        {
+                            "request_id": batch.column("request_id").slice(at, 1),
+                            "requested": batch.column("requested").slice(at, 1),
+                            "reply": pa.array([reply], pa.string()),
+                            "model_name": pa.array([model_name], pa.string()),
+                            "received_at": pa.array([_utc_now()], pa.timestamp("us")),
+                            "error": pa.array([error], pa.string()),
+                        }
+                    )
+                    # Readers skip the name it has while it is written.
+                    partial = f"{root}/_{request}-{uuid.uuid4().hex}"
+                    with files.open_output_stream(partial) as out:
+                        pq.write_table(row, out)
+                    files.move(partial, target)
+            yield pa.RecordBatch.from_arrays([batch.column("request_id")], ["request_id"])
+
+    return run
+
+
+def _replace_run(rows: DataFrame, path: str, run: int) -> None:
+    """Store ``rows`` as those of one run, in place of what it stored before."""
+    (
+        rows.withColumn("run_id", F.lit(run).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(path)
+    )
+
+
 def narrate_pending(
     spark: SparkSession,
     mart: DataFrame,
@@ -106,69 +150,62 @@ def narrate_pending(
     model: Model,
     model_name: str,
     batch_size: int = ops.DEFAULT_BATCH_SIZE,
-    batches_per_wave: int | None = None,
+    concurrent_calls: int | None = None,
     keys=ops.STATION_KEY,
 ) -> DataFrame:
-    """Narrate every pending mart row once; return the rows appended by this run."""
-    run_at = _utc_now()
-    generated_at = _ntz(run_at)
+    """Narrate every pending mart row once; return the rows appended by this call.
+
+    ``concurrent_calls`` bounds how many requests are in flight (default: one per core).
+    """
+    generated_at = _ntz(_utc_now())
+    runs_path = f"{store.work}/runs"
     for path, schema in (
         (store.narratives, schemas.NARRATIVES),
         (store.replies, REPLY_LOG),
         (store.rejects, REJECT_LOG),
+        (runs_path, RUN_LOG),
     ):
         ensure_table(spark, path, schema)
-    # Runs are numbered in sequence (single writer); request ids are
-    # run * REQUESTS_PER_RUN + batch number, unique across the reply log.
-    last_run = read_table(spark, store.replies, REPLY_LOG).agg(F.max("run_id")).first()[0]
-    run = (last_run or 0) + 1
-    first_request = run * REQUESTS_PER_RUN
 
     def stored_narratives() -> DataFrame:
         return read_table(spark, store.narratives, schemas.NARRATIVES)
 
-    def append_narratives(rows: DataFrame) -> None:
+    def note_run(run: int, finished: bool) -> None:
+        append_table(spark.createDataFrame([(run, finished)], RUN_LOG).coalesce(1), runs_path)
+
+    def finish_run(run: int) -> None:
+        replies = read_table(spark, f"{store.work}/replies-{run}", STORED_REPLY)
+        # Requested keys were pending when the prompts were stored.
         append_table(
-            rows.select(
+            _new_keys(parse_narratives(replies), stored_narratives()).select(
                 *ops.NARRATIVE_KEY, "narrative", "model_name", generated_at.alias("generated_at")
             ),
             store.narratives,
         )
+        _replace_run(narrative_rejects(replies), store.rejects, run)
+        _replace_run(replies, store.replies, run)
+        note_run(run, True)
 
-    # Replies stored by an interrupted run are applied before anything is requested.
-    earlier_replies = read_table(spark, store.replies, REPLY_LOG)
-    pending = ops.pending_records(mart, stored_narratives(), keys)
-    append_narratives(_new_keys(parse_narratives(earlier_replies), stored_narratives(), pending))
+    # One row or two per run.
+    states = read_table(spark, runs_path, RUN_LOG).groupBy("run_id").agg(F.max("finished").alias("finished")).collect()
+    for stopped in sorted(row["run_id"] for row in states if not row["finished"]):
+        finish_run(stopped)
 
-    pending = ops.pending_records(mart, stored_narratives(), keys)
+    run = max((row["run_id"] for row in states), default=0) + 1
     prompts_path = f"{store.work}/prompts-{run}"
+    pending = ops.pending_records(mart, stored_narratives(), keys)
     overwrite_table(ops.narrative_prompts(ops.assign_batches(pending, batch_size)), prompts_path)
     prompts = spark.read.parquet(prompts_path)
     n_batches = prompts.count()
-    cores = default_parallelism(spark)
-    wave = batches_per_wave or WAVE_PER_CORE * cores
-    for low in range(0, n_batches, wave):
-        wave_prompts = prompts.where(F.col("batch_no").between(low, low + wave - 1))
-        replies = call_model(wave_prompts, model, partitions=min(cores, n_batches - low))
-        reply_rows = replies.join(wave_prompts.select("batch_no", "requested"), "batch_no").select(
-            (F.lit(first_request) + F.col("batch_no")).alias("request_id"),
-            "requested",
-            "reply",
-            F.lit(model_name).alias("model_name"),
-            _ntz(_utc_now()).alias("received_at"),
-            "error",
-            F.lit(run).alias("run_id"),
-        )
-        append_table(reply_rows, store.replies, ["run_id"])
-        stored = read_table(spark, store.replies, REPLY_LOG).where(
-            (F.col("run_id") == run)
-            & F.col("request_id").between(first_request + low, first_request + low + wave - 1)
-        )
-        # Requested keys were pending when the prompts were stored.
-        append_narratives(_new_keys(parse_narratives(stored), stored_narratives()))
-        append_table(
-            narrative_rejects(stored).withColumn("run_id", F.lit(run)),
-            store.rejects,
-            ["run_id"],
-        )
+    if n_batches > REQUESTS_PER_RUN:
+        raise ValueError(f"{n_batches} request batches are too many for one run; use larger batches")
+    if n_batches:
+        replies_path = f"{store.work}/replies-{run}"
+        ensure_table(spark, replies_path, STORED_REPLY)
+        note_run(run, False)
+        request_id = (F.lit(run * REQUESTS_PER_RUN) + F.col("batch_no")).cast("long").alias("request_id")
+        tasks = min(concurrent_calls or default_parallelism(spark), n_batches)
+        requests = prompts.repartitionByRange(tasks, "batch_no").select(request_id, "requested", "prompt")
+        requests.mapInArrow(_store_replies(model, model_name, replies_path), "request_id long").count()
+        finish_run(run)
     return stored_narratives().where(F.col("generated_at") == generated_at)

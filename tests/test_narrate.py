@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from meteoflow import schemas
 from meteoflow.operators import narratives
 from meteoflow.operators.narrative_model import prompt_records, template_model
-from meteoflow.plans.narrate import REPLY_LOG, NarrativeStore, narrate_pending
+from meteoflow.plans import narrate
+from meteoflow.plans.narrate import REJECT_LOG, REPLY_LOG, NarrativeStore, narrate_pending
 from meteoflow.sinks.tables import read_table
 from tests.landing import day
 
@@ -43,7 +44,7 @@ def _keys(df):
 
 def test_template_run_stores_every_pending_key_once_then_nothing(spark, tmp_path, mart):
     store = _store(tmp_path)
-    first = narrate_pending(spark, mart, store, template_model, "template", batch_size=40, batches_per_wave=3)
+    first = narrate_pending(spark, mart, store, template_model, "template", batch_size=40, concurrent_calls=3)
     keys = _keys(first)
     expected = {(r.city, r.station_id, r.observation_date) for r in mart.collect()}
     assert len(keys) == len(set(keys)) == len(expected)
@@ -108,23 +109,72 @@ def test_failing_calls_do_not_fail_the_run(spark, tmp_path, mart):
     assert errors == 5
 
 
-def test_stored_replies_are_applied_after_a_stop(spark, tmp_path, mart):
-    """Replies stored by a run that stopped before appending are used, not requested again."""
-    store = _store(tmp_path)
-    narrate_pending(spark, mart, store, template_model, "template", batch_size=50)
-    replies_only = NarrativeStore(
-        narratives=store.narratives + "-fresh", replies=store.replies, rejects=store.rejects, work=store.work
-    )
-    calls = []
+class Stop(BaseException):
+    """Ends a task at once, unlike an error of the model."""
 
-    def counting(prompt):
-        calls.append(prompt)
-        return template_model(prompt)
 
-    recovered = narrate_pending(spark, mart, replies_only, counting, "template", batch_size=50)
-    assert calls == []
-    expected = {(r.city, r.station_id, r.observation_date) for r in mart.collect()}
-    assert set(_keys(recovered)) == expected
+def counted_model(folder, stop_after=None):
+    """The template model, noting each call as a file; it may stop the task after some calls.
+
+    Every third call is answered with junk, which gives rejects.
+    """
+
+    def model(prompt: str) -> str:
+        n = len(list(folder.iterdir()))
+        if n == stop_after:
+            raise Stop
+        (folder / f"{n:03}").write_text(prompt)
+        return "no JSON" if n % 3 == 2 else template_model(prompt)
+
+    return model
+
+
+def test_stop_between_calls_loses_and_repeats_nothing(spark, tmp_path, mart):
+    store = _store(tmp_path)
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    with pytest.raises(Exception, match="Stop"):
+        narrate_pending(spark, mart, store, counted_model(calls, 4), "m", batch_size=20, concurrent_calls=1)
+    assert read_table(spark, store.narratives, schemas.NARRATIVES).count() == 0
+    before = [prompt_records(p.read_text()) for p in sorted(calls.iterdir())]
+    later_calls = tmp_path / "later"
+    later_calls.mkdir()
+    appended = narrate_pending(spark, mart, store, counted_model(later_calls), "m", batch_size=20, concurrent_calls=1)
+    after = [prompt_records(p.read_text()) for p in sorted(later_calls.iterdir())]
+
+    def key(record):
+        return record["city"], record["station_id"], record["observation_date"]
+
+    # Of the four stored replies the third was junk: its records are rejected and asked for again.
+    accepted = {key(r) for at in (0, 1, 3) for r in before[at]}
+    assert not accepted & {key(r) for records in after for r in records}
+    assert accepted <= {(c, s, str(d)) for c, s, d in _keys(appended)}
+    rejects = read_table(spark, store.rejects, REJECT_LOG)
+    rejected = {(r.city, r.station_id, r.observation_date) for r in rejects.where("run_id = 1").collect()}
+    assert {key(r) for r in before[2]} <= rejected
+    assert read_table(spark, store.replies, REPLY_LOG).where("run_id = 1").count() == 4
+
+
+def test_stop_before_the_run_is_noted_as_finished(spark, tmp_path, mart, monkeypatch):
+    store = _store(tmp_path)
+    replace = narrate._replace_run
+
+    def stop_at_replies(rows, path, run):
+        if path == store.replies:
+            raise RuntimeError("stopped")
+        replace(rows, path, run)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(narrate, "_replace_run", stop_at_replies)
+        with pytest.raises(RuntimeError, match="stopped"):
+            narrate_pending(spark, mart, store, faulty_model, "m", batch_size=50)
+    rejects = read_table(spark, store.rejects, REJECT_LOG).count()
+    narratives_before = read_table(spark, store.narratives, schemas.NARRATIVES).count()
+    # Finishing the run again adds neither rejects nor narratives; a good model does the rest.
+    narrate_pending(spark, mart, store, template_model, "m", batch_size=50)
+    assert read_table(spark, store.rejects, REJECT_LOG).where("run_id = 1").count() == rejects
+    stored = _keys(read_table(spark, store.narratives, schemas.NARRATIVES))
+    assert len(stored) == len(set(stored)) > narratives_before
 
 
 def test_prompt_holds_rules_and_each_payload_once(spark, mart):
