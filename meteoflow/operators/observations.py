@@ -20,6 +20,10 @@ from meteoflow.session import default_parallelism, partition_count
 
 FILE_SUFFIX = ".csv.gz"
 
+# Landed lines may be stored in this many folders, by a hash of their file name.
+LINE_BUCKETS = 256
+BUCKET = "file_bucket"
+
 # Default inclusive reporting window.
 DEFAULT_START_DATE = dt.date(2024, 1, 1)
 DEFAULT_END_DATE = dt.date(2025, 12, 31)
@@ -47,6 +51,23 @@ def configured_files(watch_list: DataFrame) -> DataFrame:
     return watch_list.select(station_file_name(F.col("station_id")).alias("source_file"))
 
 
+def file_bucket() -> Column:
+    """The folder that lines of ``source_file`` are stored in."""
+    return F.pmod(F.xxhash64("source_file"), F.lit(LINE_BUCKETS)).cast("int")
+
+
+def in_configured_buckets(reading_lines: DataFrame, watch_list: DataFrame) -> DataFrame:
+    """Leave out folders of landed lines in which no configured station can be.
+
+    Lines that are not stored by file name pass whole.
+    """
+    if BUCKET not in reading_lines.columns:
+        return reading_lines
+    # At most LINE_BUCKETS numbers, however long the watch list is.
+    buckets = configured_files(watch_list).select(file_bucket().alias(BUCKET)).distinct().collect()
+    return reading_lines.where(F.col(BUCKET).isin([row[BUCKET] for row in buckets])).drop(BUCKET)
+
+
 def observation_lines(
     reading_lines: DataFrame, watch_list: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -60,7 +81,7 @@ def observation_lines(
     """
     # Decided on the scan itself, before any join adds shuffle stages.
     spread_to = spread_target(reading_lines)
-    lines = reading_lines.join(configured_files(watch_list), "source_file").select("source_file", "line", *keep)
+    lines = in_configured_buckets(reading_lines, watch_list).join(configured_files(watch_list), "source_file").select("source_file", "line", *keep)
     return lines.repartition(spread_to) if spread_to else lines
 
 

@@ -16,7 +16,7 @@ LOADED_AT = "loaded_at"
 
 def lines_of_all_loads(inputs: LandedInputs) -> DataFrame:
     """Lines landed first (``loaded_at`` is NULL) and later, with the time of their load."""
-    first = inputs.reading_lines.withColumn(LOADED_AT, F.lit(None).cast("timestamp_ntz"))
+    first = observations.in_configured_buckets(inputs.reading_lines, inputs.watch_list).withColumn(LOADED_AT, F.lit(None).cast("timestamp_ntz"))
     return first.unionByName(inputs.later_lines)
 
 

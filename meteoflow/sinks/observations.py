@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from meteoflow import schemas
 from meteoflow.operators import observations
 from meteoflow.session import new_work_folder
-from meteoflow.sinks.tables import overwrite_table
+from meteoflow.sinks.tables import append_table, overwrite_table
 
 PARTITIONS = ("outcome", "year")
 _OUTCOME = T.StructField("outcome", T.StringType())
@@ -68,3 +68,14 @@ def load_lines(classified: DataFrame, path: str, strict: bool = False) -> None:
     if overwrite_lines(classified, staged):
         observations.require_no_rejects(read_rejects(spark, staged))
     overwrite_table(spark.read.schema(_STORED).parquet(staged), path, PARTITIONS)
+
+
+def store_landed_lines(lines: DataFrame, path: str) -> None:
+    """Add landed lines to the table at ``path``, in folders by a hash of their file name.
+
+    Jobs that read such a table as their ``reading_lines`` open only the folders of
+    configured stations.
+    """
+    rows = lines.select("source_file", "line", observations.file_bucket().alias(observations.BUCKET))
+    # Each folder gets few files; a large one is split.
+    append_table(rows.hint("rebalance", observations.BUCKET), path, [observations.BUCKET])

@@ -5,7 +5,14 @@ from __future__ import annotations
 import contextlib
 import io
 
-from meteoflow import jobs
+import pytest
+from pyspark.sql import functions as F
+
+from meteoflow import jobs, schemas
+from meteoflow.operators.observations import LINE_BUCKETS, configured_files, file_bucket, observation_lines, station_file_name
+from meteoflow.sinks.observations import store_landed_lines
+from meteoflow.sources.tables import LandedInputs
+from tests.conftest import as_multiset
 
 
 def plan_text(df) -> str:
@@ -41,10 +48,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_filters_reach_the_stored_mart_partitions(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
-
     from meteoflow.plans.incremental import store_daily_mart
-    from meteoflow.sources.tables import LandedInputs
 
     path = str(tmp_path / "mart")
     store_daily_mart(spark, LandedInputs(spark, sf001), path)
@@ -59,6 +63,21 @@ def test_batch_numbering_reads_ranked_rows_once(spark, sf001):
     assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
-def test_configured_file_names_reach_the_scan(spark, sf001):
-    text = plan_text(jobs.union_station_files(spark, sf001))
-    assert "PushedFilters: [In(source_file, [" in text
+def file_bucket_of_station():
+    return F.pmod(F.xxhash64(station_file_name(F.col("station_id"))), F.lit(LINE_BUCKETS))
+
+
+@pytest.mark.parametrize("stations", [3, 40_000])
+def test_only_folders_of_configured_stations_are_read(spark, sf0001, tmp_path, stations):
+    inputs = LandedInputs(spark, sf0001)
+    path = str(tmp_path / "reading_lines")
+    store_landed_lines(inputs.reading_lines, path)
+    stored = inputs.with_reading_lines(spark.read.schema(schemas.READING_LINES).parquet(path))
+    # Made-up ids that share one file's folder: a long watch list that needs few folders.
+    ids = spark.range(stations * 300).selectExpr("'city' AS city", "concat('S', id) AS station_id")
+    bucket = configured_files(ids).select(file_bucket()).first()[0]
+    watch = ids.where(file_bucket_of_station() == bucket).limit(stations).unionByName(inputs.watch_list.limit(1))
+    lines = observation_lines(stored.reading_lines, watch)
+    text = plan_text(lines)
+    assert "PartitionFilters: [file_bucket" in text or "PartitionFilters: [isnotnull(file_bucket" in text
+    assert as_multiset(lines.collect()) == as_multiset(observation_lines(inputs.reading_lines, watch).collect())
