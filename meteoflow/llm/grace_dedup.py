@@ -3,8 +3,8 @@
 Records are partitioned by a hash of their content into shuffle files, and buckets
 that are too large are partitioned again by further hash bits, until each bucket
 fits an open-addressing table in one task. The table compares complete contents.
-Copies that meet in one input batch travel as one record, so a text that fills a
-third of the corpus does not fill one bucket.
+Copies that meet in one input batch travel as one record. Where copies of one text still
+overfill a bucket, they are solved in parts, and one record of each part meets the others.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from meteoflow.llm.work import released, stored
 
 # Bytes of content that one bucket may hold.
 BUCKET_BYTES = 16 * 2**20
+# Records of an overfull bucket that are solved together, at least.
+PART_RECORDS = 8
 # Hash bits added when a bucket is partitioned again.
 SPLIT_BITS = 4
 
@@ -91,7 +93,7 @@ def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Groups of equal content, bucket by bucket; rows come sorted by bucket."""
-    bucket, table = None, ContentTable()
+    bucket, table = None, ContentTable()  # of the rows with equal bits, prefix and part
     records: list[int] = []
     groups: list[int] = []
 
@@ -102,13 +104,12 @@ def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return pd.DataFrame({"record": records, "group": [firsts[g] for g in groups]}, dtype="int64")
 
     for batch in batches:
-        for bits, prefix, record, hashed, content in zip(
-            batch["bits"], batch["prefix"], batch["record"], batch["hash"], batch["content"], strict=True
-        ):
-            if (bits, prefix) != bucket:
+        keys = zip(batch["bits"], batch["prefix"], batch["part"], strict=True)
+        for key, record, hashed, content in zip(keys, batch["record"], batch["hash"], batch["content"], strict=True):
+            if key != bucket:
                 if records:
                     yield solved()
-                bucket, table, records, groups = (bits, prefix), ContentTable(), [], []
+                bucket, table, records, groups = key, ContentTable(), [], []
             records.append(record)
             groups.append(table.group(hashed, content))
     if records:
@@ -142,6 +143,45 @@ def _bucketed(records: DataFrame, bucket_bytes: int) -> DataFrame:
         )
 
 
+def in_parts(buckets: DataFrame, bucket_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Number the parts in which each bucket is solved, and list the buckets with several.
+
+    Only buckets full of copies of one text are still over ``bucket_bytes`` here.
+    """
+    enough = F.least(F.ceil(F.col("size") / bucket_bytes), F.ceil(F.col("n") / PART_RECORDS))
+    overfull = stored(
+        buckets.groupBy("bits", "prefix")
+        .agg(F.sum("bytes").alias("size"), F.count("*").alias("n"))
+        .select("bits", "prefix", enough.alias("parts"))
+        .where("parts > 1"),
+        "dedup-overfull",
+    )
+    part = F.coalesce(F.pmod(F.xxhash64("record"), "parts"), F.lit(0).cast("long"))
+    return buckets.join(overfull, ["bits", "prefix"], "left").withColumn("part", part).drop("parts"), overfull
+
+
+def _groups(buckets: DataFrame, bucket_bytes: int) -> DataFrame:
+    """The group of each record, named by one of its records."""
+    parted, overfull = in_parts(buckets, bucket_bytes)
+    solved = stored(
+        parted.select("bits", "prefix", "part", "record", "hash", "content")
+        .repartition("bits", "prefix", "part")
+        .sortWithinPartitions("bits", "prefix", "part")
+        .mapInPandas(released(_solve), "record long, group long"),
+        "dedup-groups",
+    )
+    if overfull.isEmpty():
+        return solved
+    # One record of each part and text meets those of the other parts.
+    met = buckets.join(overfull.select("bits", "prefix"), ["bits", "prefix"], "left_semi").join(
+        solved.where("record = group").select("record"), "record", "left_semi"
+    )
+    whole = _groups(stored(met, "dedup-parts"), bucket_bytes).toDF("group", "whole")
+    return stored(
+        solved.join(whole, "group", "left").select("record", F.coalesce("whole", "group").alias("group")), "dedup-groups"
+    )
+
+
 def exact_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -165,13 +205,7 @@ def exact_duplicates(
     buckets = _bucketed(
         leads.select("record", "hash", "content", F.octet_length("content").alias("bytes")), bucket_bytes
     )
-    solved = stored(
-        buckets.select("bits", "prefix", "record", "hash", "content")
-        .repartition("bits", "prefix")
-        .sortWithinPartitions("bits", "prefix")
-        .mapInPandas(released(_solve), "record long, group long"),
-        "dedup-groups",
-    )
+    solved = _groups(buckets, bucket_bytes)
     # Records first sum up their own rows, so the rows of a large group meet as few sums.
     sums = combined.groupBy("record").agg(F.max("doc_id").alias("top"), F.count("*").alias("n"))
     groups = (

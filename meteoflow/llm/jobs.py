@@ -69,11 +69,14 @@ def pack(docs: DataFrame) -> DataFrame:
     )
 
 
-def rate_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Quality of all documents; labels of the held-out fold are not learned from."""
+def rate_quality(docs: DataFrame, labels: DataFrame, row: str = "doc_id") -> DataFrame:
+    """Quality of all documents; labels of the held-out fold are not learned from.
+
+    ``row`` names the column that is returned as ``doc_id`` to tell the rows apart.
+    """
     learned = labels.where(fold("doc_id", QUALITY_FOLDS) != QUALITY_HELD_OUT)
     model = quality.fit_quality_model(docs, learned)
-    return quality.score_quality(docs, model).select(
+    return quality.score_quality(docs, model, row).select(
         "doc_id",
         (fold("doc_id", QUALITY_FOLDS) == QUALITY_HELD_OUT).alias("held_out"),
         "score",
@@ -81,11 +84,14 @@ def rate_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def predict_languages(docs: DataFrame) -> DataFrame:
-    """Language of all documents; languages of the held-out fold are not learned from."""
+def predict_languages(docs: DataFrame, row: str = "doc_id") -> DataFrame:
+    """Language of all documents; languages of the held-out fold are not learned from.
+
+    ``row`` names the column that is returned as ``doc_id`` to tell the rows apart.
+    """
     learned = docs.where(fold("doc_id", LANGUAGE_FOLDS) != LANGUAGE_HELD_OUT)
     model = language.fit_language_model(learned)
-    return language.identify_languages(docs, model).select(
+    return language.identify_languages(docs, model, row).select(
         "doc_id", (fold("doc_id", LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT).alias("held_out"), "lang_pred", "score"
     )
 

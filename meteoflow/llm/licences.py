@@ -20,13 +20,26 @@ from pyspark.sql import functions as F
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # Further notices, as words; the method's own labels.
 NOTICE_PHRASES = {
+    "permission is hereby granted free of charge": "mit",
     "bsd license": "bsd",
+    "redistribution and use in source and binary forms": "bsd",
+    "isc license": "isc",
+    "boost software license": "bsl",
+    "gnu gpl": "gpl",
+    "gnu agpl": "gpl",
+    "gnu lgpl": "gpl",
+    "gplv2": "gpl",
+    "gplv3": "gpl",
+    "agplv3": "gpl",
+    "lgplv3": "gpl",
+    "eclipse public license": "epl",
     "mozilla public license": "mpl",
     "cc by": "cc-by",
     "cc by sa": "cc-by-sa",
     "cc by nc": "cc-by-nc",
     "creative commons attribution": "cc-by",
     "cc0": "cc0",
+    "creative commons zero": "cc0",
     "public domain": "public-domain",
     "all rights reserved": "reserved",
 }
@@ -38,8 +51,8 @@ STRICTER = {
 TAG = "spdx license identifier"
 # How freely a text under each label may be reused, from 0 (not at all) to 1.
 FREEDOM = {
-    "public-domain": 1.0, "cc0": 1.0, "mit": 0.9, "bsd": 0.9, "apache": 0.9, "cc-by": 0.8,
-    "mpl": 0.6, "cc-by-sa": 0.5, "gpl": 0.4, "cc-by-nc": 0.2, "reserved": 0.0,
+    "public-domain": 1.0, "cc0": 1.0, "mit": 0.9, "bsd": 0.9, "isc": 0.9, "bsl": 0.9, "apache": 0.9, "cc-by": 0.8,
+    "mpl": 0.6, "epl": 0.6, "cc-by-sa": 0.5, "gpl": 0.4, "cc-by-nc": 0.2, "reserved": 0.0,
 }
 UNKNOWN_FREEDOM = 0.1
 # An exception ("with") lifts some duties of a licence.
@@ -52,6 +65,11 @@ _WORD_BYTES = bytes(
     for b in range(256)
 )
 _EXPRESSION = re.compile(r"spdx-license-identifier:?[ \t]*([^\r\n]*)", re.IGNORECASE)
+# Identifiers hold a version, name an exception or a licence of one's own, or are one of these.
+_IDENTIFIER = re.compile(
+    r".*\d.*|.*-exception|licenseref-.+|mit|isc|zlib|unlicense|wtfpl|curl|ntp|postgresql|openssl|ruby|vim|apache|gpl|lgpl|agpl|bsd|mpl|cc-by.*",
+    re.IGNORECASE,
+)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+\-]+|\S")
 
 
@@ -87,8 +105,12 @@ def expression_value(text: str) -> tuple[set[str], float] | None:
         if operand_next:
             if word == "(":
                 operators.append(word)
-            elif word in PRECEDENCE or not re.match(r"[a-z0-9]", word):
-                return None
+            elif not _IDENTIFIER.fullmatch(word):
+                if not (operators and operators[-1] in PRECEDENCE):
+                    return None
+                operators.pop()  # "and" or "or" before other words
+                operand_next = False
+                break
             else:
                 label = identifier_label(token)
                 values.append(({label}, FREEDOM.get(label, UNKNOWN_FREEDOM)))

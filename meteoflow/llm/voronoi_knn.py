@@ -9,6 +9,7 @@ is replicated, as they are far fewer than the data.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from meteoflow.llm.work import stored
 PIVOTS = 32
 # Rows that one block of a data group holds, about.
 DATA_BLOCK = 20_000
+# Queries that a task compares with a block, about.
+QUERY_BLOCK = 20_000
 # Relative slack of the bounds for rounding in floating point.
 SLACK = 1e-9
 
@@ -143,23 +146,30 @@ def nearest_by_product(
     pairs = needed_groups(places, queries, data, k, own)
     if not pairs:
         return spark.createDataFrame([], schema)
-    # Large groups are dealt over blocks; each block answers for itself, and the best remain.
+    # Large groups are dealt over blocks, and the queries that they get over parts; each block
+    # answers for itself, and the best remain.
+    sizes, asked = dict(zip(queries["group"], queries["n"], strict=True)), Counter()
+    for group, to in pairs:
+        asked[to] += int(sizes[group])
     blocks = spark.createDataFrame(
-        [(int(g), int(n) // DATA_BLOCK + 1) for g, n in zip(data["group"], data["n"], strict=True)], "to int, blocks int"
+        [(int(g), int(n) // DATA_BLOCK + 1, asked[g] // QUERY_BLOCK + 1) for g, n in zip(data["group"], data["n"], strict=True)],
+        "to int, blocks int, parts int",
     )
+    part = F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part")
     targets = spark.createDataFrame(pairs, "group int, to int").join(F.broadcast(blocks), "to")
     sent = (
         grouped.where("query")
         .dropDuplicates(["id", "x"])
         .join(F.broadcast(targets), "group")
-        .select(F.col("id").alias("query_id"), F.col("x").alias("query"), "to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+        .select(F.col("id").alias("query_id"), F.col("x").alias("query"), "to", part, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     )
     dealt = grouped.join(F.broadcast(blocks), F.col("group") == F.col("to")).select(
-        F.col("id").alias("vec_id"), F.col("x").alias("row"), "to", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
+        F.col("id").alias("vec_id"), F.col("x").alias("row"), "to", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
     )
     found = (
-        sent.groupBy("to", "block")
-        .cogroup(dealt.groupBy("to", "block"))
+        sent.groupBy("to", "block", "part")
+        .cogroup(dealt.groupBy("to", "block", "part"))
         .applyInPandas(_solve(k), "query_id long, vec_id long, score long")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

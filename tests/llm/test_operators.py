@@ -11,6 +11,7 @@ import json
 import math
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -228,6 +229,19 @@ def test_licence_notices(docs):
     assert licences.expression_value("(MIT or") is None
 
 
+def test_notices_without_the_name_of_the_licence():
+    def labels(text):
+        return licences.scan_text(text)[3]
+
+    assert labels("Permission is hereby granted, free of charge, to any person") == {"mit"}
+    assert labels("Redistribution and use in source and binary forms, with or without") == {"bsd"}
+    assert labels("Released under the GNU AGPLv3.") == {"gpl"}
+    # Words after an identifier are no licences.
+    assert labels("SPDX-License-Identifier: MIT and more words") == {"mit"}
+    assert labels("SPDX-License-Identifier: see below") == set()
+    assert labels("SPDX-License-Identifier: (ISC OR EPL-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0") == {"isc", "epl-2.0", "gpl"}
+
+
 def test_attribution_beside_a_stricter_licence():
     both = {"cc-by", "cc-by-sa"}
     assert licences.scan_text("Text: CC BY-SA. Images: Creative Commons Attribution.")[3:] == (both, 0.5)
@@ -243,6 +257,28 @@ def test_exact_duplicates(docs, bucket_bytes):
     assert (rows[5].keep_id, rows[6].group_size, rows[4].group_size, rows[None].kept) == (6, 2, 2, False)
 
 
+def test_a_text_that_fills_a_third_of_the_rows(spark):
+    # Many small partitions, so that copies of the text do not meet before the shuffle.
+    numbers = spark.range(0, 600, 1, 150)
+    copies = numbers.select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.lit(BASE)).otherwise(F.concat(F.lit("t"), F.col("id") % 500)).alias("text")
+    )
+    bound = 20 * len(BASE)
+    records = copies.select(
+        F.lit(1).alias("bits"), F.lit(0).alias("prefix"), F.col("doc_id").alias("record"), F.octet_length("text").alias("bytes")
+    ).where("doc_id % 3 = 0")
+    parts = grace_dedup.in_parts(records, bound)[0].groupBy("part").agg(F.sum("bytes").alias("bytes"))
+    assert parts.agg(F.max("bytes")).first()[0] < 2.5 * bound
+    rows = grace_dedup.exact_duplicates(copies, bucket_bytes=bound).toPandas()
+    texts = dict(copies.collect())
+    sizes = Counter(texts.values())
+    last = {text: i for i, text in sorted(texts.items())}
+    assert len(rows) == 600
+    for row in rows.itertuples():
+        text = texts[row.doc_id]
+        assert (row.keep_id, row.group_size, row.kept) == (last[text], sizes[text], row.doc_id == last[text])
+
+
 def test_colliding_hashes_compare_contents():
     table = grace_dedup.ContentTable()
     groups = [table.group(7, str(i % 1500).encode()) for i in range(3000)]
@@ -260,6 +296,7 @@ def test_shards_move_only_into_a_new_one(spark, docs):
 
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(voronoi_knn, "DATA_BLOCK", 50)
+    monkeypatch.setattr(voronoi_knn, "QUERY_BLOCK", 20)
     draw = np.random.default_rng(4)
     vectors = [x.tolist() for x in draw.normal(0, 0.1, (600, 6)) + np.repeat(np.eye(6), 100, 0)]
     vectors += [vectors[0]] * 20 + [None, [1.0, None], [math.nan], [math.inf], [], [0.5]]
