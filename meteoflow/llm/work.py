@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from meteoflow.session import new_work_folder
 
-# Excluded row ids are broadcast up to this many (about 16 MB of numbers).
-BROADCAST_IDS = 2_000_000
-
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a table in the session's shared folder and read it back.
@@ -80,9 +77,7 @@ def fit_in_task(sample: DataFrame, fit: Callable[[pd.DataFrame], object]) -> obj
 def without_ids(docs: DataFrame, id_column: str, dropped: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose id is not in the one-column table ``dropped``.
 
-    The ids are broadcast only when counted to be few; otherwise both sides are shuffled.
+    The ids are stored, so Spark knows their size and broadcasts them where they are few.
     """
     gone = stored(dropped.toDF("__dropped_id").distinct(), "dropped")
-    if gone.count() <= BROADCAST_IDS:
-        gone = F.broadcast(gone)
     return docs.join(gone, docs[id_column] == gone["__dropped_id"], "left_anti")
