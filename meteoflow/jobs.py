@@ -515,7 +515,7 @@ def station_day_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = _inputs(spark, folder)
     return history.station_day_history(
-        loads.valid_observations_of_all_loads(inputs), history.load_numbers(inputs.later_lines)
+        loads.valid_observations_of_loads(inputs, loads.lines_of_all_loads(inputs)), history.load_numbers(inputs.later_lines)
     )
 
 
@@ -525,7 +525,8 @@ def narrative_freshness(spark: SparkSession, folder: str) -> DataFrame:
     Narratives are never refreshed when a measurement changes, so these may be wrong.
     """
     inputs = _inputs(spark, folder)
-    valid = enrich.with_scaled_values(loads.valid_observations_of_all_loads(inputs), inputs.element_codes)
+    valid = loads.valid_observations_of_loads(inputs, loads.lines_of_all_loads(inputs))
+    valid = enrich.with_scaled_values(valid, inputs.element_codes)
     return history.narrative_freshness(inputs.narrative_log, history.measure_changes(valid))
 
 
@@ -568,3 +569,12 @@ def change_report_window(
     incremental.store_daily_mart(spark, inputs, mart)
     incremental.move_report_window(spark, inputs, mart, f"{work}/observations", start_date, end_date)
     return incremental.read_mart(spark, mart)
+
+
+def apply_later_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Take all later deliveries into the stored lines and mart; account for what each changed."""
+    inputs = _inputs(spark, folder)
+    store = new_work_folder(spark, "later-loads")
+    loads.store_first_load(spark, inputs, store)
+    loads.take_later_loads(spark, inputs, store)
+    return loads.read_account(spark, store)

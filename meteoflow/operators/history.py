@@ -7,6 +7,8 @@ is where the running maximum rises. All loads are compared in one pass, whatever
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,25 +53,33 @@ def station_day_history(valid: DataFrame, numbers: DataFrame) -> DataFrame:
     )
 
 
-def measure_changes(valid: DataFrame) -> DataFrame:
-    """Per station day, the later loads that changed its mart row: ``loaded_at`` and ``measures``.
+def changes_by_load(per_load: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The later loads that changed a row of the mart, with what they changed.
 
-    ``measures`` names the mart columns that a load raised or supplied. A load that only
-    creates the row, with no measure, counts with an empty list.
+    ``per_load`` holds the measures of each ``key`` and load. ``measures`` names those that the
+    load raised or supplied, and ``created`` tells whether the row is new with it.
     """
-    per_load = valid.groupBy(*STATION_DAY, "loaded_at").agg(*measure_aggregates())
-    in_time = Window.partitionBy(*STATION_DAY).orderBy(F.asc_nulls_first("loaded_at"))
+    in_time = Window.partitionBy(*key).orderBy(F.asc_nulls_first("loaded_at"))
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
     raised = [
         F.when(F.col(c) > F.coalesce(F.max(c).over(earlier), F.lit(float("-inf"))), F.lit(c))
         for c in schemas.MEASURE_COLUMNS
     ]
-    changes = per_load.select(
-        *STATION_DAY,
+    return per_load.select(
+        *key,
         "loaded_at",
         F.array_compact(F.array(*raised)).alias("measures"),
         (F.row_number().over(in_time) == 1).alias("created"),
     ).where(F.col("loaded_at").isNotNull() & (F.col("created") | (F.size("measures") > 0)))
+
+
+def measure_changes(valid: DataFrame) -> DataFrame:
+    """Per station day, the later loads that changed its mart row: ``loaded_at`` and ``measures``.
+
+    A load that only creates the row, with no measure, counts with an empty list.
+    """
+    per_load = valid.groupBy(*STATION_DAY, "loaded_at").agg(*measure_aggregates())
+    changes = changes_by_load(per_load, STATION_DAY)
     # At most one entry per load.
     return changes.groupBy(*STATION_DAY).agg(F.collect_list(F.struct("loaded_at", "measures")).alias("changes"))
 

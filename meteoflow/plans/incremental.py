@@ -105,6 +105,16 @@ def _note_window(spark: SparkSession, path: str, start_date: dt.date, end_date:
     _note(spark, path, "window", json.dumps([start_date.isoformat(), end_date.isoformat()]))
 
 
+def last_load(spark: SparkSession, path: str) -> int:
+    """Number of the last later load that is in the mart at ``path``."""
+    return int(_noted(spark, path, "load") or 0)
+
+
+def note_load(spark: SparkSession, path: str, number: int) -> None:
+    """Note that the mart at ``path`` holds all loads up to ``number``."""
+    _note(spark, path, "load", str(number))
+
+
 def held_window(
     spark: SparkSession, path: str, start_date: dt.date, end_date: dt.date
 ) -> tuple[dt.date, dt.date]:

@@ -6,6 +6,8 @@ from their own partitions, and the rejects form the quarantine beside them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,18 +24,21 @@ _STORED = T.StructType(
 )
 
 
-def overwrite_lines(classified: DataFrame, path: str) -> bool:
-    """Replace the table at ``path`` by the classified lines; tells whether any was rejected.
-
-    Lines outside the report window are left out.
-    """
+def line_rows(classified: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Classified lines as they are stored; those outside the report window are left out."""
     typed = F.col("status") == observations.TYPED
-    rows = classified.where(F.col("status") != observations.OUTSIDE_WINDOW).select(
+    return classified.where(F.col("status") != observations.OUTSIDE_WINDOW).select(
         *[F.when(typed, c).alias(n) for c, n in zip(observations.raw_columns(), schemas.RAW_OBSERVATIONS.names, strict=True)],
         *[F.when(~typed, F.col(c)).alias(c) for c in schemas.READING_LINES.names],
         F.col("status").alias("outcome"),
         F.when(typed, F.year("date")).alias("year"),
+        *keep,
     )
+
+
+def overwrite_lines(classified: DataFrame, path: str) -> bool:
+    """Replace the table at ``path`` by the classified lines; tells whether any was rejected."""
+    rows = line_rows(classified)
     # The count may be too high where a lost task ran twice, but never wrongly zero.
     seen = Observation()
     rejected = F.count_if(F.col("outcome") != observations.TYPED).alias("rejected")

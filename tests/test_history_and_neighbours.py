@@ -13,8 +13,12 @@ import pytest
 
 from meteoflow import schemas
 from meteoflow.operators import history, nearest, records
-from meteoflow.plans.loads import valid_observations_of_all_loads
+from meteoflow.plans import incremental, loads
+from meteoflow.plans.models import load_observation_lines, models_from_inputs
+from meteoflow.sinks.observations import read_rejects, read_typed
 from meteoflow.operators.enrich import with_scaled_values
+from meteoflow.sources.tables import LandedInputs
+from tests.conftest import as_multiset
 from tests.landing import day, inventory_line, make_landing, obs, station_line
 
 FIRST, SECOND, THIRD = (dt.datetime(2026, 2, d, 6) for d in (1, 2, 3))
@@ -45,19 +49,68 @@ def landing(spark, tmp_path_factory):
 
 def test_history_settles_on_the_largest_value(landing):
     rows = history.station_day_history(
-        valid_observations_of_all_loads(landing), history.load_numbers(landing.later_lines)
+        loads.valid_observations_of_loads(landing, loads.lines_of_all_loads(landing)), history.load_numbers(landing.later_lines)
     ).collect()
     tmax = sorted(tuple(r)[3:] for r in rows if r.element == "TMAX")
     assert tmax == [(0, None, 2, 80, 100, None, 100), (1, FIRST, 1, 120, 120, 100, 120), (2, SECOND, 1, 90, 90, 120, 120)]
     assert [r.load_number for r in rows if r.element == "PRCP"] == [3]
 
 
+def test_later_loads_are_taken_once_and_accounted_for(spark, landing, tmp_path, monkeypatch):
+    folder = str(tmp_path / "store")
+    loads.store_first_load(spark, landing, folder)
+    upsert = incremental.upsert_mart
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    # Only the first two loads are there, and the run stops before the mart changes.
+    early = landing.with_reading_lines(landing.reading_lines)
+    early.__dict__["later_lines"] = landing.later_lines.where(landing.later_lines.loaded_at < THIRD)
+    monkeypatch.setattr(incremental, "upsert_mart", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        loads.take_later_loads(spark, early, folder)
+    monkeypatch.setattr(incremental, "upsert_mart", upsert)
+    for _ in range(2):  # the second run finds nothing new
+        loads.take_later_loads(spark, landing, folder)
+        account = sorted(tuple(r) for r in loads.read_account(spark, folder).collect())
+        # The station is configured for two cities and listed with two names: four mart rows a day.
+        assert account == [(1, FIRST, 2, 0, 0, 4, 4), (2, SECOND, 2, 0, 0, 0, 4), (3, THIRD, 2, 0, 4, 4, 8)]
+    whole = landing.with_reading_lines(landing.reading_lines.unionByName(landing.later_lines.drop("loaded_at")))
+    mart = incremental.read_mart(spark, loads.mart_path(folder))
+    assert as_multiset(mart.collect()) == as_multiset(models_from_inputs(whole).mart_daily_weather.collect())
+    load = load_observation_lines(whole.reading_lines, whole.watch_list)
+    assert as_multiset(read_typed(spark, loads.lines_path(folder)).collect()) == as_multiset(load.typed.collect())
+
+
+def test_accounts_and_tables_of_all_given_loads(spark, sf0001, tmp_path):
+    inputs, folder = LandedInputs(spark, sf0001), str(tmp_path / "store")
+    loads.store_first_load(spark, inputs, folder)
+    loads.take_later_loads(spark, inputs, folder)
+    account = loads.read_account(spark, folder).orderBy("load_number").collect()
+    whole = inputs.with_reading_lines(inputs.reading_lines.unionByName(inputs.later_lines.drop("loaded_at")))
+    mart = incremental.read_mart(spark, loads.mart_path(folder))
+    assert as_multiset(mart.collect()) == as_multiset(models_from_inputs(whole).mart_daily_weather.collect())
+    load = load_observation_lines(whole.reading_lines, whole.watch_list)
+    assert as_multiset(read_typed(spark, loads.lines_path(folder)).collect()) == as_multiset(load.typed.collect())
+    assert as_multiset(read_rejects(spark, loads.lines_path(folder)).collect()) == as_multiset(load.rejects.collect())
+    assert account[-1].n_mart_rows == mart.count()
+    # Load by load: the mart after each, and what differs from the one before.
+    lines, before = inputs.reading_lines, None
+    for row in account[:3]:
+        before = {tuple(r)[:4]: tuple(r) for r in models_from_inputs(inputs.with_reading_lines(lines)).mart_daily_weather.collect()}
+        lines = lines.unionByName(inputs.later_lines.where(inputs.later_lines.loaded_at == row.loaded_at).drop("loaded_at"))
+        after = {tuple(r)[:4]: tuple(r) for r in models_from_inputs(inputs.with_reading_lines(lines)).mart_daily_weather.collect()}
+        assert (row.n_new_rows, row.n_mart_rows) == (len(after) - len(before), len(after))
+        assert row.n_changed_rows == sum(after[key] != old for key, old in before.items())
+
+
 def test_narratives_are_outdated_by_later_changes_only(spark, landing):
     at = {name: moment for name, moment in (("early", dt.datetime(2026, 1, 1)), ("first", FIRST), ("late", THIRD))}
     log = [("Elsewhere", "ST1", day("2024-01-05"), name, name, moment) for name, moment in at.items()]
     log += [log[0], ("A", "ST1", day("2024-01-05"), None, "none", at["early"])]
     log += [("A", "ST1", day("2024-01-06"), "new day", "new", at["early"])]
-    valid = with_scaled_values(valid_observations_of_all_loads(landing), landing.element_codes)
+    valid = with_scaled_values(loads.valid_observations_of_loads(landing, loads.lines_of_all_loads(landing)), landing.element_codes)
     found = history.narrative_freshness(spark.createDataFrame(log, schemas.NARRATIVES), history.measure_changes(valid))
     rows = sorted((r.model_name, r.changed_measures, r.first_changed_at) for r in found.collect())
     assert rows == [
