@@ -16,6 +16,7 @@ from meteoflow import schemas
 from meteoflow.operators import (
     diagnostics,
     enrich,
+    gaps,
     history,
     marts,
     narrative_model,
@@ -578,3 +579,15 @@ def apply_later_loads(spark: SparkSession, folder: str) -> DataFrame:
     loads.store_first_load(spark, inputs, store)
     loads.take_later_loads(spark, inputs, store)
     return loads.read_account(spark, store)
+
+
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of days on which a configured station has no value for a measure."""
+    m = _models(spark, folder)
+    return gaps.reporting_gaps(
+        m.stg_configured_stations,
+        m.mart_daily_weather,
+        m.stg_observations,
+        observations.DEFAULT_START_DATE,
+        observations.DEFAULT_END_DATE,
+    )

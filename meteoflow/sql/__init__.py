@@ -178,3 +178,16 @@ SUBSTITUTE_STATIONS = over_chain(
     "SELECT station_id, element, arg_min(substitute_id, (distance_km, substitute_id)) AS substitute_id, "
     "min(distance_km) AS distance_km FROM pairs GROUP BY station_id, element"
 )
+REPORTING_GAPS = over_all_loads(
+    ", m AS (SELECT * FROM (VALUES ('TMAX', 'tmax_c'), ('TMIN', 'tmin_c'), ('TAVG', 'tavg_c'), ('PRCP', 'precipitation_mm'), "
+    "('SNOW', 'snowfall_mm'), ('SNWD', 'snow_depth_mm'), ('AWND', 'avg_wind_speed_ms')) AS t(element, measure)), "
+    "days AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day), "
+    "missing AS (SELECT w.station_id, m.measure, day, (w.station_id, element, day) IN "
+    "(SELECT (station_id, element, observation_date) FROM stg_observations WHERE element IS NOT NULL) AS unused "
+    "FROM (SELECT DISTINCT station_id FROM watch_list) w, m, days WHERE (w.station_id, element, day) NOT IN "
+    "(SELECT (station_id, element, observation_date) FROM valid_values "
+    "WHERE load_number = 0 AND amount IS NOT NULL AND observation_date IS NOT NULL)), "
+    "runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id, measure ORDER BY day) AS INTEGER) AS run FROM missing) "
+    "SELECT station_id, measure, min(day) AS first_date, max(day) AS last_date, count(*) AS n_days, "
+    "count(*) FILTER (WHERE unused) AS n_unused_days FROM runs GROUP BY station_id, measure, run"
+)

@@ -33,6 +33,7 @@ CASES = {
     "narrative_freshness": sql.NARRATIVE_FRESHNESS,
     "days_against_record": sql.DAYS_AGAINST_RECORD,
     "substitute_stations": sql.SUBSTITUTE_STATIONS,
+    "reporting_gaps": sql.REPORTING_GAPS,
 }
 
 
