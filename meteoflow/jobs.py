@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from meteoflow import schemas
 from meteoflow.operators import (
+    claims,
     diagnostics,
     enrich,
     gaps,
@@ -28,8 +29,9 @@ from meteoflow.operators import (
     records,
     replies,
     staging,
+    suspects,
 )
-from meteoflow.plans import incremental, loading, loads, narrate, stages
+from meteoflow.plans import incremental, loading, loads, narrate, renew, stages
 from meteoflow.plans import models as plan_models
 from meteoflow.plans.narrate import NarrativeStore
 from meteoflow.session import new_work_folder
@@ -390,6 +392,12 @@ def narrative_number_check(spark: SparkSession, folder: str) -> DataFrame:
     return number_check.narrative_number_check(_inputs(spark, folder).narrative_log, mart)
 
 
+def narrative_claim_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What stored narratives say about the weather, each claim judged by the mart."""
+    mart = _models(spark, folder).mart_daily_weather
+    return claims.narrative_claim_check(_inputs(spark, folder).narrative_log, mart)
+
+
 def _narrative_table_copy(spark: SparkSession, folder: str, warehouse: str) -> NarrativeStore:
     """A narrative store whose table starts as the landed narrative log."""
     store = NarrativeStore.under(warehouse)
@@ -531,6 +539,23 @@ def narrative_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return history.narrative_freshness(inputs.narrative_log, history.measure_changes(valid))
 
 
+def renew_narratives(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the narratives of days whose measures changed since; return the rows written."""
+    inputs = _inputs(spark, folder)
+    store = _narrative_table_copy(spark, folder, new_work_folder(spark, "renewed-narratives"))
+    lines = loads.lines_of_all_loads(inputs)
+    valid = enrich.with_scaled_values(loads.valid_observations_of_loads(inputs, lines), inputs.element_codes)
+    mart = plan_models.models_from_inputs(inputs.with_reading_lines(lines.drop(loads.LOADED_AT))).mart_daily_weather
+    return renew.renew_outdated(
+        spark,
+        mart,
+        history.measure_changes(valid),
+        store,
+        narrative_model.template_model,
+        narrative_model.TEMPLATE_MODEL_NAME,
+    )
+
+
 def days_against_record(spark: SparkSession, folder: str) -> DataFrame:
     """Each reported day beside the station's days of the same month before the report window.
 
@@ -591,3 +616,8 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
         observations.DEFAULT_START_DATE,
         observations.DEFAULT_END_DATE,
     )
+
+
+def suspect_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Unflagged mart values that contradict each other or the days around them."""
+    return suspects.suspect_measures(_models(spark, folder).mart_daily_weather)

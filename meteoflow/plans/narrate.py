@@ -42,6 +42,16 @@ REPLY_LOG = T.StructType([*STORED_REPLY, T.StructField("run_id", T.LongType())])
 # Runs are noted when they start and when all they stored is applied.
 RUN_LOG = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("finished", T.BooleanType())])
 
+# A renewal has stored its prompts; its copy of the narrative table; and has put that in place.
+PROMPTED, MERGED, FINISHED = RENEWAL_STEPS = ("prompted", "merged", "finished")
+RENEWAL_LOG = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("generated_at", T.TimestampNTZType()),
+        T.StructField("step", T.StringType()),
+    ]
+)
+
 # Most request batches of a run; keeps request ids unique.
 REQUESTS_PER_RUN = 1_000_000_000
 
@@ -76,23 +86,22 @@ class NarrativeStore:
         )
 
 
-def _utc_now() -> dt.datetime:
+def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _ntz(moment: dt.datetime):
+def ntz(moment: dt.datetime):
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _new_keys(accepted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Accepted records for keys not stored yet, one per key."""
-    key = list(ops.NARRATIVE_KEY)
-    first = (
-        accepted.groupBy(*key)
+def first_accepted(replies: DataFrame) -> DataFrame:
+    """Accepted records of raw replies, the first of each key."""
+    return (
+        parse_narratives(replies)
+        .groupBy(*ops.NARRATIVE_KEY)
         .agg(F.min_by(F.struct("narrative", "model_name"), "request_id").alias("_first"))
-        .select(*key, "_first.narrative", "_first.model_name")
+        .select(*ops.NARRATIVE_KEY, "_first.narrative", "_first.model_name")
     )
-    return first.join(stored.select(*key), key, "left_anti")
 
 
 def file_system(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -118,7 +127,7 @@ def _store_replies(model: Model, model_name: str, folder: str):
                             "requested": batch.column("requested").slice(at, 1),
                             "reply": pa.array([reply], pa.string()),
                             "model_name": pa.array([model_name], pa.string()),
-                            "received_at": pa.array([_utc_now()], pa.timestamp("us")),
+                            "received_at": pa.array([utc_now()], pa.timestamp("us")),
                             "error": pa.array([error], pa.string()),
                         }
                     )
@@ -143,6 +152,68 @@ def _replace_run(rows: DataFrame, path: str, run: int) -> None:
     )
 
 
+def log_replies(replies: DataFrame, store: NarrativeStore, run: int) -> None:
+    """Store the rejects and the raw replies of one run."""
+    _replace_run(narrative_rejects(replies), store.rejects, run)
+    _replace_run(replies, store.replies, run)
+
+
+def ask_once(
+    prompts: DataFrame, run: int, model: Model, model_name: str, folder: str, concurrent_calls: int | None
+) -> DataFrame:
+    """Store a reply below ``folder`` for each prompt that has none there yet; return all of them."""
+    spark = prompts.sparkSession
+    ensure_table(spark, folder, STORED_REPLY)
+    request_id = (F.lit(run * REQUESTS_PER_RUN) + F.col("batch_no")).cast("long").alias("request_id")
+    tasks = concurrent_calls or default_parallelism(spark)
+    requests = prompts.repartitionByRange(tasks, "batch_no").select(request_id, "requested", "prompt")
+    requests.mapInArrow(_store_replies(model, model_name, folder), "request_id long").count()
+    return read_table(spark, folder, STORED_REPLY)
+
+
+@dataclass(frozen=True)
+class Renewal:
+    """A run that replaces stored narratives, and the last step that it noted."""
+
+    run: int
+    generated_at: dt.datetime
+    step: str
+
+
+def renewal_folder(store: NarrativeStore, run: int) -> str:
+    return f"{store.work}/renewal{run}"
+
+
+def last_renewal(spark: SparkSession, store: NarrativeStore) -> Renewal | None:
+    """The latest renewal; renewals count down from -1, so their ids differ from other runs'."""
+    path = f"{store.work}/renewals"
+    ensure_table(spark, path, RENEWAL_LOG)
+    order = F.struct(-F.col("run_id"), F.array_position(F.lit(list(RENEWAL_STEPS)), F.col("step")))
+    row = read_table(spark, path, RENEWAL_LOG).agg(F.max_by(F.struct("*"), order).alias("last")).first()["last"]
+    return Renewal(row["run_id"], row["generated_at"], row["step"]) if row else None
+
+
+def note_renewal(spark: SparkSession, store: NarrativeStore, renewal: Renewal) -> None:
+    row = (renewal.run, renewal.generated_at, renewal.step)
+    append_table(spark.createDataFrame([row], RENEWAL_LOG).coalesce(1), f"{store.work}/renewals")
+
+
+def read_narratives(spark: SparkSession, store: NarrativeStore) -> DataFrame:
+    """The stored narratives, complete also while a renewal puts its copy of the table in place."""
+    last = last_renewal(spark, store)
+    merging = last is not None and last.step == MERGED
+    path = f"{renewal_folder(store, last.run)}/narratives" if merging else store.narratives
+    return read_table(spark, path, schemas.NARRATIVES)
+
+
+def put_renewal_in_place(spark: SparkSession, store: NarrativeStore) -> None:
+    """Make the copy noted by a renewal the narrative table, if that is not done yet."""
+    last = last_renewal(spark, store)
+    if last is not None and last.step == MERGED:
+        overwrite_table(read_narratives(spark, store), store.narratives)
+        note_renewal(spark, store, Renewal(last.run, last.generated_at, FINISHED))
+
+
 def narrate_pending(
     spark: SparkSession,
     mart: DataFrame,
@@ -157,7 +228,7 @@ def narrate_pending(
 
     ``concurrent_calls`` bounds how many requests are in flight (default: one per core).
     """
-    generated_at = _ntz(_utc_now())
+    generated_at = ntz(utc_now())
     runs_path = f"{store.work}/runs"
     for path, schema in (
         (store.narratives, schemas.NARRATIVES),
@@ -167,6 +238,8 @@ def narrate_pending(
     ):
         ensure_table(spark, path, schema)
 
+    put_renewal_in_place(spark, store)
+
     def stored_narratives() -> DataFrame:
         return read_table(spark, store.narratives, schemas.NARRATIVES)
 
@@ -177,13 +250,12 @@ def narrate_pending(
         replies = read_table(spark, f"{store.work}/replies-{run}", STORED_REPLY)
         # Requested keys were pending when the prompts were stored.
         append_table(
-            _new_keys(parse_narratives(replies), stored_narratives()).select(
+            first_accepted(replies).join(stored_narratives().select(*ops.NARRATIVE_KEY), list(ops.NARRATIVE_KEY), "left_anti").select(
                 *ops.NARRATIVE_KEY, "narrative", "model_name", generated_at.alias("generated_at")
             ),
             store.narratives,
         )
-        _replace_run(narrative_rejects(replies), store.rejects, run)
-        _replace_run(replies, store.replies, run)
+        log_replies(replies, store, run)
         note_run(run, True)
 
     # One row or two per run.
@@ -203,9 +275,6 @@ def narrate_pending(
         replies_path = f"{store.work}/replies-{run}"
         ensure_table(spark, replies_path, STORED_REPLY)
         note_run(run, False)
-        request_id = (F.lit(run * REQUESTS_PER_RUN) + F.col("batch_no")).cast("long").alias("request_id")
-        tasks = min(concurrent_calls or default_parallelism(spark), n_batches)
-        requests = prompts.repartitionByRange(tasks, "batch_no").select(request_id, "requested", "prompt")
-        requests.mapInArrow(_store_replies(model, model_name, replies_path), "request_id long").count()
+        ask_once(prompts, run, model, model_name, replies_path, concurrent_calls)
         finish_run(run)
     return stored_narratives().where(F.col("generated_at") == generated_at)

@@ -191,3 +191,22 @@ REPORTING_GAPS = over_all_loads(
     "SELECT station_id, measure, min(day) AS first_date, max(day) AS last_date, count(*) AS n_days, "
     "count(*) FILTER (WHERE unused) AS n_unused_days FROM runs GROUP BY station_id, measure, run"
 )
+SUSPECT_MEASURES = over_all_loads(
+    ", days AS (SELECT station_id, observation_date AS day, max(amount) FILTER (WHERE element = 'TMAX') AS high, "
+    "max(amount) FILTER (WHERE element = 'TMIN') AS low, max(amount) FILTER (WHERE element = 'SNOW') AS snow "
+    f"FROM valid_values WHERE load_number = 0 AND {_IN_WINDOW} GROUP BY ALL), "
+    "temps AS (SELECT station_id, day, measure, amount, CAST(round(amount * 10) AS BIGINT) AS tenths FROM ("
+    "SELECT station_id, day, 'tmax_c' AS measure, high AS amount FROM days UNION ALL SELECT station_id, day, 'tmin_c', low FROM days) "
+    "WHERE amount IS NOT NULL), "
+    "placed AS (SELECT *, row_number() OVER (PARTITION BY station_id, measure ORDER BY day) "
+    "- row_number() OVER (PARTITION BY station_id, measure, tenths ORDER BY day) AS stretch FROM temps) "
+    "SELECT station_id, day AS observation_date, 'tmin_c' AS measure, 'low_above_high' AS problem, low AS value "
+    "FROM days WHERE round(low * 10) > round(high * 10) "
+    "UNION ALL SELECT station_id, day, 'snowfall_mm', 'warm_snow', snow FROM days WHERE snow > 0 AND round(low * 10) >= 70 "
+    "UNION ALL SELECT t.station_id, t.day, t.measure, 'spike', t.amount FROM temps t "
+    "JOIN temps b ON b.station_id = t.station_id AND b.measure = t.measure AND b.day = t.day - 1 "
+    "JOIN temps a ON a.station_id = t.station_id AND a.measure = t.measure AND a.day = t.day + 1 "
+    "WHERE (t.tenths - b.tenths >= 250 AND t.tenths - a.tenths >= 250) OR (b.tenths - t.tenths >= 250 AND a.tenths - t.tenths >= 250) "
+    "UNION ALL SELECT station_id, day, measure, 'stuck', amount FROM placed "
+    "QUALIFY count(*) OVER (PARTITION BY station_id, measure, tenths, stretch) >= 20"
+)

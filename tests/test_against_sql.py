@@ -34,6 +34,7 @@ CASES = {
     "days_against_record": sql.DAYS_AGAINST_RECORD,
     "substitute_stations": sql.SUBSTITUTE_STATIONS,
     "reporting_gaps": sql.REPORTING_GAPS,
+    "suspect_measures": sql.SUSPECT_MEASURES,
 }
 
 
