@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Payloads from this size on are stored once; later copies refer to the first.
 SHARED_FROM_BYTES = 100
-RECORDS_PER_ARCHIVE = 5_000
+# Packed size from which on a task begins another archive; readers hold one archive at a time.
+ARCHIVE_BYTES = 64 * 2**20
 READ_BYTES = 64 * 1024
 BLANK = b"\r\n\r\n"
 
@@ -83,10 +84,11 @@ def read_records(chunks: Iterable[bytes]) -> Iterator[Record]:
         raise ValueError("the archive ends within a record")
 
 
-def _write_members(written_at: str):
+def _write_members(written_at: str, archive_bytes: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        archive = size = 0
         for batch in batches:
-            members = []
+            members, archives = [], []
             for page, url, payload, digest, first in zip(
                 batch["page_id"], batch["url"], batch["payload"], batch["digest"], batch["refers_to"], strict=True
             ):
@@ -104,18 +106,30 @@ def _write_members(written_at: str):
                 http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
                 member = record_member(fields, http.encode() + BLANK + (b"" if first else payload))
                 members.append(member[:-1] if member[-1] == 0 else member)
-            yield pd.DataFrame({"member": members})
+                if size and size + len(member) > archive_bytes:
+                    archive, size = archive + 1, 0
+                archives.append(archive)
+                size += len(member)
+            yield pd.DataFrame({"archive": archives, "member": members})
 
     return run
 
 
-def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
+def write_archives(
+    pages: DataFrame,
+    folder: str,
+    page_id: str = "page_id",
+    url: str = "url",
+    html: str = "html",
+    archive_bytes: int = ARCHIVE_BYTES,
+) -> None:
     """Write one record per row of ``pages`` into archives below ``folder``.
 
     Of equal payloads of at least 100 bytes, the page with the smallest id is stored as
     ``response``; the others are ``revisit`` records that refer to it. Null pages have an
     empty payload, and rows without an id are written with an empty one. Repeated rows
-    (same id and payload) are each stored as the row they repeat.
+    (same id and payload) are each stored as the row they repeat. An empty table gives no
+    archive. No archive exceeds ``archive_bytes``, except one that holds a single larger record.
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(
@@ -134,12 +148,12 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
             F.col("page_id").cast("string").alias("page_id"), "url", "payload", "digest",
             F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first").cast("string")).alias("refers_to"),
         )
-        .mapInPandas(_write_members(f"{dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"), "member binary")
+        .mapInPandas(_write_members(f"{dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}", archive_bytes), "archive int, member binary")
     )
     (
-        members.select(F.col("member").cast("string"))
+        members.select("archive", F.col("member").cast("string"))
         .write.option("lineSep", "\0")
-        .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
+        .partitionBy("archive")
         .text(folder)
     )
 
@@ -149,6 +163,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     Returns ``page_id``, ``url``, ``payload_bytes``, ``payload_digest``, ``record_type``,
     ``refers_to`` and, if asked for, ``payload`` (null for revisits). Damaged records raise.
+    A folder without archives gives an empty result.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -161,6 +161,18 @@ def test_archives_return_what_was_written(spark):
             assert (row.record_type, row.refers_to, bytes(row.payload)) == ("response", None, payload)
 
 
+def test_archives_are_bounded_by_bytes(spark):
+    pages = spark.range(40).selectExpr("id as page_id", "'u' as url", "repeat(sha2(string(id), 256), 20) as html").coalesce(1)
+    folder = new_work_folder(spark, "archives")
+    warc.write_archives(pages, folder, archive_bytes=2_000)
+    sizes = [row.length for row in spark.read.format("binaryFile").load(folder).select("length").collect()]
+    assert len(sizes) > 5 and max(sizes) <= 2_000
+    assert sorted(r.page_id for r in warc.read_archives(spark, folder).collect()) == list(range(40))
+    empty = new_work_folder(spark, "archives")
+    warc.write_archives(pages.limit(0), empty)
+    assert warc.read_archives(spark, empty).count() == 0
+
+
 def test_damaged_archives_raise():
     member = warc.record_member({"WARC-Type": "response", "WARC-Payload-Digest": "sha256:0"}, b"HTTP/1.1 200 OK\r\n\r\nx")
     with pytest.raises(ValueError, match="digest"):
