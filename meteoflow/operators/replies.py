@@ -12,6 +12,8 @@ which keeps JSON types, so a number is never mistaken for a string.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def _key(record: Column) -> Column:
     return F.struct(*[record[name].alias(name) for name in NARRATIVE_KEY])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once and not again for each element ``use`` looks at."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _record(variant: Column) -> Column:
     """The four members of a record as strings, NULL when missing or not a string."""
     members = []
@@ -59,13 +66,16 @@ def checked_replies(replies: DataFrame) -> DataFrame:
     acceptable = F.transform(
         "records", lambda r: F.when(is_complete(r) & F.array_contains("keys", _key(r)), _key(r))
     )
-    judged = F.transform(
-        "records",
-        lambda r, i: r.withField(
-            "reason",
-            F.when(~is_complete(r), F.lit("missing_field"))
-            .when(~F.array_contains("keys", _key(r)), F.lit("unrequested_key"))
-            .when(F.array_position("acceptable", _key(r)) != i + 1, F.lit("repeated_record")),
+    judged = _once(
+        F.col("acceptable"),
+        lambda acceptable: F.transform(
+            "records",
+            lambda r, i: r.withField(
+                "reason",
+                F.when(~is_complete(r), F.lit("missing_field"))
+                .when(~F.array_contains("keys", _key(r)), F.lit("unrequested_key"))
+                .when(F.array_position(acceptable, _key(r)) != i + 1, F.lit("repeated_record")),
+            ),
         ),
     )
     return (

@@ -158,6 +158,13 @@ def log_replies(replies: DataFrame, store: NarrativeStore, run: int) -> None:
     _replace_run(replies, store.replies, run)
 
 
+def gather_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """All replies stored below ``folder``, copied from one file each into few files."""
+    gathered = f"{folder}-gathered"
+    read_table(spark, folder, STORED_REPLY).write.mode("overwrite").parquet(gathered)
+    return read_table(spark, gathered, STORED_REPLY)
+
+
 def ask_once(
     prompts: DataFrame, run: int, model: Model, model_name: str, folder: str, concurrent_calls: int | None
 ) -> DataFrame:
@@ -168,7 +175,7 @@ def ask_once(
     tasks = concurrent_calls or default_parallelism(spark)
     requests = prompts.repartitionByRange(tasks, "batch_no").select(request_id, "requested", "prompt")
     requests.mapInArrow(_store_replies(model, model_name, folder), "request_id long").count()
-    return read_table(spark, folder, STORED_REPLY)
+    return gather_replies(spark, folder)
 
 
 @dataclass(frozen=True)
@@ -246,8 +253,7 @@ def narrate_pending(
     def note_run(run: int, finished: bool) -> None:
         append_table(spark.createDataFrame([(run, finished)], RUN_LOG).coalesce(1), runs_path)
 
-    def finish_run(run: int) -> None:
-        replies = read_table(spark, f"{store.work}/replies-{run}", STORED_REPLY)
+    def finish_run(run: int, replies: DataFrame) -> None:
         # Requested keys were pending when the prompts were stored.
         append_table(
             first_accepted(replies).join(stored_narratives().select(*ops.NARRATIVE_KEY), list(ops.NARRATIVE_KEY), "left_anti").select(
@@ -261,7 +267,7 @@ def narrate_pending(
     # One row or two per run.
     states = read_table(spark, runs_path, RUN_LOG).groupBy("run_id").agg(F.max("finished").alias("finished")).collect()
     for stopped in sorted(row["run_id"] for row in states if not row["finished"]):
-        finish_run(stopped)
+        finish_run(stopped, gather_replies(spark, f"{store.work}/replies-{stopped}"))
 
     run = max((row["run_id"] for row in states), default=0) + 1
     prompts_path = f"{store.work}/prompts-{run}"
@@ -275,6 +281,5 @@ def narrate_pending(
         replies_path = f"{store.work}/replies-{run}"
         ensure_table(spark, replies_path, STORED_REPLY)
         note_run(run, False)
-        ask_once(prompts, run, model, model_name, replies_path, concurrent_calls)
-        finish_run(run)
+        finish_run(run, ask_once(prompts, run, model, model_name, replies_path, concurrent_calls))
     return stored_narratives().where(F.col("generated_at") == generated_at)

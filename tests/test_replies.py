@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 from collections import Counter
 
 import pytest
@@ -206,3 +207,14 @@ def test_anything_after_the_object_makes_a_reply_unusable(spark, tail):
     rows = [(1, [("A", "S", "2024-01-01")], good, "m", None), (2, [("A", "S", "2024-01-01")], good + tail, "m", None)]
     frame = spark.createDataFrame(rows, schemas.MODEL_REPLIES)  # made-up replies
     assert {r.request_id: r.usable for r in replies.reply_outcomes(frame).collect()} == {1: True, 2: False}
+
+
+def test_long_replies_are_judged_in_little_time(spark):
+    # A made-up reply in which each record comes twice.
+    keys = [("A", f"S{i}", "2024-01-01") for i in range(800)]
+    reply = json.dumps({"narratives": [_record(*key) for key in keys * 2]})
+    frame = spark.createDataFrame([(1, keys, reply, "m", None)], schemas.MODEL_REPLIES)
+    started = time.monotonic()
+    assert replies.parse_narratives(frame).count() == 800
+    assert [r.reason for r in replies.narrative_rejects(frame).collect()] == ["repeated_record"] * 800
+    assert time.monotonic() - started < 30
