@@ -562,8 +562,11 @@ def days_against_record(spark: SparkSession, folder: str) -> DataFrame:
     Shows unusual days: how many earlier ones were at least as hot, as cold and as wet.
     """
     # Days are independent of each other, so one mart holds the report and the record.
-    whole = plan_models.models_from_inputs(_inputs(spark, folder), start_date=dt.date.min)
-    return records.days_against_record(whole.mart_daily_weather, observations.DEFAULT_START_DATE)
+    inputs = _inputs(spark, folder)
+    whole = plan_models.models_from_inputs(inputs, start_date=dt.date.min)
+    return records.days_against_record(
+        whole.mart_daily_weather, observations.DEFAULT_START_DATE, n_stations=inputs.watch_list.count()
+    )
 
 
 def substitute_stations(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from meteoflow import schemas
 from meteoflow.operators import history, nearest, records
@@ -142,6 +143,15 @@ def test_days_are_ranked_in_their_stations_record(spark):
     }
 
 
+def test_more_stations_give_more_tasks_not_larger_ones(spark):
+    dates = ("2023-01-01", "2024-01-01")
+    rows = [("A", f"ST{i}", "NAME", day(date), 1.0 * i, None, None, None, None, None, None) for i in range(800) for date in dates]
+    found = records.days_against_record(spark.createDataFrame(rows, schemas.DAILY_WEATHER), day("2024-01-01"), n_stations=800)
+    stations = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in stations) == 800
+    assert max(n for _, n in stations) < 3 * records.STATIONS_PER_TASK
+
+
 def great_circle(a, b) -> float:
     (lat, lon), (lat2, lon2) = (tuple(map(math.radians, x)) for x in (a, b))
     half = math.sin((lat2 - lat) / 2) ** 2 + math.cos(lat) * math.cos(lat2) * math.sin((lon2 - lon) / 2) ** 2
