@@ -11,10 +11,12 @@ import json
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -189,6 +191,25 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert held_out.select(F.avg(((F.col("score") >= 0.7) == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.9
 
 
+def test_quality_training_needs_little_memory():
+    # Made up for the test: random words, so that nearly all pairs of neighbours differ.
+    draws = np.random.default_rng(1).integers(0, 8_000, (100, 4_000))
+    texts = [" ".join(f"word{n}" for n in row) for row in draws]
+    rows = pd.DataFrame({"text": texts, "quality": [i % 2 for i in range(len(texts))]})
+    tracemalloc.start()
+    quality.train(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 * 2**20
+
+
+def test_word_vectors_do_not_depend_on_pairs_at_once(monkeypatch):
+    texts = [np.random.default_rng(n).integers(0, 50, 300) for n in range(4)]
+    whole = quality.word_vectors(texts)
+    monkeypatch.setattr(quality, "PAIRS_AT_ONCE", 7)
+    assert np.array_equal(quality.word_vectors(texts), whole)
+
+
 def test_quality_of_odd_rows(spark, docs, nothing):
     model = quality.fit_quality_model(nothing, spark.createDataFrame([], "doc_id long, quality int"))
     assert {r.score for r in quality.score_quality(docs, model).collect()} == {0.5}
